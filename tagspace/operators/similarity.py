@@ -253,3 +253,4 @@ def search_by_tags(vectors: DataFrame, catalogue: DataFrame, tags: Sequence[str]
     pairs = pair_scores(query, candidate_vectors(vectors, catalogue), ["query_id"], broadcast_seeds=True)
     ranked = top_k(pairs, ["query_id"], k)
     return with_item_details(ranked, catalogue).select("item_id", "title", "similarity_score", "similarity_rank")
+
