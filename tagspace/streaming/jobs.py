@@ -60,7 +60,7 @@ def stream_recommend_requests(spark: SparkSession, data_dir: str, source: str |
     requests seen.
     """
     source = source or stream_glob(data_dir, "requests")
-    ident = stream_id(f"recommend_requests-{__version__}", source)
+    ident = stream_id(spark, f"recommend_requests-{__version__}", source)
     vectors = replace_table(truncated_vectors(spark, data_dir), f"{ident}/vectors", sort_within=["item_id"])
     catalogue = table(spark, data_dir, "catalogue")
     results_path = table_path(spark, f"{ident}/results")
@@ -92,7 +92,7 @@ def stream_tag_popularity(spark: SparkSession, data_dir: str, source: str | None
     they equal the batch tag popularity over all events.
     """
     source = source or stream_glob(data_dir, "tag_events")
-    ident = stream_id(f"tag_popularity-{__version__}", source)
+    ident = stream_id(spark, f"tag_popularity-{__version__}", source)
     counts_path = table_path(spark, f"{ident}/counts")
     dictionary = broadcast_if_small(table(spark, data_dir, "genome_tags").select("tag_id", "tag").distinct())
 

@@ -25,7 +25,8 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     scratch = tempfile.mkdtemp(prefix="tagspace-tests-")
     session.conf.set(STORE_CONF, os.path.join(scratch, "store"))
-    session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
