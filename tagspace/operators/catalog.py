@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagspace.functions.columns import imdb_url
-from tagspace.operators.sizing import broadcast_if_small
 
 SEARCH_LIMIT = 20
 
@@ -96,8 +95,7 @@ def unknown_critique_tags(vectors: DataFrame, requests: DataFrame) -> DataFrame:
         )).alias("entry"),
     ).select("request_id", "entry.list", F.explode(F.array_distinct(F.col("entry.tags"))).alias("tag")) \
         .where(F.col("tag").isNotNull())
-    return listed.join(broadcast_if_small(vocabulary(vectors)), "tag", "left_anti") \
-        .select("request_id", "list", "tag")
+    return listed.join(vocabulary(vectors), "tag", "left_anti").select("request_id", "list", "tag")
 
 
 def search_tags(genome_tags: DataFrame, pattern: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Connected components of the tag correlation graph, by min-label propagation.
 
 Every tag starts with its own text as label; each round a tag takes the
-smallest label among itself and its neighbours.  When no label changes, each
-component carries its smallest tag.  Each round is a join and an aggregation
-on the edge table, and its result is checkpointed to the session's shared
-checkpoint folder, so the lineage stays one round deep and a lost executor
-only repeats the current round.
+smallest label among itself and its neighbours, then jumps to the label of
+that label (pointer jumping), which shortens long chains geometrically.  When
+no label changes, each component carries its smallest tag.  Each round is a
+join and an aggregation on the edge table, and its result is checkpointed to
+the session's shared checkpoint folder, so the lineage stays one round deep
+and a lost executor only repeats the current round.
 """
 
 from __future__ import annotations
@@ -30,8 +31,11 @@ def connected_components(edges: DataFrame, src: str = "lhs_tag", dst: str = "rhs
     for _ in range(MAX_ROUNDS):
         offered = links.join(labels.withColumnRenamed("node", "a"), "a").select(
             F.col("b").alias("node"), "component")
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component")) \
-            .checkpoint()
+        lowest = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
+        hop = lowest.select(F.col("node").alias("component"), F.col("component").alias("_hop"))
+        updated = lowest.join(hop, "component", "left").select(
+            "node", F.least(F.col("component"), F.coalesce(F.col("_hop"), F.col("component"))).alias("component")
+        ).checkpoint()
         changed = updated.join(labels.withColumnRenamed("component", "_old"), "node") \
             .where(F.col("component") != F.col("_old")).limit(1).count()
         labels = updated

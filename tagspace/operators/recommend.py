@@ -15,6 +15,7 @@ from tagspace.functions.columns import colour, imdb_url, score_text, strength, t
 from tagspace.operators import explain as ex
 from tagspace.operators import similarity as sim
 from tagspace.operators.requests import SIGNATURE, is_critiqued, query_signatures, with_signature
+from tagspace.session import checkpoint_dir
 
 RESULT_COLUMNS = ["request_id", "seed_id", "item_id", "title", "imdb_id", "similarity_score", "similarity_rank"]
 
@@ -55,11 +56,14 @@ def explain_recommendations(vectors: DataFrame, catalogue: DataFrame, requests:
     """Tag-by-tag breakdown of every neighbour returned to every request, in one job.
 
     Explanations are computed once per (signature, neighbour) and fanned out
-    to the requests sharing the signature.
+    to the requests sharing the signature.  The rankings feed both the
+    explanations and the fan-out, so they are checkpointed once (to the
+    session's shared checkpoint folder) rather than computed twice.
     """
     signed = with_signature(requests)
     sigs = query_signatures(signed)
-    rankings = sim.rank_signatures(vectors, catalogue, sigs)
+    checkpoint_dir(vectors.sparkSession)
+    rankings = sim.rank_signatures(vectors, catalogue, sigs).checkpoint(eager=True)
     seeds = sim.signature_vectors(vectors, sigs.select(*SIGNATURE))
     explained = ex.explain_pairs(seeds, vectors, rankings.select(*SIGNATURE, "item_id", "similarity_rank"),
                                  SIGNATURE)

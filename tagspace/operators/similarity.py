@@ -80,17 +80,22 @@ def critique_vectors(vectors: DataFrame, queries: DataFrame, keys: Sequence[str]
     return rows.withColumn("unit_score", F.try_divide(F.col("score"), norm))
 
 
-def signature_vectors(vectors: DataFrame, signatures: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def signature_vectors(vectors: DataFrame, signatures: DataFrame, carry: Sequence[str] = (),
+                      critiques: str = "some") -> DataFrame:
     """Seed vector of every query signature: stored unit scores without a
     critique, edited and renormalised ones with one.  ``carry`` names columns
-    of ``signatures`` (such as ``k``) copied onto every vector row."""
+    of ``signatures`` (such as ``k``) copied onto every vector row.
+    ``critiques`` is "none" or "only" when the caller knows that no or every
+    signature is critiqued, which leaves the other branch out of the plan."""
     keys = SIGNATURE + list(carry)
     plain = signatures.where(~is_critiqued()).select(*keys).join(
         vectors.select(F.col("item_id").alias("seed_id"), "tag", "score", "unit_score"), "seed_id"
     ).select(*keys, "tag", "score", "unit_score")
+    if critiques == "none":
+        return plain
     critiqued = critique_vectors(vectors, signatures.where(is_critiqued()), keys).select(
         *keys, "tag", "score", "unit_score")
-    return plain.unionByName(critiqued)
+    return critiqued if critiques == "only" else plain.unionByName(critiqued)
 
 
 def _grid_shape(spark, blocks: int | None) -> tuple[int, int]:
@@ -180,7 +185,7 @@ def seed_side_bound(signatures: DataFrame, max_queries: int) -> tuple[bool, int
 
 def rank_signatures(vectors: DataFrame, catalogue: DataFrame, signatures: DataFrame,
                     broadcast_seeds: bool | None = None, max_k: int | None = None,
-                    grid: tuple[int, int] | None = None) -> DataFrame:
+                    grid: tuple[int, int] | None = None, critiques: str = "some") -> DataFrame:
     """Top-k catalogued neighbours of each query signature (``k`` per signature).
 
     Returns the signature columns, ``item_id``, ``similarity_score`` and
@@ -188,7 +193,7 @@ def rank_signatures(vectors: DataFrame, catalogue: DataFrame, signatures: DataFr
     """
     if broadcast_seeds is None:
         broadcast_seeds, max_k = seed_side_bound(signatures, 2000)
-    seeds = signature_vectors(vectors, signatures, carry=["k"])
+    seeds = signature_vectors(vectors, signatures, carry=["k"], critiques=critiques)
     pairs = pair_scores(seeds, candidate_vectors(vectors, catalogue), SIGNATURE, broadcast_seeds, grid,
                         carry=["k"])
     return top_k(pairs, SIGNATURE, "k", max_k).drop("k")
@@ -221,7 +226,8 @@ def similar_items(vectors: DataFrame, catalogue: DataFrame, seed_id: int, k: int
     broadcast and the candidates are never shuffled for the join.
     """
     sig = single_query(vectors.sparkSession, seed_id, boost, drop, k)
-    ranked = rank_signatures(vectors, catalogue, sig, broadcast_seeds=True, max_k=k)
+    critiques = "only" if any(t is not None for t in list(boost) + list(drop)) else "none"
+    ranked = rank_signatures(vectors, catalogue, sig, broadcast_seeds=True, max_k=k, critiques=critiques)
     return with_item_details(ranked, catalogue).select(
         "seed_id", "item_id", "title", "imdb_id", "similarity_score", "similarity_rank")
 

@@ -1,11 +1,11 @@
-"""Size-checked broadcasting.
-
-A side is broadcast only when its size is proven small.  The proof is either
-structural (the caller knows the side has a fixed bound, such as one seed
-vector) or a bounded check: counting at most ``max_rows + 1`` rows reads only
-that many, whatever the table size.  Above the bound the side is left to the
-planner, which shuffles it (and AQE may still broadcast it at runtime when the
-measured shuffle output turns out small).
+"""Size checks that read a bounded number of rows.
+
+A side is broadcast explicitly only when its size is proven small: either
+structurally (the caller knows the side has a fixed bound, such as one seed
+vector) or by a bounded check: counting at most ``max_rows + 1`` rows reads
+only that many, whatever the table size.  Everywhere else the planner decides
+from size statistics (``spark.sql.autoBroadcastJoinThreshold``) and AQE from
+measured shuffle sizes, shuffling any side beyond the threshold.
 """
 
 from __future__ import annotations

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagspace.functions.columns import is_valid_score
-from tagspace.operators.sizing import broadcast_if_small
 
 MIN_SCORE = 0.6
 MAX_TAGS = 40
@@ -46,8 +45,7 @@ def blocklist(suppressed_tags: DataFrame) -> DataFrame:
 
 def suppress_tags(scores: DataFrame, suppressed_tags: DataFrame) -> DataFrame:
     """Remove rows whose tag equals a blocklist entry exactly (case, spaces, Unicode form count)."""
-    return scores.join(broadcast_if_small(blocklist(suppressed_tags)), "tag", "left_anti").select(
-        "item_id", "tag", "score")
+    return scores.join(blocklist(suppressed_tags), "tag", "left_anti").select("item_id", "tag", "score")
 
 
 def _norm(partition: str = "item_id") -> F.Column:
@@ -98,12 +96,12 @@ def vector_build_audit(tag_scores: DataFrame, suppressed_tags: DataFrame, catalo
 
     One pass over the distinct rows: each row is flagged invalid, suppressed
     or above the threshold, and a single aggregation per item counts the
-    flags.  The blocklist is broadcast; the catalogue flag is a left semi
-    join result attached by a left outer join on distinct catalogue ids.
+    flags.  The catalogue flag comes from a left outer join on distinct
+    catalogue ids.
     """
     rows = (tag_scores.select("item_id", "tag", "score").where(F.col("item_id").isNotNull())
             .repartition("item_id").dropDuplicates(["item_id", "tag", "score"]))
-    block = broadcast_if_small(blocklist(suppressed_tags).withColumn("blocked", F.lit(True)))
+    block = blocklist(suppressed_tags).withColumn("blocked", F.lit(True))
     flagged = rows.join(block, "tag", "left").withColumn(
         "valid", F.col("tag").isNotNull() & is_valid_score("score"))
     counts = flagged.groupBy("item_id").agg(

@@ -8,11 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagspace.operators import vectors as vec
+from tagspace.session import checkpoint_dir
 from tagspace.sources.tables import read_input
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_input(spark, data_dir, name)
+    """Input table ``name`` read with its declared schema (no footer-reading job)."""
+    return read_input(spark, data_dir, name, check=False)
 
 
 def truncated_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +22,20 @@ def truncated_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vec.build_vectors(table(spark, data_dir, "tag_scores"), table(spark, data_dir, "suppressed_tags"))
 
 
+def shared_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``V`` built once for a job that reads it several times (seeds, candidates,
+    explanations).
+
+    The build is checkpointed to the session's shared checkpoint folder: every
+    branch of the job reads the written rows instead of rescanning and
+    reshuffling the raw scores, the lineage is cut there, and the rows keep
+    their ``item_id`` hash partitioning, so later joins and aggregations on the
+    item need no new shuffle of ``V``.
+    """
+    checkpoint_dir(spark)
+    return truncated_vectors(spark, data_dir).checkpoint(eager=True)
+
+
 def full_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vec.build_full_vectors(table(spark, data_dir, "tag_scores"), table(spark, data_dir, "suppressed_tags"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagspace.operators import recommend as rec
 from tagspace.operators.requests import quarantined_requests, valid_requests
-from tagspace.plans.inputs import TRUNCATED_VECTORS_CTE, table, truncated_vectors
+from tagspace.plans.inputs import TRUNCATED_VECTORS_CTE, shared_vectors, table
 from tagspace.plans.serving import VALID_REQUESTS_CTE
 from tagspace.sources.store import replace_table
 
@@ -15,7 +15,7 @@ QUARANTINE_TABLE = "request_quarantine"
 
 
 def _inputs(spark: SparkSession, data_dir: str):
-    return (truncated_vectors(spark, data_dir), table(spark, data_dir, "catalogue"),
+    return (shared_vectors(spark, data_dir), table(spark, data_dir, "catalogue"),
             table(spark, data_dir, "requests"))
 
 

@@ -12,7 +12,7 @@ from tagspace.operators import catalog
 from tagspace.operators import explain as ex
 from tagspace.operators import similarity as sim
 from tagspace.operators.requests import valid_requests
-from tagspace.plans.inputs import TRUNCATED_VECTORS_CTE, table, truncated_vectors
+from tagspace.plans.inputs import TRUNCATED_VECTORS_CTE, shared_vectors, table, truncated_vectors
 
 DEFAULT_SEARCH_TEXT = "harbor"
 DEFAULT_TAG_PATTERN = "ghost|&"
@@ -125,7 +125,7 @@ def first_vectorised_item(vectors: DataFrame, catalogue: DataFrame) -> int | Non
 
 def similar_items(spark: SparkSession, data_dir: str, seed_id: int | None = None, k: int = 10) -> DataFrame:
     """Top-k catalogued items most similar to one seed (default: the most requested seed)."""
-    vectors = truncated_vectors(spark, data_dir)
+    vectors = shared_vectors(spark, data_dir)
     if seed_id is None:
         seed_id = most_requested_seed(table(spark, data_dir, "requests"))
     return sim.similar_items(vectors, table(spark, data_dir, "catalogue"), seed_id, k)
@@ -163,7 +163,7 @@ def similar_items_critiqued(spark: SparkSession, data_dir: str, seed_id: int | N
     Defaults: the smallest catalogued item with a vector, boosted by
     "hunter's moon" and with its own strongest tag dropped.
     """
-    vectors = truncated_vectors(spark, data_dir)
+    vectors = shared_vectors(spark, data_dir)
     catalogue = table(spark, data_dir, "catalogue")
     if seed_id is None:
         seed_id = first_vectorised_item(vectors, catalogue)
@@ -213,7 +213,7 @@ def search_items_by_tags(spark: SparkSession, data_dir: str, tags: Sequence[str]
     """Rank catalogued items for wanted tags alone (default: the three most applied dictionary tags)."""
     if tags is None:
         tags = frequent_dictionary_tags(table(spark, data_dir, "tag_events"), table(spark, data_dir, "genome_tags"))
-    return sim.search_by_tags(truncated_vectors(spark, data_dir), table(spark, data_dir, "catalogue"), tags, k)
+    return sim.search_by_tags(shared_vectors(spark, data_dir), table(spark, data_dir, "catalogue"), tags, k)
 
 
 SEARCH_ITEMS_BY_TAGS_SQL = f"""WITH {TRUNCATED_VECTORS_CTE},
@@ -235,7 +235,7 @@ QUALIFY similarity_rank <= 10"""
 
 def all_items_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten nearest catalogued neighbours of every item that has a vector."""
-    return sim.all_items_top_k(truncated_vectors(spark, data_dir), table(spark, data_dir, "catalogue"), k)
+    return sim.all_items_top_k(shared_vectors(spark, data_dir), table(spark, data_dir, "catalogue"), k)
 
 
 ALL_ITEMS_TOP_K_SQL = f"""WITH {TRUNCATED_VECTORS_CTE},
@@ -258,7 +258,7 @@ def explain_similarity(spark: SparkSession, data_dir: str, lhs_id: int | None =
     Defaults: the smallest catalogued item with a vector, against its most
     similar item.
     """
-    vectors = truncated_vectors(spark, data_dir)
+    vectors = shared_vectors(spark, data_dir)
     catalogue = table(spark, data_dir, "catalogue")
     if lhs_id is None:
         lhs_id = first_vectorised_item(vectors, catalogue)
@@ -296,7 +296,7 @@ def critique_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each critiqued request's seed vector after boosts and drops, renormalised."""
     from tagspace.operators.recommend import request_vectors
     requests = valid_requests(table(spark, data_dir, "requests"))
-    return request_vectors(truncated_vectors(spark, data_dir), requests)
+    return request_vectors(shared_vectors(spark, data_dir), requests)
 
 
 CRITIQUE_VECTORS_SQL = f"""WITH {TRUNCATED_VECTORS_CTE}, {VALID_REQUESTS_CTE},

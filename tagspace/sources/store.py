@@ -60,7 +60,7 @@ def replace_table(df: DataFrame, name: str, root: str | None = None, staged: boo
     source.write.mode("overwrite").parquet(target)
     if staging is not None:
         _remove_own_folder(spark, staging)
-    return spark.read.parquet(target)
+    return spark.read.schema(source.schema).parquet(target)
 
 
 def append_table(df: DataFrame, name: str, root: str | None = None) -> None:

@@ -61,15 +61,19 @@ def conform(df: DataFrame, schema: T.StructType, source: str = "input") -> DataF
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType,
-                  fmt: str = "parquet") -> DataFrame:
+                  fmt: str = "parquet", check: bool = True) -> DataFrame:
     """Read ``path`` as ``schema``.
 
-    Parquet is checked against the declared types from its footer, so a
-    mismatch fails before any data is read.  CSV and JSON are parsed with the
-    declared schema in FAILFAST mode, so a value that does not parse fails the
-    job that reads it.
+    With ``check``, Parquet is checked against the declared types from its
+    footer, so a mismatch fails before any data is read or written (loaders
+    use this).  Without it the declared schema is handed to the reader, which
+    skips the footer-reading job and fails at read time on a mismatch (query
+    jobs use this).  CSV and JSON are parsed with the declared schema in
+    FAILFAST mode, so a value that does not parse fails the job that reads it.
     """
     if fmt == "parquet":
+        if not check:
+            return spark.read.schema(schema).parquet(path)
         return conform(spark.read.parquet(path), schema, path)
     if fmt == "csv":
         return (spark.read.schema(schema).option("header", True)
@@ -79,11 +83,12 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType,
     raise ValueError(f"unsupported input format {fmt!r}")
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_input(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet",
+               check: bool = True) -> DataFrame:
     """Read input table ``name`` of ``data_dir`` with its declared schema."""
-    if name == "suppressed_tags":
+    if name == "suppressed_tags" and check:
         return read_suppressed_tags(spark, input_path(data_dir, name, fmt), fmt)
-    return read_declared(spark, input_path(data_dir, name, fmt), schemas.INPUTS[name], fmt)
+    return read_declared(spark, input_path(data_dir, name, fmt), schemas.INPUTS[name], fmt, check)
 
 
 def read_suppressed_tags(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from tagspace import __version__
 from tagspace.operators.recommend import recommend
 from tagspace.operators.requests import invalid_reason, valid_requests
-from tagspace.operators.sizing import broadcast_if_small
 from tagspace.plans.inputs import table, truncated_vectors
 from tagspace.plans.recommendations import RECOMMENDATIONS_CTE
 from tagspace.sources.store import path_exists, replace_table, table_path
@@ -94,7 +93,7 @@ def stream_tag_popularity(spark: SparkSession, data_dir: str, source: str | None
     source = source or stream_glob(data_dir, "tag_events")
     ident = stream_id(spark, f"tag_popularity-{__version__}", source)
     counts_path = table_path(spark, f"{ident}/counts")
-    dictionary = broadcast_if_small(table(spark, data_dir, "genome_tags").select("tag_id", "tag").distinct())
+    dictionary = table(spark, data_dir, "genome_tags").select("tag_id", "tag").distinct()
 
     def store(counts: DataFrame, batch_id: int) -> None:
         counts.write.mode("overwrite").parquet(counts_path)
