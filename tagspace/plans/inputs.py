@@ -67,3 +67,21 @@ cat AS (
     SELECT item_id, any_value(title) AS title, any_value(imdb_id) AS imdb_id
     FROM catalogue WHERE item_id IS NOT NULL GROUP BY item_id
 )"""
+
+
+def register_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Register the input tables and the derived score and vector tables as
+    temporary views, for users who query them with ``spark.sql``.
+
+    Views: the six inputs under their own names, ``kept_scores`` (usable raw
+    scores minus the blocklist), ``full_vectors`` and ``vectors``.  Returns
+    the view names.
+    """
+    names = ["catalogue", "genome_tags", "tag_scores", "suppressed_tags", "tag_events", "requests"]
+    for name in names:
+        table(spark, data_dir, name).createOrReplaceTempView(name)
+    scores, suppressed = table(spark, data_dir, "tag_scores"), table(spark, data_dir, "suppressed_tags")
+    vec.suppress_tags(vec.clean_scores(scores), suppressed).createOrReplaceTempView("kept_scores")
+    vec.build_full_vectors(scores, suppressed).createOrReplaceTempView("full_vectors")
+    vec.build_vectors(scores, suppressed).createOrReplaceTempView("vectors")
+    return names + ["kept_scores", "full_vectors", "vectors"]
