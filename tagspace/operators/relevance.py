@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagspace.operators.vectors import clean_scores
+from tagspace.session import checkpoint_dir
 
 FEATURES = ["log_apps", "log_users", "share", "log_item_apps", "tag_prior"]
 
@@ -93,9 +94,15 @@ def training_rows(scores: DataFrame, features: DataFrame, priors: DataFrame) ->
 
 
 def fit_relevance_model(training: DataFrame, reg: float = 0.01) -> PipelineModel:
+    """Ridge regression solved from the normal equations: one distributed pass
+    aggregates the small feature Gram matrix, instead of an iterative solver
+    re-reading the training rows many times.  The training rows are
+    checkpointed first so that pass and the model summary read written rows."""
+    checkpoint_dir(training.sparkSession)
+    training = training.checkpoint(eager=True)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     regression = LinearRegression(featuresCol="features", labelCol="score", predictionCol="prediction",
-                                  regParam=reg, elasticNetParam=0.0, standardization=True)
+                                  regParam=reg, elasticNetParam=0.0, standardization=True, solver="normal")
     return Pipeline(stages=[assembler, regression]).fit(training)
 
 
