@@ -44,10 +44,12 @@ GROUP_LIMIT_THRESHOLD = 1000
 def candidate_vectors(vectors: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Vector rows of catalogued items: only they can be returned as results.
 
-    A left semi join: repeated catalogue lines cannot duplicate rows, and the
-    vectors keep their ``item_id`` partitioning.
+    Catalogue ids are de-duplicated map-side first (repeated lines are
+    copies, and one item's copies may be a large share of the file), then
+    joined as a left semi join, which keeps the vectors' ``item_id``
+    partitioning.
     """
-    ids = catalogue.select("item_id").where(F.col("item_id").isNotNull())
+    ids = catalogue.select("item_id").where(F.col("item_id").isNotNull()).distinct()
     return vectors.join(ids, "item_id", "left_semi")
 
 
@@ -75,7 +77,8 @@ def critique_vectors(vectors: DataFrame, queries: DataFrame, keys: Sequence[str]
     )
     inserted = q.select("*", F.explode("boost_set").alias("tag")).withColumn("score", F.lit(1.0))
     cols = list(dict.fromkeys(keys + ["seed_id", "tag", "score"]))
-    rows = edited.select(*cols).unionByName(inserted.select(*cols)).dropDuplicates(keys + ["tag"])
+    rows = edited.select(*cols).unionByName(inserted.select(*cols)).repartition(*keys) \
+        .dropDuplicates(keys + ["tag"])
     norm = F.sqrt(F.sum(F.col("score") * F.col("score")).over(Window.partitionBy(*keys)))
     return rows.withColumn("unit_score", F.try_divide(F.col("score"), norm))
 

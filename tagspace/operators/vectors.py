@@ -30,12 +30,12 @@ def valid_scores(tag_scores: DataFrame) -> DataFrame:
 
 
 def clean_scores(tag_scores: DataFrame) -> DataFrame:
-    """Distinct usable score rows, hash-partitioned by ``item_id``.
+    """Distinct usable score rows (repeated rows are exact copies).
 
-    Repeated rows are exact copies; partitioning on the item first lets the
-    de-duplication and every later per-item window share one shuffle.
+    The de-duplication combines map-side before its shuffle, so however many
+    copies a row has, each input partition sends it once.
     """
-    return valid_scores(tag_scores).repartition("item_id").dropDuplicates(["item_id", "tag", "score"])
+    return valid_scores(tag_scores).dropDuplicates(["item_id", "tag", "score"])
 
 
 def blocklist(suppressed_tags: DataFrame) -> DataFrame:
@@ -44,20 +44,30 @@ def blocklist(suppressed_tags: DataFrame) -> DataFrame:
 
 
 def suppress_tags(scores: DataFrame, suppressed_tags: DataFrame) -> DataFrame:
-    """Remove rows whose tag equals a blocklist entry exactly (case, spaces, Unicode form count)."""
-    return scores.join(blocklist(suppressed_tags), "tag", "left_anti").select("item_id", "tag", "score")
+    """Remove rows whose tag equals a blocklist entry exactly (case, spaces, Unicode form count).
 
-
-def _norm(partition: str = "item_id") -> F.Column:
-    return F.sqrt(F.sum(F.col("score") * F.col("score")).over(Window.partitionBy(partition)))
+    Repeated entries need no de-duplication for an anti join; NULL entries
+    never match.
+    """
+    entries = suppressed_tags.select("tag").where(F.col("tag").isNotNull())
+    return scores.join(entries, "tag", "left_anti").select("item_id", "tag", "score")
 
 
 def unit_vectors(scores: DataFrame) -> DataFrame:
     """L2-normalise each item's scores over all of its rows.
 
-    ``unit_score`` is NULL for an item whose squares sum to 0.
+    ``unit_score`` is NULL for an item whose squares sum to 0.  The sums of
+    squares come from an aggregation per item joined back to the rows.
     """
-    return scores.withColumn("unit_score", F.try_divide(F.col("score"), _norm()))
+    norms = scores.groupBy("item_id").agg(F.sqrt(F.sum(F.col("score") * F.col("score"))).alias("_norm"))
+    return scores.join(norms, "item_id").select(
+        "item_id", "tag", "score", F.try_divide(F.col("score"), F.col("_norm")).alias("unit_score"))
+
+
+def _unit_within_items(scores: DataFrame) -> DataFrame:
+    """Normalise rows already limited to a few per item with a window on the item."""
+    norm = F.sqrt(F.sum(F.col("score") * F.col("score")).over(Window.partitionBy("item_id")))
+    return scores.withColumn("unit_score", F.try_divide(F.col("score"), norm))
 
 
 def top_tags(scores: DataFrame, min_score: float = MIN_SCORE, max_tags: int = MAX_TAGS) -> DataFrame:
@@ -75,7 +85,7 @@ def truncated_unit_vectors(scores: DataFrame, min_score: float = MIN_SCORE,
                            max_tags: int = MAX_TAGS) -> DataFrame:
     """Sparse unit vectors used for similarity: top tags, normalised over the survivors."""
     kept = top_tags(scores, min_score, max_tags).drop("tag_rank")
-    return unit_vectors(kept)
+    return _unit_within_items(kept)
 
 
 def build_vectors(tag_scores: DataFrame, suppressed_tags: DataFrame, min_score: float = MIN_SCORE,
@@ -95,12 +105,12 @@ def vector_build_audit(tag_scores: DataFrame, suppressed_tags: DataFrame, catalo
     """Per item of the score table, what each build step kept or removed.
 
     One pass over the distinct rows: each row is flagged invalid, suppressed
-    or above the threshold, and a single aggregation per item counts the
-    flags.  The catalogue flag comes from a left outer join on distinct
+    or above the threshold, and a single aggregation per item (combined
+    map-side) counts the flags.  The catalogue flag comes from a left outer join on distinct
     catalogue ids.
     """
-    rows = (tag_scores.select("item_id", "tag", "score").where(F.col("item_id").isNotNull())
-            .repartition("item_id").dropDuplicates(["item_id", "tag", "score"]))
+    rows = tag_scores.select("item_id", "tag", "score").where(F.col("item_id").isNotNull()) \
+        .dropDuplicates(["item_id", "tag", "score"])
     block = blocklist(suppressed_tags).withColumn("blocked", F.lit(True))
     flagged = rows.join(block, "tag", "left").withColumn(
         "valid", F.col("tag").isNotNull() & is_valid_score("score"))

@@ -28,9 +28,19 @@ def test_scores_scan_reads_only_used_columns_and_pushes_filters(spark, sf0001):
     assert "PushedFilters: [IsNotNull(item_id), IsNotNull(tag), IsNotNull(score)" in plan
 
 
-def test_vector_build_shuffles_scores_once(spark, sf0001):
-    plan = physical(inputs.truncated_vectors(spark, sf0001))
-    assert plan.count("Exchange hashpartitioning(item_id") == 1
+def test_vector_build_combines_copies_before_shuffling(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = physical(inputs.truncated_vectors(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    lines = plan.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    dedup, per_item = exchanges[1], exchanges[0]
+    assert "item_id" in lines[per_item] and "tag" not in lines[per_item].split("hashpartitioning")[1].split(")")[0]
+    assert any("HashAggregate" in line for line in lines[dedup + 1:])
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in lines[per_item + 1:dedup])
 
 
 def test_seed_lookup_pushes_item_filter_to_scan(spark, sf0001):
