@@ -22,16 +22,20 @@ def truncated_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vec.build_vectors(table(spark, data_dir, "tag_scores"), table(spark, data_dir, "suppressed_tags"))
 
 
-def shared_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``V`` built once for a job that reads it several times (seeds, candidates,
-    explanations).
+def shared_vectors(spark: SparkSession, data_dir: str, vectors_path: str | None = None) -> DataFrame:
+    """``V`` for a job that reads it several times (seeds, candidates, explanations).
 
-    The build is checkpointed to the session's shared checkpoint folder: every
+    With ``vectors_path`` the stored truncated vectors written by
+    ``create_unit_vectors`` are read as they are, which is how a serving
+    deployment avoids rebuilding them from the raw scores per request batch.
+    Otherwise the build is checkpointed to the session's shared checkpoint folder: every
     branch of the job reads the written rows instead of rescanning and
     reshuffling the raw scores, the lineage is cut there, and the rows keep
     their ``item_id`` hash partitioning, so later joins and aggregations on the
     item need no new shuffle of ``V``.
     """
+    if vectors_path is not None:
+        return spark.read.schema("item_id bigint, tag string, score double, unit_score double").parquet(vectors_path)
     checkpoint_dir(spark)
     return truncated_vectors(spark, data_dir).checkpoint(eager=True)
 

@@ -14,18 +14,19 @@ RESULTS_TABLE = "recommendations"
 QUARANTINE_TABLE = "request_quarantine"
 
 
-def _inputs(spark: SparkSession, data_dir: str):
-    return (shared_vectors(spark, data_dir), table(spark, data_dir, "catalogue"),
+def _inputs(spark: SparkSession, data_dir: str, vectors_path: str | None = None):
+    return (shared_vectors(spark, data_dir, vectors_path), table(spark, data_dir, "catalogue"),
             table(spark, data_dir, "requests"))
 
 
-def recommend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_requests(spark: SparkSession, data_dir: str, vectors_path: str | None = None) -> DataFrame:
     """Answer every logged request with its top-k catalogued items.
 
     Invalid requests are written with a reason to the quarantine table; the
     answers replace the stored results table, which is returned.
+    ``vectors_path`` reads stored vectors instead of building them.
     """
-    vectors, catalogue, requests = _inputs(spark, data_dir)
+    vectors, catalogue, requests = _inputs(spark, data_dir, vectors_path)
     replace_table(quarantined_requests(requests), QUARANTINE_TABLE)
     results = rec.recommend(vectors, catalogue, valid_requests(requests))
     return replace_table(results, RESULTS_TABLE, sort_within=["request_id", "similarity_rank"])

@@ -123,9 +123,13 @@ def first_vectorised_item(vectors: DataFrame, catalogue: DataFrame) -> int | Non
     return None if row is None or row["m"] is None else int(row["m"])
 
 
-def similar_items(spark: SparkSession, data_dir: str, seed_id: int | None = None, k: int = 10) -> DataFrame:
-    """Top-k catalogued items most similar to one seed (default: the most requested seed)."""
-    vectors = shared_vectors(spark, data_dir)
+def similar_items(spark: SparkSession, data_dir: str, seed_id: int | None = None, k: int = 10,
+                  vectors_path: str | None = None) -> DataFrame:
+    """Top-k catalogued items most similar to one seed (default: the most requested seed).
+
+    ``vectors_path`` reads stored vectors instead of building them.
+    """
+    vectors = shared_vectors(spark, data_dir, vectors_path)
     if seed_id is None:
         seed_id = most_requested_seed(table(spark, data_dir, "requests"))
     return sim.similar_items(vectors, table(spark, data_dir, "catalogue"), seed_id, k)
@@ -157,13 +161,14 @@ def top_tag(vectors: DataFrame, item_id: int) -> str | None:
 
 def similar_items_critiqued(spark: SparkSession, data_dir: str, seed_id: int | None = None,
                             boost: Sequence[str] = DEFAULT_BOOST, drop: Sequence[str] | None = None,
-                            k: int = 10) -> DataFrame:
+                            k: int = 10, vectors_path: str | None = None) -> DataFrame:
     """"Like this item, with more of some tags and less of others".
 
     Defaults: the smallest catalogued item with a vector, boosted by
-    "hunter's moon" and with its own strongest tag dropped.
+    "hunter's moon" and with its own strongest tag dropped.  ``vectors_path``
+    reads stored vectors instead of building them.
     """
-    vectors = shared_vectors(spark, data_dir)
+    vectors = shared_vectors(spark, data_dir, vectors_path)
     catalogue = table(spark, data_dir, "catalogue")
     if seed_id is None:
         seed_id = first_vectorised_item(vectors, catalogue)

@@ -16,7 +16,11 @@ progress in a checkpoint, so a stopped job restarts where it left off:
 
 The de-duplication state grows with the number of distinct keys: exactness
 for repeats that may arrive at any later time needs every key.  It is kept in
-the checkpoint's state store, partitioned by key across the cluster.
+a RocksDB state store (on local disk, snapshotted to the checkpoint),
+partitioned by key across the cluster, unless the session already chose a
+provider.  ``repeat_horizon`` (for example ``"30 days"``) bounds the state
+instead: repeats are then recognised only within that event-time distance,
+and rows older than the watermark are dropped as late.
 """
 
 from __future__ import annotations
@@ -45,13 +49,33 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session picked a provider.
+
+    A restarted query keeps the provider recorded in its checkpoint.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if not spark.conf.get(key, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(key):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
+def _dedup(stream: DataFrame, keys: list[str], event_time: str, horizon: str | None) -> DataFrame:
+    if horizon is None:
+        return stream.dropDuplicates(keys)
+    return stream.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(keys)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def stream_recommend_requests(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+def stream_recommend_requests(spark: SparkSession, data_dir: str, source: str | None = None,
+                              repeat_horizon: str | None = None) -> DataFrame:
     """Answer requests as they arrive; returns every answer stored so far.
 
     Processes all requests available now and stops (run it on a schedule, or
@@ -73,7 +97,8 @@ def stream_recommend_requests(spark: SparkSession, data_dir: str, source: str |
         _write_batch(answers, results_path, batch_id)
         batch.unpersist()
 
-    requests = read_stream(spark, source, "requests").dropDuplicates(["request_id"])
+    _use_disk_state(spark)
+    requests = _dedup(read_stream(spark, source, "requests"), ["request_id"], "requested_at", repeat_horizon)
     query = (requests.writeStream.foreachBatch(answer)
              .option("checkpointLocation", progress_location(spark, ident))
              .trigger(availableNow=True).start())
@@ -84,7 +109,8 @@ def stream_recommend_requests(spark: SparkSession, data_dir: str, source: str |
     return spark.read.parquet(results_path).select(*STREAM_RESULT_COLUMNS)
 
 
-def stream_tag_popularity(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+def stream_tag_popularity(spark: SparkSession, data_dir: str, source: str | None = None,
+                          repeat_horizon: str | None = None) -> DataFrame:
     """Keep dictionary tag application counts current from the event stream.
 
     Returns the stored counts with ``log_popularity``; after the whole stream
@@ -98,8 +124,9 @@ def stream_tag_popularity(spark: SparkSession, data_dir: str, source: str | None
     def store(counts: DataFrame, batch_id: int) -> None:
         counts.write.mode("overwrite").parquet(counts_path)
 
+    _use_disk_state(spark)
     events = read_stream(spark, source, "tag_events").join(dictionary, "tag")
-    counts = events.dropDuplicates(["user_id", "item_id", "tag", "applied_at"]) \
+    counts = _dedup(events, ["user_id", "item_id", "tag", "applied_at"], "applied_at", repeat_horizon) \
         .groupBy("tag_id").agg(F.count(F.lit(1)).alias("applications"))
     query = (counts.writeStream.outputMode("complete").foreachBatch(store)
              .option("checkpointLocation", progress_location(spark, ident))

@@ -37,3 +37,23 @@ def test_stream_popularity_equals_batch(spark, inputs):
     batch = rows(analytics.tag_popularity(spark, inputs), cols)
     assert rows(jobs.stream_tag_popularity(spark, inputs), cols) == batch
     assert rows(jobs.stream_tag_popularity(spark, inputs), cols) == batch
+
+
+def test_stored_vectors_serve_the_same_answers(spark, inputs):
+    from tagspace.plans import build, serving
+    from tagspace.sources.store import table_path
+    build.create_unit_vectors(spark, inputs)
+    stored = table_path(spark, build.VECTORS_TABLE)
+    cols = ["item_id", "similarity_score", "similarity_rank"]
+    assert rows(serving.similar_items(spark, inputs, vectors_path=stored), cols) == \
+        rows(serving.similar_items(spark, inputs), cols)
+
+
+def test_bounded_repeat_horizon_still_counts_this_log(spark, inputs):
+    cols = ["tag_id", "applications", "log_popularity"]
+    batch = rows(analytics.tag_popularity(spark, inputs), cols)
+    fresh = tempfile.mkdtemp(prefix="tagspace-stream-horizon-")
+    for name in ("genome_tags", "tag_events"):
+        shutil.copy(os.path.join(inputs, f"{name}.parquet"), os.path.join(fresh, f"{name}.parquet"))
+    got = rows(jobs.stream_tag_popularity(spark, fresh, repeat_horizon="3650 days"), cols)
+    assert got == batch
