@@ -158,3 +158,26 @@ def critique_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each critique changed its request's results versus the plain seed."""
     vectors, catalogue, requests = _inputs(spark, data_dir)
     return rec.critique_overlap(vectors, catalogue, valid_requests(requests))
+
+
+CRITIQUE_OVERLAP_SQL = f"""WITH {RECOMMENDATIONS_CTE},
+critiqued AS (SELECT request_id, seed_id, k FROM signed WHERE len(b) > 0 OR len(d) > 0),
+plain_sims AS (
+    SELECT q.request_id, c.item_id, 100 * sum(s.unit_score * c.unit_score) AS similarity_score
+    FROM critiqued q JOIN v s ON s.item_id = q.seed_id JOIN v c ON c.tag = s.tag
+    WHERE c.item_id <> q.seed_id AND c.item_id IN (SELECT item_id FROM cat)
+    GROUP BY 1, 2
+),
+plain AS (
+    SELECT p.request_id, p.item_id FROM plain_sims p JOIN critiqued q USING (request_id)
+    QUALIFY row_number() OVER (PARTITION BY p.request_id
+                               ORDER BY round(p.similarity_score, 9) DESC, p.item_id) <= any_value(q.k)
+                                                                                          OVER (PARTITION BY p.request_id)
+),
+got AS (SELECT request_id, item_id FROM results WHERE request_id IN (SELECT request_id FROM critiqued))
+SELECT q.request_id, q.seed_id, q.k,
+       (SELECT count(*) FROM got WHERE got.request_id = q.request_id) AS critiqued_n,
+       (SELECT count(*) FROM plain WHERE plain.request_id = q.request_id) AS plain_n,
+       (SELECT count(*) FROM got JOIN plain USING (request_id, item_id) WHERE got.request_id = q.request_id)
+           AS shared_n
+FROM critiqued q"""
