@@ -243,6 +243,15 @@ def all_items_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     return sim.all_items_top_k(shared_vectors(spark, data_dir), table(spark, data_dir, "catalogue"), k)
 
 
+def approx_similar_items(spark: SparkSession, data_dir: str, k: int = 10, block_items: int = 2048) -> DataFrame:
+    """Approximately the ten nearest catalogued neighbours of every vectorised
+    item, scored in dense blocks and rescored exactly (see
+    :mod:`tagspace.operators.neighbours`)."""
+    from tagspace.operators.neighbours import approx_all_items_top_k
+    return approx_all_items_top_k(shared_vectors(spark, data_dir), table(spark, data_dir, "catalogue"), k,
+                                  block_items=block_items)
+
+
 ALL_ITEMS_TOP_K_SQL = f"""WITH {TRUNCATED_VECTORS_CTE},
 sims AS (
     SELECT s.item_id AS seed_id, c.item_id, 100 * sum(s.unit_score * c.unit_score) AS similarity_score
