@@ -124,3 +124,28 @@ def critique_overlap(vectors: DataFrame, catalogue: DataFrame, requests: DataFra
     return critiqued.select("request_id", "seed_id", "k").join(counts, "request_id", "left").select(
         "request_id", "seed_id", "k",
         *[F.coalesce(F.col(c), zero).alias(c) for c in ("critiqued_n", "plain_n", "shared_n")])
+
+
+def item_exposure(results: DataFrame, catalogue: DataFrame, requests: DataFrame) -> DataFrame:
+    """How often each catalogued item is recommended across the answered requests.
+
+    ``results`` are request answers (see :func:`recommend`) and ``requests``
+    the valid requests.  Every catalogued item gets a row, with zeros when it
+    was never recommended: long-tail coverage and popularity bias at a
+    glance.  ``share_of_requests`` is the fraction of valid requests whose
+    answer holds the item.  Counting is one aggregation per item (combined
+    map-side, so a hugely popular item is pre-aggregated before the shuffle).
+    """
+    counts = results.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("times_recommended"),
+        F.count_if(F.col("similarity_rank") == 1).alias("times_ranked_first"))
+    total = requests.agg(F.count(F.lit(1)).alias("n"))
+    zero = F.lit(0).cast("bigint")
+    items = sim.catalogue_items(catalogue).select("item_id", "title")
+    joined = items.join(counts, "item_id", "left")
+    return joined.select(
+        "item_id", "title",
+        F.coalesce("times_recommended", zero).alias("times_recommended"),
+        F.coalesce("times_ranked_first", zero).alias("times_ranked_first"),
+        F.try_divide(F.coalesce("times_recommended", zero).cast("double"), total.scalar().cast("double"))
+        .alias("share_of_requests"))

@@ -181,3 +181,21 @@ SELECT q.request_id, q.seed_id, q.k,
        (SELECT count(*) FROM got JOIN plain USING (request_id, item_id) WHERE got.request_id = q.request_id)
            AS shared_n
 FROM critiqued q"""
+
+
+def item_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each catalogued item is recommended across all logged requests."""
+    vectors, catalogue, requests = _inputs(spark, data_dir)
+    valid = valid_requests(requests)
+    return rec.item_exposure(rec.recommend(vectors, catalogue, valid), catalogue, valid)
+
+
+ITEM_EXPOSURE_SQL = f"""WITH {RECOMMENDATIONS_CTE},
+counts AS (
+    SELECT item_id, count(*) AS times_recommended, count(*) FILTER (WHERE similarity_rank = 1) AS times_ranked_first
+    FROM results GROUP BY item_id
+)
+SELECT cat.item_id, cat.title, coalesce(times_recommended, 0) AS times_recommended,
+       coalesce(times_ranked_first, 0) AS times_ranked_first,
+       coalesce(times_recommended, 0) / (SELECT count(*) FROM valid) AS share_of_requests
+FROM cat LEFT JOIN counts USING (item_id)"""
