@@ -22,8 +22,17 @@ def truncated_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vec.build_vectors(table(spark, data_dir, "tag_scores"), table(spark, data_dir, "suppressed_tags"))
 
 
+def served_vectors(spark: SparkSession, data_dir: str, vectors_path: str | None = None) -> DataFrame:
+    """``V`` for a job that reads all of it once (plus pushed-down single-item
+    lookups): the stored vectors when ``vectors_path`` is given, else the build
+    as part of the job's plan."""
+    if vectors_path is not None:
+        return spark.read.schema("item_id bigint, tag string, score double, unit_score double").parquet(vectors_path)
+    return truncated_vectors(spark, data_dir)
+
+
 def shared_vectors(spark: SparkSession, data_dir: str, vectors_path: str | None = None) -> DataFrame:
-    """``V`` for a job that reads it several times (seeds, candidates, explanations).
+    """``V`` for a job that reads all of it several times (seeds, candidates, explanations).
 
     With ``vectors_path`` the stored truncated vectors written by
     ``create_unit_vectors`` are read as they are, which is how a serving
@@ -35,7 +44,7 @@ def shared_vectors(spark: SparkSession, data_dir: str, vectors_path: str | None
     item need no new shuffle of ``V``.
     """
     if vectors_path is not None:
-        return spark.read.schema("item_id bigint, tag string, score double, unit_score double").parquet(vectors_path)
+        return served_vectors(spark, data_dir, vectors_path)
     checkpoint_dir(spark)
     return truncated_vectors(spark, data_dir).checkpoint(eager=True)
 

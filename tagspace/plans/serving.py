@@ -12,7 +12,7 @@ from tagspace.operators import catalog
 from tagspace.operators import explain as ex
 from tagspace.operators import similarity as sim
 from tagspace.operators.requests import valid_requests
-from tagspace.plans.inputs import TRUNCATED_VECTORS_CTE, shared_vectors, table, truncated_vectors
+from tagspace.plans.inputs import TRUNCATED_VECTORS_CTE, served_vectors, shared_vectors, table, truncated_vectors
 
 DEFAULT_SEARCH_TEXT = "harbor"
 DEFAULT_TAG_PATTERN = "ghost|&"
@@ -129,7 +129,7 @@ def similar_items(spark: SparkSession, data_dir: str, seed_id: int | None = None
 
     ``vectors_path`` reads stored vectors instead of building them.
     """
-    vectors = shared_vectors(spark, data_dir, vectors_path)
+    vectors = served_vectors(spark, data_dir, vectors_path)
     if seed_id is None:
         seed_id = most_requested_seed(table(spark, data_dir, "requests"))
     return sim.similar_items(vectors, table(spark, data_dir, "catalogue"), seed_id, k)
@@ -218,7 +218,7 @@ def search_items_by_tags(spark: SparkSession, data_dir: str, tags: Sequence[str]
     """Rank catalogued items for wanted tags alone (default: the three most applied dictionary tags)."""
     if tags is None:
         tags = frequent_dictionary_tags(table(spark, data_dir, "tag_events"), table(spark, data_dir, "genome_tags"))
-    return sim.search_by_tags(shared_vectors(spark, data_dir), table(spark, data_dir, "catalogue"), tags, k)
+    return sim.search_by_tags(served_vectors(spark, data_dir), table(spark, data_dir, "catalogue"), tags, k)
 
 
 SEARCH_ITEMS_BY_TAGS_SQL = f"""WITH {TRUNCATED_VECTORS_CTE},
@@ -310,7 +310,7 @@ def critique_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each critiqued request's seed vector after boosts and drops, renormalised."""
     from tagspace.operators.recommend import request_vectors
     requests = valid_requests(table(spark, data_dir, "requests"))
-    return request_vectors(shared_vectors(spark, data_dir), requests)
+    return request_vectors(served_vectors(spark, data_dir), requests)
 
 
 CRITIQUE_VECTORS_SQL = f"""WITH {TRUNCATED_VECTORS_CTE}, {VALID_REQUESTS_CTE},
