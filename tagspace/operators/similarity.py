@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from tagspace.functions.columns import rank_key
 from tagspace.operators.requests import SIGNATURE, is_critiqued
-from tagspace.session import shuffle_partitions, similarity_blocks
+from tagspace.session import shuffle_partitions, similarity_blocks, topk_salt
 
 # Largest number of seed-vector rows that is broadcast.
 BROADCAST_SEED_ROWS = 200_000
@@ -160,7 +160,7 @@ def top_k(pairs: DataFrame, keys: Sequence[str], k: int | str | Column, max_k: i
             pairs = pairs.where(F.col("_local_rank") <= F.lit(max_k))
         pairs = pairs.where(F.col("_local_rank") <= kcol).drop("_local_rank", "_r", "_c")
     elif max_k is None or max_k > GROUP_LIMIT_THRESHOLD:
-        salt = F.pmod(F.xxhash64("item_id"), F.lit(16))
+        salt = F.pmod(F.xxhash64("item_id"), F.lit(topk_salt(pairs.sparkSession)))
         local = Window.partitionBy(*keys, salt).orderBy(*order)
         pairs = pairs.withColumn("_local_rank", F.row_number().over(local)) \
             .where(F.col("_local_rank") <= kcol).drop("_local_rank")

@@ -7,11 +7,10 @@ from tagspace.sources.tables import (
     read_input,
     read_suppressed_tags,
 )
-from tagspace.sources.store import append_table, replace_table, table_path, write_csv
+from tagspace.sources.store import replace_table, table_path, write_csv
 
 __all__ = [
     "SchemaMismatchError",
-    "append_table",
     "input_path",
     "read_declared",
     "read_input",

@@ -63,10 +63,6 @@ def replace_table(df: DataFrame, name: str, root: str | None = None, staged: boo
     return spark.read.schema(source.schema).parquet(target)
 
 
-def append_table(df: DataFrame, name: str, root: str | None = None) -> None:
-    df.write.mode("append").parquet(table_path(df.sparkSession, name, root))
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header row, replacing an earlier export at ``path``."""
     df.write.mode("overwrite").option("header", True).csv(path)
