@@ -102,6 +102,9 @@ def signature_vectors(vectors: DataFrame, signatures: DataFrame, carry: Sequence
 
 
 def _grid_shape(spark, blocks: int | None) -> tuple[int, int]:
+    """Rows and columns of the grid: about one cell per shuffle partition
+    (times the block setting), as square as possible so each side is
+    replicated about the square root of the cell count."""
     cells = max(1, shuffle_partitions(spark)) * (blocks or similarity_blocks(spark))
     cols = max(1, math.isqrt(cells))
     return max(1, cells // cols), cols

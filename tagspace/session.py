@@ -76,18 +76,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def similarity_blocks(spark: SparkSession) -> int:
-    """How many candidate blocks the tag join is split into.
+    """Multiplier of the number of cells of the grid similarity join.
 
-    The tag vocabulary is small (hundreds of tags), so a join keyed on tag
-    alone would put each tag's whole posting list into one task.  Candidates
-    are hashed into blocks and the seed side is replicated per block, giving
-    ``tags x blocks`` join keys.  One block is enough until the session has
-    many more shuffle partitions than there are tags.
+    The grid has about ``spark.sql.shuffle.partitions x blocks`` cells, each
+    side being replicated about the square root of that many times.  The
+    default of 1 gives one cell per shuffle partition; raise it when a cell's
+    share of seeds and candidates does not fit a task.
     """
     configured = spark.conf.get(BLOCKS_CONF, None)
-    if configured:
-        return max(1, int(configured))
-    return max(1, shuffle_partitions(spark) // 64)
+    return max(1, int(configured)) if configured else 1
 
 
 def topk_salt(spark: SparkSession) -> int:
