@@ -27,14 +27,22 @@ _WIDENS_TO = {
     T.TimestampType: (T.TimestampNTZType, T.DateType),
 }
 
-TEXT_FORMATS = ("csv", "json")
+TEXT_FORMATS = ("csv", "json", "csv.gz", "json.gz")
 
 
 def input_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
-    """Path of input table ``name`` stored as ``<data_dir>/<name>.<fmt>``."""
+    """Path of input table ``name`` stored as ``<data_dir>/<name>.<fmt>``.
+
+    ``fmt`` is ``parquet``, ``csv``, ``json`` or a gzipped ``csv.gz`` /
+    ``json.gz`` (Spark decompresses by file extension).
+    """
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
+def _reader_format(fmt: str) -> str:
+    return fmt.split(".")[0]
+
+
 def _compatible(actual: T.DataType, declared: T.DataType) -> bool:
     if actual == declared:
         return True
@@ -71,14 +79,15 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType,
     jobs use this).  CSV and JSON are parsed with the declared schema in
     FAILFAST mode, so a value that does not parse fails the job that reads it.
     """
-    if fmt == "parquet":
+    kind = _reader_format(fmt)
+    if kind == "parquet":
         if not check:
             return spark.read.schema(schema).parquet(path)
         return conform(spark.read.parquet(path), schema, path)
-    if fmt == "csv":
+    if kind == "csv":
         return (spark.read.schema(schema).option("header", True)
                 .option("mode", "FAILFAST").csv(path))
-    if fmt == "json":
+    if kind == "json":
         return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
     raise ValueError(f"unsupported input format {fmt!r}")
 
@@ -98,7 +107,7 @@ def read_suppressed_tags(spark: SparkSession, path: str, fmt: str = "parquet") -
     is data and an all-digit entry such as ``0099`` keeps its leading zeros.
     Entries are kept as read: repeats and NULLs stay, nothing is trimmed.
     """
-    if fmt == "csv":
+    if _reader_format(fmt) == "csv":
         return (spark.read.schema(schemas.SUPPRESSED_TAGS).option("header", False)
                 .option("inferSchema", False).option("mode", "FAILFAST").csv(path))
     df = spark.read.parquet(path)

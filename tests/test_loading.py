@@ -75,3 +75,32 @@ def test_load_requests_quarantines(spark, data_dir):
     assert [(r.request_id, r.k, r.boost) for r in stored] == [(1, 10, [])]
     quarantine = spark.read.parquet(table_path(spark, loading.REQUEST_QUARANTINE_TABLE)).collect()
     assert sorted(r.request_id for r in quarantine) == [2, 3]
+
+
+def test_gzipped_json_catalogue_and_csv_scores(spark, data_dir):
+    import gzip
+    # Made-up catalogue lines with a repeated line and NULL values.
+    lines = ['{"item_id": 1, "title": "Harbor  Lights", "imdb_id": 42, "added_at": "2020-01-02T03:04:05Z"}',
+             '{"item_id": 2, "title": null, "imdb_id": null, "added_at": null}',
+             '{"item_id": 1, "title": "Harbor  Lights", "imdb_id": 42, "added_at": "2020-01-02T03:04:05Z"}']
+    with gzip.open(os.path.join(data_dir, "catalogue.json.gz"), "wt") as out:
+        out.write("\n".join(lines) + "\n")
+    items = sorted(loading.load_catalogue(spark, data_dir, fmt="json.gz").collect())
+    assert [(r.item_id, r.title, r.imdb_id) for r in items] == [(1, "Harbor  Lights", 42), (2, None, None)]
+    assert items[0].added_at is not None
+    with gzip.open(os.path.join(data_dir, "tag_scores.csv.gz"), "wt") as out:
+        out.write("item_id,tag,score\n1,0099,0.6\n1,sci.fi,0.75\n1,sci.fi,0.75\n2,x,NaN\n")
+    kept = sorted(tuple(r) for r in loading.load_tag_scores(spark, data_dir, fmt="csv.gz").collect())
+    assert kept == [(1, "0099", 0.6), (1, "sci.fi", 0.75)]
+
+
+def test_unparseable_text_input_changes_nothing(spark, data_dir):
+    write(spark, data_dir, "catalogue", [(7, "kept", 1, None)], "item_id long, title string, imdb_id long, added_at timestamp")
+    loading.load_catalogue(spark, data_dir)
+    bad = tempfile.mkdtemp(prefix="tagspace-bad-json-")
+    with open(os.path.join(bad, "catalogue.json"), "w") as out:
+        out.write('{"item_id": "not a number", "title": "x"}\n')
+    with pytest.raises(Exception):
+        loading.load_catalogue(spark, bad, fmt="json")
+    stored = spark.read.parquet(table_path(spark, loading.ITEMS_TABLE)).collect()
+    assert [(r.item_id, r.title) for r in stored] == [(7, "kept")]
