@@ -208,7 +208,7 @@ QUALIFY similarity_rank <= 10"""
 def frequent_dictionary_tags(tag_events: DataFrame, genome_tags: DataFrame, n: int = 3) -> list[str]:
     """The ``n`` dictionary tags applied most often (distinct events; ties: smaller tag)."""
     dictionary = genome_tags.select("tag").distinct()
-    rows = tag_events.join(F.broadcast(dictionary), "tag", "left_semi").distinct().groupBy("tag").count() \
+    rows = tag_events.join(dictionary, "tag", "left_semi").distinct().groupBy("tag").count() \
         .orderBy(F.desc("count"), "tag").limit(n).collect()
     return [r["tag"] for r in rows]
 

@@ -92,9 +92,20 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType,
     raise ValueError(f"unsupported input format {fmt!r}")
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet",
                check: bool = True) -> DataFrame:
-    """Read input table ``name`` of ``data_dir`` with its declared schema."""
+    """Read input table ``name`` of ``data_dir`` with its declared schema.
+
+    ``data_dir`` is a folder of files, or ``catalog:<database>`` (or just
+    ``catalog:``) to read the tables of that name from the session catalog.
+    """
+    if data_dir.startswith(CATALOG_PREFIX):
+        database = data_dir[len(CATALOG_PREFIX):].strip(".")
+        qualified = f"{database}.{name}" if database else name
+        return conform(spark.table(qualified), schemas.INPUTS[name], qualified)
     if name == "suppressed_tags" and check:
         return read_suppressed_tags(spark, input_path(data_dir, name, fmt), fmt)
     return read_declared(spark, input_path(data_dir, name, fmt), schemas.INPUTS[name], fmt, check)

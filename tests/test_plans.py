@@ -63,3 +63,11 @@ def test_views_answer_sql(spark, sf0001):
     per_item = spark.sql("SELECT item_id, sum(unit_score * unit_score) AS s FROM vectors GROUP BY item_id").collect()
     assert per_item and all(r.s == pytest.approx(1.0) for r in per_item)
     assert spark.sql("SELECT count(*) AS n FROM kept_scores k JOIN suppressed_tags s ON k.tag = s.tag").first().n == 0
+
+
+def test_jobs_read_catalog_tables(spark, sf0001):
+    for name in ("catalogue", "genome_tags", "tag_scores", "suppressed_tags", "tag_events", "requests"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").createOrReplaceTempView(name)
+    from_catalog = sorted(map(tuple, serving.similar_items(spark, "catalog:").collect()))
+    from_files = sorted(map(tuple, serving.similar_items(spark, sf0001).collect()))
+    assert from_catalog == from_files and from_files
