@@ -71,3 +71,11 @@ def test_jobs_read_catalog_tables(spark, sf0001):
     from_catalog = sorted(map(tuple, serving.similar_items(spark, "catalog:").collect()))
     from_files = sorted(map(tuple, serving.similar_items(spark, sf0001).collect()))
     assert from_catalog == from_files and from_files
+
+
+def test_command_line_lists_every_job():
+    from tagspace.__main__ import jobs
+    found = jobs()
+    for name in ("similar_items", "recommend_requests", "load_catalogue", "stream_tag_popularity", "tag_weights"):
+        assert name in found
+    assert all(fn.__code__.co_varnames[:2] == ("spark", "data_dir") for fn in found.values())
