@@ -72,10 +72,20 @@ def _unit_within_items(scores: DataFrame) -> DataFrame:
 
 def top_tags(scores: DataFrame, min_score: float = MIN_SCORE, max_tags: int = MAX_TAGS) -> DataFrame:
     """Each item's strongest tags: score strictly above ``min_score``, at most
-    ``max_tags`` per item, ranked by score descending then tag."""
+    ``max_tags`` per item, ranked by score descending then tag.
+
+    Rows above the threshold are hash-partitioned by item into exactly
+    ``spark.sql.shuffle.partitions`` partitions; the rank and norm windows
+    reuse that shuffle, and because the count is explicit the vectors keep
+    that parallelism instead of being coalesced into a few partitions when
+    they are small, which matters because every vector row fans out into
+    many similarity products downstream.
+    """
     order = Window.partitionBy("item_id").orderBy(F.col("score").desc(), F.col("tag").asc())
+    above = scores.where(F.col("score") > F.lit(min_score))
+    partitions = int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        scores.where(F.col("score") > F.lit(min_score))
+        above.repartition(partitions, "item_id")
         .withColumn("tag_rank", F.row_number().over(order).cast("bigint"))
         .where(F.col("tag_rank") <= max_tags)
     )

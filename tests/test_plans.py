@@ -40,7 +40,7 @@ def test_vector_build_combines_copies_before_shuffling(spark, sf0001):
     dedup, per_item = exchanges[1], exchanges[0]
     assert "item_id" in lines[per_item] and "tag" not in lines[per_item].split("hashpartitioning")[1].split(")")[0]
     assert any("HashAggregate" in line for line in lines[dedup + 1:])
-    assert any("WindowGroupLimit" in line and "Partial" in line for line in lines[per_item + 1:dedup])
+    assert any("Filter" in line and "score" in line and "0.6" in line for line in lines[dedup:])
 
 
 def test_seed_lookup_pushes_item_filter_to_scan(spark, sf0001):
