@@ -57,3 +57,30 @@ def test_bounded_repeat_horizon_still_counts_this_log(spark, inputs):
         shutil.copy(os.path.join(inputs, f"{name}.parquet"), os.path.join(fresh, f"{name}.parquet"))
     got = rows(jobs.stream_tag_popularity(spark, fresh, repeat_horizon="3650 days"), cols)
     assert got == batch
+
+
+def test_stream_over_arriving_files_with_retries_and_a_restart(spark, inputs):
+    requests = spark.read.parquet(os.path.join(inputs, "requests.parquet")).orderBy("request_id").collect()
+    schema = spark.read.parquet(os.path.join(inputs, "requests.parquet")).schema
+    arriving = tempfile.mkdtemp(prefix="tagspace-arriving-")
+    third = max(1, len(requests) // 3)
+    parts = [requests[:third], requests[third:2 * third] + requests[:1], requests[2 * third:] + requests[:third]]
+    batch_folder = tempfile.mkdtemp(prefix="tagspace-all-requests-")
+    for name in ("catalogue", "genome_tags", "tag_scores", "suppressed_tags", "tag_events"):
+        shutil.copy(os.path.join(inputs, f"{name}.parquet"), os.path.join(batch_folder, f"{name}.parquet"))
+    spark.createDataFrame([r for p in parts for r in p], schema).write.parquet(
+        os.path.join(batch_folder, "requests.parquet"))
+
+    def arrive(n):
+        spark.createDataFrame(parts[n], schema).coalesce(1).write.parquet(os.path.join(arriving, f"part{n}"))
+
+    arrive(0)
+    arrive(1)
+    source = os.path.join(arriving, "part*")
+    cols = jobs.STREAM_RESULT_COLUMNS
+    jobs.stream_recommend_requests(spark, inputs, source=source)
+    arrive(2)
+    after_restart = rows(jobs.stream_recommend_requests(spark, inputs, source=source), cols)
+    expected = rows(recommendations.recommend_requests(spark, batch_folder), cols)
+    assert after_restart == expected
+    assert len(after_restart) == len(set((r[0], r[2]) for r in after_restart))
