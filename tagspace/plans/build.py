@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagspace.operators import vectors as vec
-from tagspace.plans.inputs import SCORES_CTE, TRUNCATED_VECTORS_CTE, table, truncated_vectors
+from tagspace.plans.inputs import SCORES_CTE, TRUNCATED_VECTORS_CTE, served_vectors, table, truncated_vectors
 from tagspace.sources.store import replace_table
 
 FULL_VECTORS_TABLE = "full_vectors"
@@ -94,10 +94,10 @@ SELECT item_id, n_rows, n_invalid, n_suppressed, n_above, least(n_above, 40) AS
 FROM counts"""
 
 
-def catalogue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalogue_coverage(spark: SparkSession, data_dir: str, vectors_path: str | None = None) -> DataFrame:
     """Items that cannot be served (no vector) or cannot be recommended (not catalogued)."""
     return vec.catalogue_coverage(table(spark, data_dir, "catalogue"), table(spark, data_dir, "tag_scores"),
-                                  truncated_vectors(spark, data_dir))
+                                  served_vectors(spark, data_dir, vectors_path))
 
 
 CATALOGUE_COVERAGE_SQL = f"""WITH {TRUNCATED_VECTORS_CTE},

@@ -76,9 +76,9 @@ RECOMMEND_REQUESTS_SQL = f"""WITH {RECOMMENDATIONS_CTE}
 SELECT request_id, seed_id, item_id, title, imdb_id, similarity_score, similarity_rank FROM results"""
 
 
-def score_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_strength(spark: SparkSession, data_dir: str, vectors_path: str | None = None) -> DataFrame:
     """Strength band and display colour of every recommendation's score."""
-    vectors, catalogue, requests = _inputs(spark, data_dir)
+    vectors, catalogue, requests = _inputs(spark, data_dir, vectors_path)
     return rec.score_strength(rec.recommend(vectors, catalogue, valid_requests(requests)))
 
 
@@ -91,9 +91,9 @@ SELECT request_id, item_id, similarity_score,
 FROM results"""
 
 
-def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_report(spark: SparkSession, data_dir: str, vectors_path: str | None = None) -> DataFrame:
     """Ranked result table per request as the results page shows it."""
-    vectors, catalogue, requests = _inputs(spark, data_dir)
+    vectors, catalogue, requests = _inputs(spark, data_dir, vectors_path)
     return rec.recommendation_report(rec.recommend(vectors, catalogue, valid_requests(requests)))
 
 
@@ -108,9 +108,9 @@ SELECT request_id, similarity_rank, item_id, title, similarity_score,
 FROM results"""
 
 
-def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_recommendations(spark: SparkSession, data_dir: str, vectors_path: str | None = None) -> DataFrame:
     """Tag-by-tag breakdown for every neighbour returned to every request."""
-    vectors, catalogue, requests = _inputs(spark, data_dir)
+    vectors, catalogue, requests = _inputs(spark, data_dir, vectors_path)
     return rec.explain_recommendations(vectors, catalogue, valid_requests(requests)).select(
         "request_id", "item_id", "tag", "lhs_tag_score", "rhs_tag_score", "tag_percentage")
 
@@ -127,9 +127,9 @@ FROM lhs FULL OUTER JOIN rhs ON lhs.request_id = rhs.request_id AND lhs.item_id
                             AND lhs.tag = rhs.tag"""
 
 
-def explanation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def explanation_report(spark: SparkSession, data_dir: str, vectors_path: str | None = None) -> DataFrame:
     """Explanation rows labelled with the shortened titles of both items."""
-    vectors, catalogue, requests = _inputs(spark, data_dir)
+    vectors, catalogue, requests = _inputs(spark, data_dir, vectors_path)
     explanations = rec.explain_recommendations(vectors, catalogue, valid_requests(requests))
     return rec.explanation_report(explanations, catalogue)
 
@@ -154,9 +154,9 @@ LEFT JOIN cat ls ON ls.item_id = valid.seed_id
 LEFT JOIN cat rs ON rs.item_id = e.item_id"""
 
 
-def critique_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def critique_overlap(spark: SparkSession, data_dir: str, vectors_path: str | None = None) -> DataFrame:
     """How much each critique changed its request's results versus the plain seed."""
-    vectors, catalogue, requests = _inputs(spark, data_dir)
+    vectors, catalogue, requests = _inputs(spark, data_dir, vectors_path)
     return rec.critique_overlap(vectors, catalogue, valid_requests(requests))
 
 
@@ -183,9 +183,9 @@ SELECT q.request_id, q.seed_id, q.k,
 FROM critiqued q"""
 
 
-def item_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_exposure(spark: SparkSession, data_dir: str, vectors_path: str | None = None) -> DataFrame:
     """How often each catalogued item is recommended across all logged requests."""
-    vectors, catalogue, requests = _inputs(spark, data_dir)
+    vectors, catalogue, requests = _inputs(spark, data_dir, vectors_path)
     valid = valid_requests(requests)
     return rec.item_exposure(rec.recommend(vectors, catalogue, valid), catalogue, valid)
 

@@ -12,7 +12,7 @@ from tagspace.operators import catalog
 from tagspace.operators import explain as ex
 from tagspace.operators import similarity as sim
 from tagspace.operators.requests import valid_requests
-from tagspace.plans.inputs import TRUNCATED_VECTORS_CTE, served_vectors, shared_vectors, table, truncated_vectors
+from tagspace.plans.inputs import TRUNCATED_VECTORS_CTE, served_vectors, shared_vectors, table
 
 DEFAULT_SEARCH_TEXT = "harbor"
 DEFAULT_TAG_PATTERN = "ghost|&"
@@ -45,9 +45,9 @@ SELECT item_id, any_value(title) AS title,
 FROM catalogue WHERE item_id IS NOT NULL GROUP BY item_id"""
 
 
-def item_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_tags(spark: SparkSession, data_dir: str, vectors_path: str | None = None) -> DataFrame:
     """Each requested seed's sorted vector tags: its "less like" options."""
-    return catalog.item_tags(truncated_vectors(spark, data_dir), table(spark, data_dir, "requests"))
+    return catalog.item_tags(served_vectors(spark, data_dir, vectors_path), table(spark, data_dir, "requests"))
 
 
 ITEM_TAGS_SQL = f"""WITH {TRUNCATED_VECTORS_CTE},
@@ -57,18 +57,18 @@ SELECT seeds.seed_id,
 FROM seeds LEFT JOIN v ON v.item_id = seeds.seed_id GROUP BY seeds.seed_id"""
 
 
-def all_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_tags(spark: SparkSession, data_dir: str, vectors_path: str | None = None) -> DataFrame:
     """The sorted vocabulary of tags in any truncated vector."""
-    return catalog.all_tags(truncated_vectors(spark, data_dir))
+    return catalog.all_tags(served_vectors(spark, data_dir, vectors_path))
 
 
 ALL_TAGS_SQL = f"""WITH {TRUNCATED_VECTORS_CTE}
 SELECT tag, row_number() OVER (ORDER BY tag) AS tag_order FROM (SELECT DISTINCT tag FROM v)"""
 
 
-def absent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def absent_tags(spark: SparkSession, data_dir: str, vectors_path: str | None = None) -> DataFrame:
     """Vocabulary tags each requested seed lacks: its "more like" options."""
-    return catalog.absent_tags(truncated_vectors(spark, data_dir), table(spark, data_dir, "requests"))
+    return catalog.absent_tags(served_vectors(spark, data_dir, vectors_path), table(spark, data_dir, "requests"))
 
 
 ABSENT_TAGS_SQL = f"""WITH {TRUNCATED_VECTORS_CTE},
@@ -78,10 +78,10 @@ SELECT seeds.seed_id, vocab.tag FROM seeds, vocab
 WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.item_id = seeds.seed_id AND v.tag = vocab.tag)"""
 
 
-def unknown_critique_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_critique_tags(spark: SparkSession, data_dir: str, vectors_path: str | None = None) -> DataFrame:
     """Critique tags of valid requests that match no vector tag."""
     requests = valid_requests(table(spark, data_dir, "requests"))
-    return catalog.unknown_critique_tags(truncated_vectors(spark, data_dir), requests)
+    return catalog.unknown_critique_tags(served_vectors(spark, data_dir, vectors_path), requests)
 
 
 VALID_REQUESTS_CTE = """
@@ -214,11 +214,11 @@ def frequent_dictionary_tags(tag_events: DataFrame, genome_tags: DataFrame, n: i
 
 
 def search_items_by_tags(spark: SparkSession, data_dir: str, tags: Sequence[str] | None = None,
-                         k: int = 10) -> DataFrame:
+                         k: int = 10, vectors_path: str | None = None) -> DataFrame:
     """Rank catalogued items for wanted tags alone (default: the three most applied dictionary tags)."""
     if tags is None:
         tags = frequent_dictionary_tags(table(spark, data_dir, "tag_events"), table(spark, data_dir, "genome_tags"))
-    return sim.search_by_tags(served_vectors(spark, data_dir), table(spark, data_dir, "catalogue"), tags, k)
+    return sim.search_by_tags(served_vectors(spark, data_dir, vectors_path), table(spark, data_dir, "catalogue"), tags, k)
 
 
 SEARCH_ITEMS_BY_TAGS_SQL = f"""WITH {TRUNCATED_VECTORS_CTE},
@@ -238,17 +238,18 @@ FROM sims JOIN cat USING (item_id)
 QUALIFY similarity_rank <= 10"""
 
 
-def all_items_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def all_items_top_k(spark: SparkSession, data_dir: str, k: int = 10, vectors_path: str | None = None) -> DataFrame:
     """The ten nearest catalogued neighbours of every item that has a vector."""
-    return sim.all_items_top_k(shared_vectors(spark, data_dir), table(spark, data_dir, "catalogue"), k)
+    return sim.all_items_top_k(shared_vectors(spark, data_dir, vectors_path), table(spark, data_dir, "catalogue"), k)
 
 
-def approx_similar_items(spark: SparkSession, data_dir: str, k: int = 10, block_items: int = 2048) -> DataFrame:
+def approx_similar_items(spark: SparkSession, data_dir: str, k: int = 10, block_items: int = 2048,
+                         vectors_path: str | None = None) -> DataFrame:
     """Approximately the ten nearest catalogued neighbours of every vectorised
     item, scored in dense blocks and rescored exactly (see
     :mod:`tagspace.operators.neighbours`)."""
     from tagspace.operators.neighbours import approx_all_items_top_k
-    return approx_all_items_top_k(shared_vectors(spark, data_dir), table(spark, data_dir, "catalogue"), k,
+    return approx_all_items_top_k(shared_vectors(spark, data_dir, vectors_path), table(spark, data_dir, "catalogue"), k,
                                   block_items=block_items)
 
 
@@ -266,13 +267,13 @@ FROM sims QUALIFY similarity_rank <= 10"""
 
 
 def explain_similarity(spark: SparkSession, data_dir: str, lhs_id: int | None = None,
-                       rhs_id: int | None = None) -> DataFrame:
+                       rhs_id: int | None = None, vectors_path: str | None = None) -> DataFrame:
     """Per-tag breakdown of one pair's similarity score.
 
     Defaults: the smallest catalogued item with a vector, against its most
     similar item.
     """
-    vectors = shared_vectors(spark, data_dir)
+    vectors = shared_vectors(spark, data_dir, vectors_path)
     catalogue = table(spark, data_dir, "catalogue")
     if lhs_id is None:
         lhs_id = first_vectorised_item(vectors, catalogue)
@@ -306,11 +307,11 @@ SELECT *, row_number() OVER (ORDER BY tag_percentage DESC NULLS LAST, lhs_tag_sc
 FROM explained"""
 
 
-def critique_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def critique_vectors(spark: SparkSession, data_dir: str, vectors_path: str | None = None) -> DataFrame:
     """Each critiqued request's seed vector after boosts and drops, renormalised."""
     from tagspace.operators.recommend import request_vectors
     requests = valid_requests(table(spark, data_dir, "requests"))
-    return request_vectors(served_vectors(spark, data_dir), requests)
+    return request_vectors(served_vectors(spark, data_dir, vectors_path), requests)
 
 
 CRITIQUE_VECTORS_SQL = f"""WITH {TRUNCATED_VECTORS_CTE}, {VALID_REQUESTS_CTE},
