@@ -1,7 +1,9 @@
-"""Sinks: stored tables that jobs replace whole or append to.
+"""Sinks: stored tables that jobs replace whole.
 
 Stored tables are Parquet folders under the store root of the session (see
-:func:`tagspace.session.store_dir`).  A replace is Spark's ``overwrite`` of the
+:func:`tagspace.session.store_dir`), or under another root given by the
+caller; a root of ``catalog:<database>`` (or ``catalog:``) stores managed
+tables of the session catalog instead (``saveAsTable``).  A replace is Spark's ``overwrite`` of the
 table folder; a job that must leave the old table untouched when its input
 turns out unreadable first stages its rows in a fresh folder it creates itself
 and removes again after the replace.
@@ -16,10 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tagspace.session import store_dir
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{(root or store_dir(spark)).rstrip('/')}/{name}"
 
 
+def catalog_name(root: str, name: str) -> str:
+    database = root[len(CATALOG_PREFIX):].strip(".")
+    return f"{database}.{name}" if database else name
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -48,18 +58,25 @@ def replace_table(df: DataFrame, name: str, root: str | None = None, staged: boo
     let lookups by those columns skip row groups.
     """
     spark = df.sparkSession
-    target = table_path(spark, name, root)
+    in_catalog = root is not None and root.startswith(CATALOG_PREFIX)
+    target = catalog_name(root, name) if in_catalog else table_path(spark, name, root)
     source = df
     staging = None
     if staged:
-        staging = f"{table_path(spark, '_staging', root)}/{name}-{uuid.uuid4().hex}"
+        staging_root = None if in_catalog else root
+        staging = f"{table_path(spark, '_staging', staging_root)}/{name}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(staging)
         source = spark.read.parquet(staging)
     if sort_within:
         source = source.sortWithinPartitions(*sort_within)
-    source.write.mode("overwrite").parquet(target)
+    if in_catalog:
+        source.write.mode("overwrite").format("parquet").saveAsTable(target)
+    else:
+        source.write.mode("overwrite").parquet(target)
     if staging is not None:
         _remove_own_folder(spark, staging)
+    if in_catalog:
+        return spark.table(target)
     return spark.read.schema(source.schema).parquet(target)
 
 

@@ -13,8 +13,10 @@ from tagspace.session import STORE_CONF
 
 @pytest.fixture(scope="session")
 def spark():
+    scratch = tempfile.mkdtemp(prefix="tagspace-tests-")
     session = (
         SparkSession.builder.master("local[4]").appName("tagspace-tests")
+        .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -23,7 +25,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    scratch = tempfile.mkdtemp(prefix="tagspace-tests-")
     session.conf.set(STORE_CONF, os.path.join(scratch, "store"))
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))

@@ -104,3 +104,14 @@ def test_unparseable_text_input_changes_nothing(spark, data_dir):
         loading.load_catalogue(spark, bad, fmt="json")
     stored = spark.read.parquet(table_path(spark, loading.ITEMS_TABLE)).collect()
     assert [(r.item_id, r.title) for r in stored] == [(7, "kept")]
+
+
+def test_vectors_can_be_stored_as_catalog_tables_or_in_a_folder(spark, sf0001):
+    from tagspace.plans import build
+    folder = tempfile.mkdtemp(prefix="tagspace-vectors-")
+    in_folder = sorted(map(tuple, build.create_unit_vectors(spark, sf0001, out_dir=folder).collect()))
+    in_catalog = sorted(map(tuple, build.create_unit_vectors(spark, sf0001, out_dir="catalog:").collect()))
+    assert in_folder == in_catalog and in_folder
+    assert spark.table(build.FULL_VECTORS_TABLE).count() > spark.table(build.VECTORS_TABLE).count()
+    again = sorted(map(tuple, build.create_unit_vectors(spark, sf0001, out_dir="catalog:").collect()))
+    assert again == in_catalog
