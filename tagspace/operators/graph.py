@@ -30,16 +30,16 @@ def connected_components(edges: DataFrame, src: str = "lhs_tag", dst: str = "rhs
     labels = links.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node")).checkpoint()
     for _ in range(MAX_ROUNDS):
         offered = links.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), "component")
-        lowest = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
+            F.col("b").alias("node"), "component", F.lit(None).cast("string").alias("_prev"))
+        own = labels.select("node", "component", F.col("component").alias("_prev"))
+        lowest = own.unionByName(offered).groupBy("node").agg(
+            F.min("component").alias("component"), F.max("_prev").alias("_prev"))
         hop = lowest.select(F.col("node").alias("component"), F.col("component").alias("_hop"))
+        jumped = F.least(F.col("component"), F.coalesce(F.col("_hop"), F.col("component")))
         updated = lowest.join(hop, "component", "left").select(
-            "node", F.least(F.col("component"), F.coalesce(F.col("_hop"), F.col("component"))).alias("component")
-        ).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("component", "_old"), "node") \
-            .where(F.col("component") != F.col("_old")).limit(1).count()
-        labels = updated
-        if changed == 0:
+            "node", jumped.alias("component"), (jumped < F.col("_prev")).alias("_changed")).checkpoint()
+        labels = updated.select("node", "component")
+        if updated.where("_changed").limit(1).count() == 0:
             return labels
     raise RuntimeError("label propagation did not converge")
 
