@@ -80,11 +80,16 @@ def stream_recommend_requests(spark: SparkSession, data_dir: str, source: str |
 
     Processes all requests available now and stops (run it on a schedule, or
     call it again after a restart); the answers equal a batch run over all
-    requests seen.
+    requests seen.  The vectors and catalogue are fixed for the stream: the
+    vectors are built once, stored beside its outputs and reused on restart.
     """
     source = source or stream_glob(data_dir, "requests")
-    ident = stream_id(spark, f"recommend_requests-{__version__}", source)
-    vectors = replace_table(truncated_vectors(spark, data_dir), f"{ident}/vectors", sort_within=["item_id"])
+    ident = stream_id(spark, f"recommend_requests-{__version__}", source, data_dir)
+    vectors_path = table_path(spark, f"{ident}/vectors")
+    if path_exists(spark, f"{vectors_path}/_SUCCESS"):
+        vectors = spark.read.schema("item_id bigint, tag string, score double, unit_score double").parquet(vectors_path)
+    else:
+        vectors = replace_table(truncated_vectors(spark, data_dir), f"{ident}/vectors", sort_within=["item_id"])
     catalogue = table(spark, data_dir, "catalogue")
     results_path = table_path(spark, f"{ident}/results")
     quarantine_path = table_path(spark, f"{ident}/quarantine")
@@ -117,7 +122,7 @@ def stream_tag_popularity(spark: SparkSession, data_dir: str, source: str | None
     they equal the batch tag popularity over all events.
     """
     source = source or stream_glob(data_dir, "tag_events")
-    ident = stream_id(spark, f"tag_popularity-{__version__}", source)
+    ident = stream_id(spark, f"tag_popularity-{__version__}", source, data_dir)
     counts_path = table_path(spark, f"{ident}/counts")
     dictionary = table(spark, data_dir, "genome_tags").select("tag_id", "tag").distinct()
 

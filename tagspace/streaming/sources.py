@@ -27,14 +27,15 @@ def read_stream(spark: SparkSession, source: str, name: str, files_per_trigger:
             .option("latestFirst", False).format(fmt).load(source))
 
 
-def stream_id(spark: SparkSession, job: str, source: str) -> str:
-    """Stable identity of a stream: the job, its source and the store it writes.
+def stream_id(spark: SparkSession, job: str, source: str, data_dir: str = "") -> str:
+    """Stable identity of a stream: the job, its source, its fixed inputs and
+    the store it writes.
 
     Progress and outputs are kept per identity, so a restart resumes where it
     stopped, and the same source feeding another store starts afresh instead
     of finding progress that belongs to other outputs.
     """
-    key = f"{source}|{store_dir(spark)}"
+    key = f"{source}|{data_dir}|{store_dir(spark)}"
     return f"{job}-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
