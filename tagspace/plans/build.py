@@ -51,21 +51,24 @@ def truncated_unit_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 TRUNCATED_UNIT_VECTORS_SQL = f"WITH {TRUNCATED_VECTORS_CTE} SELECT item_id, tag, score, unit_score FROM v"
 
 
-def create_unit_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def create_unit_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        buckets: int | None = None) -> DataFrame:
     """Build and store both vector tables, replacing earlier ones; return the truncated vectors.
 
     The full vectors (every tag left after suppression) and the truncated
     vectors are written sorted by item inside each file, so single-item
     lookups skip row groups by their min/max statistics.  They go to the
     session's table store, or to ``out_dir`` (a folder, or
-    ``catalog:<database>`` for catalog tables).
+    ``catalog:<database>`` for catalog tables, which ``buckets`` buckets by
+    item so serving jobs reading them through the catalog join on the item
+    without shuffling the vectors).
     """
     scores = table(spark, data_dir, "tag_scores")
     suppressed = table(spark, data_dir, "suppressed_tags")
     replace_table(vec.build_full_vectors(scores, suppressed), FULL_VECTORS_TABLE, root=out_dir,
-                  sort_within=["item_id", "tag"])
+                  sort_within=["item_id", "tag"], buckets=buckets)
     return replace_table(vec.build_vectors(scores, suppressed), VECTORS_TABLE, root=out_dir,
-                         sort_within=["item_id", "tag"])
+                         sort_within=["item_id", "tag"], buckets=buckets)
 
 
 CREATE_UNIT_VECTORS_SQL = TRUNCATED_UNIT_VECTORS_SQL

@@ -24,8 +24,12 @@ def truncated_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def served_vectors(spark: SparkSession, data_dir: str, vectors_path: str | None = None) -> DataFrame:
     """``V`` for a job that reads all of it once (plus pushed-down single-item
-    lookups): the stored vectors when ``vectors_path`` is given, else the build
-    as part of the job's plan."""
+    lookups): the stored vectors when ``vectors_path`` is given (a folder, or
+    ``catalog:<database>`` for the catalog table, keeping its bucketing),
+    else the build as part of the job's plan."""
+    if vectors_path is not None and vectors_path.startswith("catalog:"):
+        database = vectors_path[len("catalog:"):].strip(".")
+        return spark.table(f"{database}.vectors" if database else "vectors")
     if vectors_path is not None:
         return spark.read.schema("item_id bigint, tag string, score double, unit_score double").parquet(vectors_path)
     return truncated_vectors(spark, data_dir)

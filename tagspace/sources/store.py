@@ -49,13 +49,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def replace_table(df: DataFrame, name: str, root: str | None = None, staged: bool = False,
-                  sort_within: list[str] | None = None) -> DataFrame:
+                  sort_within: list[str] | None = None, buckets: int | None = None) -> DataFrame:
     """Replace stored table ``name`` with ``df`` and return a reader of the stored rows.
 
     ``staged=True`` writes the rows to a new private folder first, so that a
     parse failure while computing ``df`` leaves the previous table as it was.
     ``sort_within`` orders rows inside each file so Parquet min/max statistics
-    let lookups by those columns skip row groups.
+    let lookups by those columns skip row groups.  ``buckets`` (catalog
+    tables only) buckets the table by the first ``sort_within`` column, so
+    jobs that read it through the catalog join on that column without
+    shuffling it.
     """
     spark = df.sparkSession
     in_catalog = root is not None and root.startswith(CATALOG_PREFIX)
@@ -70,7 +73,10 @@ def replace_table(df: DataFrame, name: str, root: str | None = None, staged: boo
     if sort_within:
         source = source.sortWithinPartitions(*sort_within)
     if in_catalog:
-        source.write.mode("overwrite").format("parquet").saveAsTable(target)
+        writer = source.write.mode("overwrite").format("parquet")
+        if buckets and sort_within:
+            writer = writer.bucketBy(buckets, sort_within[0]).sortBy(*sort_within)
+        writer.saveAsTable(target)
     else:
         source.write.mode("overwrite").parquet(target)
     if staging is not None:

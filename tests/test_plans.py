@@ -79,3 +79,27 @@ def test_command_line_lists_every_job():
     for name in ("similar_items", "recommend_requests", "load_catalogue", "stream_tag_popularity", "tag_weights"):
         assert name in found
     assert all(fn.__code__.co_varnames[:2] == ("spark", "data_dir") for fn in found.values())
+
+
+def test_bucketed_vectors_join_items_without_shuffling_them(spark, sf0001):
+    from tagspace.operators import similarity as sim
+    from tagspace.plans import build
+    spark.sql("CREATE DATABASE IF NOT EXISTS served")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    build.create_unit_vectors(spark, sf0001, out_dir="catalog:served", buckets=buckets)
+    stored = inputs.served_vectors(spark, sf0001, "catalog:served")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = sim.candidate_vectors(stored, inputs.table(spark, sf0001, "catalogue"))
+        plan = physical(joined)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning(item_id") == 1
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, inputs.truncated_vectors(spark, sf0001).collect()))
+    served = sorted(serving.similar_items(spark, sf0001, vectors_path="catalog:served").collect(),
+                    key=lambda r: r.similarity_rank)
+    built = sorted(serving.similar_items(spark, sf0001).collect(), key=lambda r: r.similarity_rank)
+    assert [(r.item_id, r.similarity_rank) for r in served] == [(r.item_id, r.similarity_rank) for r in built]
+    assert [r.similarity_score for r in served] == pytest.approx([r.similarity_score for r in built])
