@@ -57,11 +57,28 @@ def test_constant_tags_never_correlate(spark):
     assert matrix.count() == 0
 
 
-def test_correlation_blocks_merge_exactly(spark, monkeypatch):
-    monkeypatch.setattr(ts, "ITEMS_PER_BLOCK", 1)
-    got = matrix_of(spark, correlation_rows())
-    assert got[("p", "u")] == pytest.approx(0.8)
-    assert ("s", "p") not in got
+def item_batches():
+    by_item = {}
+    for item, tag, value in correlation_rows():
+        by_item.setdefault(item, []).append((tag, value))
+    frame = pd.DataFrame({"tags": [[t for t, _ in sorted(v)] for v in by_item.values()],
+                          "scores": [[x for _, x in sorted(v)] for v in by_item.values()]})
+    return [frame.iloc[:2], frame.iloc[2:]]
+
+
+@pytest.mark.parametrize("items, cells", [(1, 10 ** 9), (10 ** 6, 7), (3, 12)])
+def test_co_moment_blocks_sum_to_one_block(monkeypatch, items, cells):
+    whole = ts._block_co_moments(pd.concat(item_batches(), ignore_index=True)).set_index(["lhs_tag", "rhs_tag"])
+    monkeypatch.setattr(ts, "ITEMS_PER_BLOCK", items)
+    monkeypatch.setattr(ts, "DENSE_CELLS_PER_BLOCK", cells)
+    parts = list(ts._co_moments(item_batches()))
+    assert len(parts) > 1
+    merged = pd.concat(parts).groupby(["lhs_tag", "rhs_tag"]).agg(
+        {"n": "sum", "sx": "sum", "sy": "sum", "sxx": "sum", "syy": "sum", "sxy": "sum",
+         "min_x": "min", "max_x": "max", "min_y": "min", "max_y": "max"})
+    merged = merged.loc[whole.index]
+    for column in whole.columns:
+        assert merged[column].to_numpy() == pytest.approx(whole[column].to_numpy())
 
 
 def test_sample_is_uniform_without_replacement_and_seeded(spark):
