@@ -3,10 +3,10 @@
 Stored tables are Parquet folders under the store root of the session (see
 :func:`tagspace.session.store_dir`), or under another root given by the
 caller; a root of ``catalog:<database>`` (or ``catalog:``) stores managed
-tables of the session catalog instead (``saveAsTable``).  A replace is Spark's ``overwrite`` of the
-table folder; a job that must leave the old table untouched when its input
-turns out unreadable first stages its rows in a fresh folder it creates itself
-and removes again after the replace.
+tables of the session catalog instead (``saveAsTable``).  A replace is
+Spark's ``overwrite`` of the table; a job that must leave the old table
+untouched when its input turns out unreadable first stages its rows in a
+fresh folder it creates itself and removes again after the replace.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagspace.session import store_dir
 
-
 CATALOG_PREFIX = "catalog:"
 
 
