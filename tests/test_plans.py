@@ -103,3 +103,17 @@ def test_bucketed_vectors_join_items_without_shuffling_them(spark, sf0001):
     built = sorted(serving.similar_items(spark, sf0001).collect(), key=lambda r: r.similarity_rank)
     assert [(r.item_id, r.similarity_rank) for r in served] == [(r.item_id, r.similarity_rank) for r in built]
     assert [r.similarity_score for r in served] == pytest.approx([r.similarity_score for r in built])
+
+
+def test_command_line_writes_a_job_result(spark, sf0001, capsys):
+    import os
+    import tempfile
+
+    from tagspace.__main__ import main
+    out = os.path.join(tempfile.mkdtemp(prefix="tagspace-cli-"), "neighbours")
+    assert main(["similar_items", sf0001, "--out", out]) == 0
+    written = sorted((r.item_id, r.similarity_rank) for r in spark.read.parquet(out).collect())
+    direct = sorted((r.item_id, r.similarity_rank) for r in serving.similar_items(spark, sf0001).collect())
+    assert written == direct and written
+    assert main(["list"]) == 0
+    assert "recommend_requests" in capsys.readouterr().out
