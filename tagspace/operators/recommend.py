@@ -26,7 +26,14 @@ def signature_rankings(vectors: DataFrame, catalogue: DataFrame, signed: DataFra
 
 
 def fan_out(signed: DataFrame, rankings: DataFrame) -> DataFrame:
-    """Each request's share of its signature's ranking (ranks up to its own ``k``)."""
+    """Each request's share of its signature's ranking (ranks up to its own ``k``).
+
+    A popular signature is a hot key of this join, but its ranking side has at
+    most ``k`` rows; adaptive execution's skew-join split
+    (``spark.sql.adaptive.skewJoin.enabled``, on by default) divides the hot
+    partition of the request side across tasks, each joined with those few
+    ranking rows.
+    """
     return signed.select("request_id", *SIGNATURE, F.col("k").alias("_k")).join(rankings, SIGNATURE) \
         .where(F.col("similarity_rank") <= F.col("_k")).drop("_k")
 
