@@ -1,7 +1,8 @@
 """Streaming jobs: serve requests as they arrive, keep tag counts current.
 
 Both read their input as a file stream in arrival order and keep their
-progress in a checkpoint, so a stopped job restarts where it left off:
+progress in a checkpoint beside their outputs, so a stopped job restarts
+where it left off:
 
 * **Requests.**  Retries are dropped by a streaming de-duplication on
   ``request_id`` (its state lives in the checkpoint, so a retry arriving after

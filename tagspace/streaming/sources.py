@@ -40,17 +40,8 @@ def stream_id(spark: SparkSession, job: str, source: str, data_dir: str = "") ->
 
 
 def progress_location(spark: SparkSession, ident: str) -> str:
-    """Checkpoint folder of a stream.
-
-    Under the shared folder of ``spark.checkpoint.dir`` (or the session's
-    ``spark.sql.streaming.checkpointLocation``), which must outlive the
-    session so that a restarted stream finds its progress.  A local session
-    without either keeps it beside its stored tables.
-    """
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming jobs")
-        root = f"{store_dir(spark)}/_checkpoints"
-    return f"{root.rstrip('/')}/streams/{ident}"
+    """Checkpoint folder of a stream: beside the stream's own output tables in
+    the table store (shared storage on a cluster), so progress and outputs
+    are kept, moved or removed together and a restart never finds progress
+    whose outputs are gone."""
+    return f"{store_dir(spark)}/{ident}/_progress"
