@@ -15,7 +15,8 @@ from tagspace.functions.columns import colour, imdb_url, score_text, strength, t
 from tagspace.operators import explain as ex
 from tagspace.operators import similarity as sim
 from tagspace.operators.requests import SIGNATURE, is_critiqued, query_signatures, with_signature
-from tagspace.session import checkpoint_dir
+from tagspace.operators.sizing import has_at_most
+from tagspace.session import checkpoint_dir, hot_requests
 
 RESULT_COLUMNS = ["request_id", "seed_id", "item_id", "title", "imdb_id", "similarity_score", "similarity_rank"]
 
@@ -25,17 +26,44 @@ def signature_rankings(vectors: DataFrame, catalogue: DataFrame, signed: DataFra
     return sim.rank_signatures(vectors, catalogue, query_signatures(signed))
 
 
+MAX_SALTS = 4096
+HOT_SIGNATURES = 100_000
+
+
+def _hot_signatures(signed: DataFrame) -> DataFrame | None:
+    """Signatures asked by more than ``spark.tagspace.hot.requests`` requests,
+    with how many salts their fan-out is spread over; ``None`` when there are
+    none.  There are at most requests / threshold of them, and the list is
+    broadcast only after a bounded count proves it small."""
+    threshold = hot_requests(signed.sparkSession)
+    counts = signed.groupBy(*SIGNATURE).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > threshold)
+    hot = counts.select(*SIGNATURE, F.least(F.ceil(F.col("_n") / threshold), F.lit(MAX_SALTS))
+                        .cast("int").alias("_salts"))
+    if hot.limit(1).count() == 0:
+        return None
+    return F.broadcast(hot) if has_at_most(hot, HOT_SIGNATURES) else hot
+
+
 def fan_out(signed: DataFrame, rankings: DataFrame) -> DataFrame:
     """Each request's share of its signature's ranking (ranks up to its own ``k``).
 
-    A popular signature is a hot key of this join, but its ranking side has at
-    most ``k`` rows; adaptive execution's skew-join split
-    (``spark.sql.adaptive.skewJoin.enabled``, on by default) divides the hot
-    partition of the request side across tasks, each joined with those few
-    ranking rows.
+    A signature asked by very many requests is a hot key of this join.  Its
+    requests are spread over several salts (a hash of the request id) and its
+    few ranking rows (at most ``k``) are copied once per salt, so no task
+    receives all of its requests; other signatures keep one salt.  Adaptive
+    execution's skew-join split still covers moderate skew below the threshold.
     """
-    return signed.select("request_id", *SIGNATURE, F.col("k").alias("_k")).join(rankings, SIGNATURE) \
-        .where(F.col("similarity_rank") <= F.col("_k")).drop("_k")
+    requests = signed.select("request_id", *SIGNATURE, F.col("k").alias("_k"))
+    hot = _hot_signatures(signed)
+    if hot is None:
+        return requests.join(rankings, SIGNATURE).where(F.col("similarity_rank") <= F.col("_k")).drop("_k")
+    salts = F.coalesce(F.col("_salts"), F.lit(1))
+    requests = requests.join(hot, SIGNATURE, "left").withColumn(
+        "_salt", F.pmod(F.xxhash64("request_id"), salts).cast("int")).drop("_salts")
+    copies = rankings.join(hot, SIGNATURE, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    return requests.join(copies, SIGNATURE + ["_salt"]).where(F.col("similarity_rank") <= F.col("_k")) \
+        .drop("_k", "_salt")
 
 
 def recommend(vectors: DataFrame, catalogue: DataFrame, requests: DataFrame) -> DataFrame:

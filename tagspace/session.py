@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 STORE_CONF = "spark.tagspace.store.dir"
 BLOCKS_CONF = "spark.tagspace.similarity.blocks"
 SALT_CONF = "spark.tagspace.topk.salt"
+HOT_CONF = "spark.tagspace.hot.requests"
 
 
 def local_session(app: str = "tagspace", cores: str = "*", shuffle_partitions: int = 8,
@@ -94,3 +95,9 @@ def topk_salt(spark: SparkSession) -> int:
     if configured:
         return max(1, int(configured))
     return 16
+
+
+def hot_requests(spark: SparkSession) -> int:
+    """Requests per signature above which the fan-out to requests is salted."""
+    configured = spark.conf.get(HOT_CONF, None)
+    return max(1, int(configured)) if configured else 1_000_000

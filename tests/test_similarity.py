@@ -105,3 +105,17 @@ def test_critique_overlap(spark, vectors):
     assert (got[1].critiqued_n, got[1].plain_n, got[1].shared_n) == (4, 3, 3)
     assert (got[4].critiqued_n, got[4].plain_n, got[4].shared_n) == (3, 3, 3)
     assert (got[9].critiqued_n, got[9].plain_n, got[9].shared_n) == (2, 0, 0)
+
+
+def test_salted_fan_out_gives_the_same_answers(spark, vectors):
+    from tagspace.session import HOT_CONF
+    reqs = valid_requests(requests(spark))
+    plain = sorted(map(tuple, rec.recommend(vectors, catalogue(spark), reqs).collect()))
+    spark.conf.set(HOT_CONF, "1")
+    try:
+        salted = sorted(map(tuple, rec.recommend(vectors, catalogue(spark), reqs).collect()))
+        explained = rec.explain_recommendations(vectors, catalogue(spark), reqs).count()
+    finally:
+        spark.conf.unset(HOT_CONF)
+    assert salted == plain
+    assert explained == rec.explain_recommendations(vectors, catalogue(spark), reqs).count()
