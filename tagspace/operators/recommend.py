@@ -87,6 +87,24 @@ def request_vectors(vectors: DataFrame, requests: DataFrame, critiqued_only: boo
         "request_id", "seed_id", "tag", "score", "unit_score")
 
 
+def _signature_explanations(vectors: DataFrame, catalogue: DataFrame, signed: DataFrame) -> DataFrame:
+    """Explanations per (signature, returned item, tag), before any fan-out."""
+    sigs = query_signatures(signed)
+    checkpoint_dir(vectors.sparkSession)
+    rankings = sim.rank_signatures(vectors, catalogue, sigs).checkpoint(eager=True)
+    seeds = sim.signature_vectors(vectors, sigs.select(*SIGNATURE))
+    explained = ex.explain_pairs(seeds, vectors, rankings.select(*SIGNATURE, "item_id", "similarity_rank"),
+                                 SIGNATURE)
+    return explained.join(rankings.select(*SIGNATURE, "item_id", "similarity_rank"), SIGNATURE + ["item_id"])
+
+
+def _fan_out_explanations(signed: DataFrame, explained: DataFrame) -> DataFrame:
+    """Each request's explanation rows: its share of its signature's ranking."""
+    ranks = explained.select(*SIGNATURE, "item_id", "similarity_rank").distinct()
+    per_request = fan_out(signed, ranks).select("request_id", *SIGNATURE, "item_id")
+    return per_request.join(explained.drop("similarity_rank"), SIGNATURE + ["item_id"])
+
+
 def explain_recommendations(vectors: DataFrame, catalogue: DataFrame, requests: DataFrame) -> DataFrame:
     """Tag-by-tag breakdown of every neighbour returned to every request, in one job.
 
@@ -96,15 +114,8 @@ def explain_recommendations(vectors: DataFrame, catalogue: DataFrame, requests:
     session's shared checkpoint folder) rather than computed twice.
     """
     signed = with_signature(requests)
-    sigs = query_signatures(signed)
-    checkpoint_dir(vectors.sparkSession)
-    rankings = sim.rank_signatures(vectors, catalogue, sigs).checkpoint(eager=True)
-    seeds = sim.signature_vectors(vectors, sigs.select(*SIGNATURE))
-    explained = ex.explain_pairs(seeds, vectors, rankings.select(*SIGNATURE, "item_id", "similarity_rank"),
-                                 SIGNATURE)
-    ranks = rankings.select(*SIGNATURE, "item_id", "similarity_rank")
-    per_request = fan_out(signed, ranks).select("request_id", *SIGNATURE, "item_id")
-    return per_request.join(explained, SIGNATURE + ["item_id"]).select(
+    explained = _signature_explanations(vectors, catalogue, signed)
+    return _fan_out_explanations(signed, explained).select(
         "request_id", "seed_id", "item_id", *ex.EXPLANATION_COLUMNS)
 
 
@@ -124,12 +135,20 @@ def recommendation_report(results: DataFrame) -> DataFrame:
     )
 
 
-def explanation_report(explanations: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Explanation rows labelled with the shortened titles of both items."""
+def explanation_report(vectors: DataFrame, catalogue: DataFrame, requests: DataFrame) -> DataFrame:
+    """Explanation rows labelled with the shortened titles of both items.
+
+    Labels depend only on the seed and the returned item, so they are attached
+    to the signature-level explanations before the fan-out to requests: the
+    title lookups join far fewer rows than the per-request output.
+    """
+    signed = with_signature(requests)
+    explained = _signature_explanations(vectors, catalogue, signed)
     titles = sim.catalogue_items(catalogue).select("item_id", title_label("title").alias("label"))
     lhs = titles.select(F.col("item_id").alias("seed_id"), F.col("label").alias("lhs_label"))
     rhs = titles.select("item_id", F.col("label").alias("rhs_label"))
-    return explanations.join(lhs, "seed_id", "left").join(rhs, "item_id", "left").select(
+    labelled = explained.join(lhs, "seed_id", "left").join(rhs, "item_id", "left")
+    return _fan_out_explanations(signed, labelled).select(
         "request_id", "item_id", "tag", "lhs_label", "rhs_label",
         "lhs_tag_score", "rhs_tag_score", "tag_percentage")
 

@@ -130,8 +130,7 @@ FROM lhs FULL OUTER JOIN rhs ON lhs.request_id = rhs.request_id AND lhs.item_id
 def explanation_report(spark: SparkSession, data_dir: str, vectors_path: str | None = None) -> DataFrame:
     """Explanation rows labelled with the shortened titles of both items."""
     vectors, catalogue, requests = _inputs(spark, data_dir, vectors_path)
-    explanations = rec.explain_recommendations(vectors, catalogue, valid_requests(requests))
-    return rec.explanation_report(explanations, catalogue)
+    return rec.explanation_report(vectors, catalogue, valid_requests(requests))
 
 
 EXPLANATION_REPORT_SQL = f"""WITH {RECOMMENDATIONS_CTE},
