@@ -70,10 +70,12 @@ def recommend(vectors: DataFrame, catalogue: DataFrame, requests: DataFrame) ->
     """Top-k catalogued items for every valid request, steered by its critique.
 
     ``requests`` are valid, de-duplicated requests with defaults applied.
+    Titles are attached to each signature's ranking before the fan-out, so
+    the catalogue lookup joins signatures x k rows, not requests x k.
     """
     signed = with_signature(requests)
-    ranked = fan_out(signed, signature_rankings(vectors, catalogue, signed))
-    return sim.with_item_details(ranked, catalogue).select(*RESULT_COLUMNS)
+    ranked = sim.with_item_details(signature_rankings(vectors, catalogue, signed), catalogue)
+    return fan_out(signed, ranked).select(*RESULT_COLUMNS)
 
 
 def request_vectors(vectors: DataFrame, requests: DataFrame, critiqued_only: bool = True) -> DataFrame:
