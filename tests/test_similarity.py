@@ -119,3 +119,18 @@ def test_salted_fan_out_gives_the_same_answers(spark, vectors):
         spark.conf.unset(HOT_CONF)
     assert salted == plain
     assert explained == rec.explain_recommendations(vectors, catalogue(spark), reqs).count()
+
+
+def test_item_exposure_counts_and_zeros(spark, vectors):
+    reqs = valid_requests(requests(spark))
+    answers = rec.recommend(vectors, catalogue(spark), reqs)
+    got = {r.item_id: r for r in rec.item_exposure(answers, catalogue(spark), reqs).collect()}
+    assert set(got) == {1, 2, 3, 4, 5, 7}
+    assert (got[7].times_recommended, got[7].times_ranked_first, got[7].share_of_requests) == (0, 0, 0.0)
+    firsts = {}
+    for r in answers.collect():
+        if r.similarity_rank == 1:
+            firsts[r.item_id] = firsts.get(r.item_id, 0) + 1
+    for item, row in got.items():
+        assert row.times_ranked_first == firsts.get(item, 0)
+        assert row.share_of_requests == pytest.approx(row.times_recommended / 10)
