@@ -89,22 +89,22 @@ def request_vectors(vectors: DataFrame, requests: DataFrame, critiqued_only: boo
         "request_id", "seed_id", "tag", "score", "unit_score")
 
 
-def _signature_explanations(vectors: DataFrame, catalogue: DataFrame, signed: DataFrame) -> DataFrame:
-    """Explanations per (signature, returned item, tag), before any fan-out."""
+def _signature_explanations(vectors: DataFrame, catalogue: DataFrame,
+                            signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Explanations per (signature, returned item, tag) before any fan-out,
+    and the checkpointed rankings they explain."""
     sigs = query_signatures(signed)
     checkpoint_dir(vectors.sparkSession)
-    rankings = sim.rank_signatures(vectors, catalogue, sigs).checkpoint(eager=True)
+    rankings = sim.rank_signatures(vectors, catalogue, sigs).select(
+        *SIGNATURE, "item_id", "similarity_rank").checkpoint(eager=True)
     seeds = sim.signature_vectors(vectors, sigs.select(*SIGNATURE))
-    explained = ex.explain_pairs(seeds, vectors, rankings.select(*SIGNATURE, "item_id", "similarity_rank"),
-                                 SIGNATURE)
-    return explained.join(rankings.select(*SIGNATURE, "item_id", "similarity_rank"), SIGNATURE + ["item_id"])
+    return ex.explain_pairs(seeds, vectors, rankings, SIGNATURE), rankings
 
 
-def _fan_out_explanations(signed: DataFrame, explained: DataFrame) -> DataFrame:
+def _fan_out_explanations(signed: DataFrame, explained: DataFrame, rankings: DataFrame) -> DataFrame:
     """Each request's explanation rows: its share of its signature's ranking."""
-    ranks = explained.select(*SIGNATURE, "item_id", "similarity_rank").distinct()
-    per_request = fan_out(signed, ranks).select("request_id", *SIGNATURE, "item_id")
-    return per_request.join(explained.drop("similarity_rank"), SIGNATURE + ["item_id"])
+    per_request = fan_out(signed, rankings).select("request_id", *SIGNATURE, "item_id")
+    return per_request.join(explained, SIGNATURE + ["item_id"])
 
 
 def explain_recommendations(vectors: DataFrame, catalogue: DataFrame, requests: DataFrame) -> DataFrame:
@@ -116,8 +116,8 @@ def explain_recommendations(vectors: DataFrame, catalogue: DataFrame, requests:
     session's shared checkpoint folder) rather than computed twice.
     """
     signed = with_signature(requests)
-    explained = _signature_explanations(vectors, catalogue, signed)
-    return _fan_out_explanations(signed, explained).select(
+    explained, rankings = _signature_explanations(vectors, catalogue, signed)
+    return _fan_out_explanations(signed, explained, rankings).select(
         "request_id", "seed_id", "item_id", *ex.EXPLANATION_COLUMNS)
 
 
@@ -145,12 +145,12 @@ def explanation_report(vectors: DataFrame, catalogue: DataFrame, requests: DataF
     title lookups join far fewer rows than the per-request output.
     """
     signed = with_signature(requests)
-    explained = _signature_explanations(vectors, catalogue, signed)
+    explained, rankings = _signature_explanations(vectors, catalogue, signed)
     titles = sim.catalogue_items(catalogue).select("item_id", title_label("title").alias("label"))
     lhs = titles.select(F.col("item_id").alias("seed_id"), F.col("label").alias("lhs_label"))
     rhs = titles.select("item_id", F.col("label").alias("rhs_label"))
     labelled = explained.join(lhs, "seed_id", "left").join(rhs, "item_id", "left")
-    return _fan_out_explanations(signed, labelled).select(
+    return _fan_out_explanations(signed, labelled, rankings).select(
         "request_id", "item_id", "tag", "lhs_label", "rhs_label",
         "lhs_tag_score", "rhs_tag_score", "tag_percentage")
 
