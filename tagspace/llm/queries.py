@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagspace.llm import licences, mixing, near_duplicates, ngram_model, token_counts, toxicity
+from tagspace.llm import decontamination, licences, mixing, near_duplicates, ngram_model, token_counts, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,3 +74,8 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence names and notices in every document."""
     return licences.scan_licences(table(spark, data_dir, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that stand in documents."""
+    return decontamination.find_benchmark_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
