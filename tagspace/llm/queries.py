@@ -7,7 +7,27 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagspace.llm import decontamination, licences, mixing, near_duplicates, ngram_model, token_counts, toxicity
+from tagspace.llm import (
+    decontamination,
+    extraction,
+    licences,
+    mixing,
+    near_duplicates,
+    ngram_model,
+    token_counts,
+    toxicity,
+    url_filter,
+    vector_search,
+)
+
+#: Hosts with path prefixes whose pages are wanted or not.
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +99,19 @@ def find_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that stand in documents."""
     return decontamination.find_benchmark_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return vector_search.nearest_vectors(table(spark, data_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict of the URL rules for every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(table(spark, data_dir, "pages"), rules)
+
+
+def extract_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length in code points."""
+    return extraction.extract_main_text(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
