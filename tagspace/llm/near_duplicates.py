@@ -10,7 +10,7 @@ coordinates propose pairs; every link is confirmed on the full sets.
 Copies collapse to one class first.  Within a band's bucket, members are
 compared with the bucket's smallest document, then only with members that no
 chain of confirmed links has reached yet, and of these only with those whose
-sketches look alike.  So a large group of near copies costs about one
+sketches look alike, on short hashes of all their shingles.  So a large group of near copies costs about one
 comparison per member and still loses no link that could join two groups.
 """
 
@@ -131,10 +131,29 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: in
     return needed.groupBy("a", "part").applyInPandas(compare, "a long, b long")
 
 
-def alike(apart: DataFrame, pages: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) of different labels in one bucket whose sketches agree in a share ``least`` of coordinates.
+def shingle_marks(ids: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """id and marks: the upper halves of all its shingle hashes, in order, for the documents ``ids``."""
 
-    Columns: a < b, their labels and that share, ``near``.
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, texts in text_slices(batch.column("text")):
+                found, sizes = shingle_sets(texts, shingle_words)
+                upper = (found >> np.uint64(32)).astype(np.uint32)
+                ends = np.cumsum(sizes)
+                marks = [upper[end - size:end].tobytes() for end, size in zip(ends, sizes, strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id")[start:start + len(texts)], pa.array(marks, pa.binary())], names=["id", "marks"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).join(ids.select("id").distinct(), "id")
+    return texts.select("id", "text").mapInArrow(mark, "id long, marks binary").dropDuplicates(["id"])
+
+
+def alike(apart: DataFrame, pages: DataFrame, least: float, percent: int) -> DataFrame:
+    """Pairs (a, b) of different labels in one bucket that overlap by ``percent`` % going by their marks.
+
+    Marks that collide can only add to an overlap, so no linked pair is left
+    out.  Pairs whose sketches agree in less than a share ``least`` of
+    coordinates aren't compared.
 
     The members of a bucket lie in pages of about GROUP_ROWS sketches, so that
     a bucket of any size is read in bounded pieces by any number of tasks.
@@ -142,22 +161,26 @@ def alike(apart: DataFrame, pages: DataFrame, least: float) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(np.zeros(0, np.int64),) * 4 + (np.zeros(0),)]
+            found: list[tuple[int, ...]] = []
             for row in batch.to_pylist():
-                own = np.frombuffer(row["sketch"], np.uint8)
-                page = np.frombuffer(b"".join(x["sketch"] for x in row["page"]), np.uint8).reshape(-1, len(own))
-                ids = np.array([x["id"] for x in row["page"]])
-                labels = np.array([x["label"] for x in row["page"]])
-                share = (page == own).mean(axis=1)
-                near = (labels != row["label"]) & (share >= least)
-                first = row["id"] < ids[near]
-                ends = (row["id"], ids[near]), (row["label"], labels[near])
-                found.append(tuple(np.where(first == low, *pair) for pair in ends for low in (True, False)) + (share[near],))
-            columns = [pa.array(np.concatenate(parts)) for parts in zip(*found, strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "of_a", "of_b", "near"])
-
-    return apart.join(pages, "key").select("id", "label", "sketch", "page").mapInArrow(
-        compare, "a long, b long, of_a long, of_b long, near double").distinct()
+                sketch, own = np.frombuffer(row["sketch"], np.uint8), np.frombuffer(row["marks"], np.uint32)
+                others = [x for x in row["page"] if x["label"] != row["label"]]
+                if not others:
+                    continue
+                sketches = np.frombuffer(b"".join(x["sketch"] for x in others), np.uint8).reshape(-1, len(sketch))
+                near = [others[at] for at in np.flatnonzero((sketches == sketch).mean(axis=1) >= least)]
+                if not near:
+                    continue
+                marks = np.frombuffer(b"".join(x["marks"] for x in near), np.uint32)
+                sizes = np.array([len(x["marks"]) // 4 for x in near])
+                hits = own[np.minimum(np.searchsorted(own, marks), len(own) - 1)] == marks
+                shared = np.add.reduceat(hits.astype(np.int64), np.cumsum(sizes) - sizes)
+                linked = 100 * shared >= percent * (len(own) + sizes - shared)
+                found += [tuple(sorted((row["id"], near[at]["id"]))) for at in np.flatnonzero(linked)]
+            low, high = zip(*found, strict=True) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(low, pa.int64()), pa.array(high, pa.int64())], names=["a", "b"])
+
+    return apart.join(pages, "key").select("id", "label", "sketch", "marks", "page").mapInArrow(compare, "a long, b long").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -228,22 +251,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     sizes = marked.groupBy("key", "label").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("key").agg(F.max_by("label", "n").alias("main"), F.sum("n").alias("n"),
                                      F.count("*").alias("labels")).filter("labels > 1")
-    mixed = marked.join(mixed, "key").join(classes.select("id", "sketch"), "id").checkpoint()
+    mixed = marked.join(mixed, "key").checkpoint()
+    traits = classes.select("id", "sketch").join(shingle_marks(mixed, docs, shingle_words), "id")
+    mixed = mixed.join(traits, "id").checkpoint()
     pages = mixed.groupBy("key", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / GROUP_ROWS)).alias("part")).agg(
-        F.collect_list(F.struct("id", "label", "sketch")).alias("page")).drop("part")
-    apart = mixed.filter("label <> main").select("key", "id", "label", "sketch")
+        F.collect_list(F.struct("id", "label", "sketch", "marks")).alias("page")).drop("part")
+    apart = mixed.filter("label <> main").select("key", "id", "label", "sketch", "marks")
     share = percent / 100
-    rest = alike(apart, pages, share - SKETCH_ERRORS * (share * (1 - share) / (bands * rows)) ** 0.5)
+    rest = alike(apart, pages, share - SKETCH_ERRORS * (share * (1 - share) / (bands * rows)) ** 0.5, percent)
     rest = rest.join(first.union(second), ["a", "b"], "left_anti").checkpoint()
 
-    # The best-looking partner of each document first: whole groups join by it.
-    sides = rest.select("a", "b", "near", F.col("a").alias("id")).union(rest.select("a", "b", "near", F.col("b").alias("id")))
-    best = sides.groupBy("id").agg(F.max_by(F.struct("a", "b"), "near").alias("pair")).select("pair.*").distinct().checkpoint()
-    links = links.union(confirmed(best, docs, shingle_words, percent)).checkpoint()
-    labels = components(links)
-    last = labelled(labelled(rest.select("a", "b"), labels, "a", "of_a"), labels, "b", "of_b").filter("of_a <> of_b")
-    last = last.select("a", "b").join(best, ["a", "b"], "left_anti").checkpoint()
-    links = links.union(confirmed(last, docs, shingle_words, percent)).checkpoint()
+    links = links.union(confirmed(rest, docs, shingle_words, percent)).checkpoint()
     labels = components(links)
 
     groups = labelled(classes.drop("keys", "sketch"), labels, "id", "component_id").filter(
