@@ -31,6 +31,8 @@ from tagspace.session import checkpoint_dir
 END = b"\n"  # no word holds white space
 PROBES = 6
 SEGMENT_BITS = 1 << 23
+#: Tokens and bigrams that a task sums before it passes counts on.
+SUMMED_TOKENS = 8_000_000
 #: Prior belief that a text as a whole follows the unigram model rather than the bigram model.
 UNIGRAM_SHARE = 0.9
 
@@ -48,22 +50,28 @@ def bigram_hashes(tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, n
 
 
 def counted(docs: DataFrame, segments: int | None = None) -> DataFrame:
-    """Training counts (segment, key, n), summed within each slice of texts.
+    """Training counts (segment, key, n), summed over millions of tokens within a task.
 
     Without ``segments`` the keys are tokens; with it, they are the filter's
     entries: bigrams and single tokens, dealt to that many segments.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for batch in batches:
-            for _, texts in text_slices(batch.column("text"), 32 << 20):
+            for _, texts in text_slices(batch.column("text")):
                 tokens, counts = token_hashes(texts)
-                if segments:
-                    tokens = np.concatenate([mix(tokens, 5), bigram_hashes(tokens, counts)[0]])
-                keys, n = np.unique(tokens, return_counts=True)
-                segment = segment_of(keys, segments or 1).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(segment), pa.array(keys.view(np.int64)), pa.array(n)], names=["segment", "key", "n"])
+                held += [mix(tokens, 5), bigram_hashes(tokens, counts)[0]] if segments else [tokens]
+                if sum(map(len, held)) >= SUMMED_TOKENS:
+                    yield summed(held)
+                    held = []
+        if held:
+            yield summed(held)
+
+    def summed(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys, n = np.unique(np.concatenate(held), return_counts=True)
+        segment = segment_of(keys, segments or 1).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(segment), pa.array(keys.view(np.int64)), pa.array(n)], names=["segment", "key", "n"])
 
     return docs.select("text").mapInArrow(count, "segment long, key long, n long")
 
