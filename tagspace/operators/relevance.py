@@ -123,7 +123,7 @@ def learned_tag_relevance(tag_events: DataFrame, tag_scores: DataFrame, genome_t
     priors = tag_priors(scores)
     model = fit_relevance_model(training_rows(scores, features, priors))
     catalogued = catalogue.select("item_id").where(F.col("item_id").isNotNull())
-    targets = features.select("item_id").distinct().join(catalogued, "item_id", "left_semi") \
+    targets = tag_events.select("item_id").distinct().join(catalogued, "item_id", "left_semi") \
         .join(scores.select("item_id"), "item_id", "left_anti")
     predicted = predict(model, _full_rows(targets, genome_tags, features, priors))
     names = genome_tags.select("tag_id", "tag").distinct()

@@ -3,10 +3,10 @@
 Stored tables are Parquet folders under the store root of the session (see
 :func:`tagspace.session.store_dir`), or under another root given by the
 caller; a root of ``catalog:<database>`` (or ``catalog:``) stores managed
-tables of the session catalog instead (``saveAsTable``).  A replace is
-Spark's ``overwrite`` of the table; a job that must leave the old table
-untouched when its input turns out unreadable first stages its rows in a
-fresh folder it creates itself and removes again after the replace.
+tables of the session catalog instead (``saveAsTable``).  A replace
+first writes its rows in full to a fresh folder that it creates itself, then
+overwrites the table from there and removes the folder again, so a job whose
+input turns out unreadable leaves the old table untouched.
 """
 
 from __future__ import annotations
@@ -47,12 +47,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def replace_table(df: DataFrame, name: str, root: str | None = None, staged: bool = False,
+def replace_table(df: DataFrame, name: str, root: str | None = None,
                   sort_within: list[str] | None = None, buckets: int | None = None) -> DataFrame:
     """Replace stored table ``name`` with ``df`` and return a reader of the stored rows.
 
-    ``staged=True`` writes the rows to a new private folder first, so that a
-    parse failure while computing ``df`` leaves the previous table as it was.
+    The rows are complete in a new private folder before the previous table
+    is touched, so a failure while computing ``df`` leaves it as it was.
     ``sort_within`` orders rows inside each file so Parquet min/max statistics
     let lookups by those columns skip row groups.  ``buckets`` (catalog
     tables only) buckets the table by the first ``sort_within`` column, so
@@ -62,13 +62,9 @@ def replace_table(df: DataFrame, name: str, root: str | None = None, staged: boo
     spark = df.sparkSession
     in_catalog = root is not None and root.startswith(CATALOG_PREFIX)
     target = catalog_name(root, name) if in_catalog else table_path(spark, name, root)
-    source = df
-    staging = None
-    if staged:
-        staging_root = None if in_catalog else root
-        staging = f"{table_path(spark, '_staging', staging_root)}/{name}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(staging)
-        source = spark.read.parquet(staging)
+    staging = f"{table_path(spark, '_staging', None if in_catalog else root)}/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staging)
+    source = spark.read.schema(df.schema).parquet(staging)
     if sort_within:
         source = source.sortWithinPartitions(*sort_within)
     if in_catalog:
@@ -78,13 +74,21 @@ def replace_table(df: DataFrame, name: str, root: str | None = None, staged: boo
         writer.saveAsTable(target)
     else:
         source.write.mode("overwrite").parquet(target)
-    if staging is not None:
-        _remove_own_folder(spark, staging)
+    _remove_own_folder(spark, staging)
     if in_catalog:
         return spark.table(target)
     return spark.read.schema(source.schema).parquet(target)
 
 
+#: Quotes are doubled and white space at the edges of a value is kept, as common CSV readers expect.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header row, replacing an earlier export at ``path``."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read an export of :func:`write_csv`; values may hold line breaks."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
