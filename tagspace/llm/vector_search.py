@@ -142,30 +142,32 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 5, list_rows: in
     postings = postings.join(parts, "list").select("list", F.pmod(F.xxhash64("vector"), F.col("parts")).cast("long").alias("part"), "vector", "ids")
 
     queries = rows.filter(F.expr(is_query.replace("vec_id", "id")))
-    asked = queries.select("vector").distinct().withColumn("ids", F.array().cast("array<long>"))
+    named = queries.groupBy("vector").agg(F.min("id").alias("query")).checkpoint()
+    asked = named.select("vector", F.array("query").alias("ids"))
     width = max(8, math.ceil(max_share * len(graph.value.centroids)))
-    asked = asked.mapInPandas(near_lists(width, reach), schema).select("vector", F.explode("lists").alias("list")).join(parts, "list").select(
-        "list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1)).alias("part"), "vector")
+    asked = asked.mapInPandas(near_lists(width, reach), schema).select("vector", F.col("ids")[0].alias("query"), F.explode("lists").alias("list")).join(parts, "list").select(
+        "list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1)).alias("part"), "vector", "query")
 
     def compare(wanted: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(wanted) and len(held):
             there = np.stack(held["vector"].to_list())
             lengths = np.sqrt((there * there).sum(axis=1))
-            scaled = there / lengths[:, None]
-            for vector in wanted["vector"]:
+            scaled, ids = there / lengths[:, None], held["ids"].tolist()
+            for query, vector in zip(wanted["query"].tolist(), wanted["vector"], strict=True):
                 about = scaled @ vector
                 near = np.argpartition(-about, min(2 * k, len(about) - 1))[:2 * k + 1]
                 score = (there[near] * vector).sum(axis=1) / (lengths[near] * np.sqrt((vector * vector).sum()))
-                found += [(vector, value, held["ids"].iloc[at]) for value, at in zip(score.tolist(), near, strict=True)]
-        return pd.DataFrame(found, columns=["vector", "score", "ids"])
+                best = sorted(zip((-score).tolist(), near.tolist(), strict=True), key=lambda x: (x[0], ids[x[1]][0]))
+                found += [(query, -far, ids[at]) for far, at in best[:k + 1]]
+        return pd.DataFrame(found, columns=["query", "score", "ids"])
 
     pairs = asked.groupBy("list", "part").cogroup(postings.groupBy("list", "part")).applyInPandas(
-        compare, "vector array<double>, score double, ids array<long>")
-    pairs = pairs.withColumn("first", F.col("ids")[0]).dropDuplicates(["vector", "first"])
-    best = Window.partitionBy("vector").orderBy(F.desc("score"), "first")
-    answers = pairs.withColumn("n", F.row_number().over(best)).filter(F.col("n") <= k + 1).groupBy("vector").agg(F.array_sort(
-        F.flatten(F.collect_list(F.transform("ids", lambda i: F.struct((-F.col("score")).alias("far"), i.alias("id")))))).alias("near"))
+        compare, "query long, score double, ids array<long>")
+    pairs = pairs.withColumn("first", F.col("ids")[0]).dropDuplicates(["query", "first"])
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "first")
+    answers = pairs.withColumn("n", F.row_number().over(best)).filter(F.col("n") <= k + 1).groupBy("query").agg(F.array_sort(
+        F.flatten(F.collect_list(F.transform("ids", lambda i: F.struct((-F.col("score")).alias("far"), i.alias("id")))))).alias("near")).join(named, "query").drop("query")
     chosen = F.slice(F.filter("near", lambda found: found["id"] != F.col("query_id")), 1, k)
     return queries.withColumnRenamed("id", "query_id").join(answers, "vector").select(
         "query_id", F.posexplode(chosen)).select(
