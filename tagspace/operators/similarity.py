@@ -9,15 +9,15 @@ order by the score rounded to 9 places descending, then ``item_id``.
 Physical plan.  The tag vocabulary is small (hundreds of tags), so a join keyed
 on tag alone has few, very skewed keys.  Two plans avoid that:
 
-* **Broadcast** when the seed side is proven small (one seed, or a bounded
-  check of the number of distinct queries).  Candidates stay in their
-  ``item_id`` partitioning, every pair's partial products meet in one task,
-  and the sum needs no shuffle.
-* **Grid** otherwise: queries are hashed into ``R`` blocks and candidates into
-  ``C`` blocks; each of the ``R x C`` cells receives its query block (replicated
-  ``C`` times) and its candidate block (replicated ``R`` times).  A pair is
-  complete inside one cell, so the sum and a first top-k per cell run without
-  another shuffle, and only ``C x k`` rows per query travel to the final rank.
+* **Broadcast** for a single query, whose vector has a few dozen rows.
+  Candidates stay in their ``item_id`` partitioning, every pair's partial
+  products meet in one task, and the sum needs no shuffle.
+* **Grid** for every table of queries: queries are hashed into ``R`` blocks and
+  candidates into ``C`` blocks; each of the ``R x C`` cells receives its query
+  block (replicated ``C`` times) and its candidate block (replicated ``R``
+  times) and is a partition of its own.  A pair is complete inside one cell, so
+  the sum and a first top-k per cell run without another shuffle, and only
+  ``C x k`` rows per query travel to the final rank.
 
 Top-k: a literal bound lets Spark insert a partial per-partition group limit
 before the rank shuffle; per-query ``k`` values are combined with that bound.
@@ -33,10 +33,8 @@ from pyspark.sql import functions as F
 
 from tagspace.functions.columns import rank_key
 from tagspace.operators.requests import SIGNATURE, is_critiqued
-from tagspace.session import shuffle_partitions, similarity_blocks, topk_salt
+from tagspace.session import allow_partial_key_joins, shuffle_partitions, similarity_blocks, topk_salt
 
-# Largest number of seed-vector rows that is broadcast.
-BROADCAST_SEED_ROWS = 200_000
 # Spark inserts a partial group limit only for row-number bounds up to this.
 GROUP_LIMIT_THRESHOLD = 1000
 
@@ -101,23 +99,23 @@ def signature_vectors(vectors: DataFrame, signatures: DataFrame, carry: Sequence
     return critiqued if critiques == "only" else plain.unionByName(critiqued)
 
 
-def _grid_shape(spark, blocks: int | None) -> tuple[int, int]:
+def _grid_shape(spark) -> tuple[int, int]:
     """Rows and columns of the grid: about one cell per shuffle partition
     (times the block setting), as square as possible so each side is
     replicated about the square root of the cell count."""
-    cells = max(1, shuffle_partitions(spark)) * (blocks or similarity_blocks(spark))
+    cells = max(1, shuffle_partitions(spark)) * similarity_blocks(spark)
     cols = max(1, math.isqrt(cells))
     return max(1, cells // cols), cols
 
 
-def pair_scores(seeds: DataFrame, candidates: DataFrame, keys: Sequence[str], broadcast_seeds: bool,
+def pair_scores(seeds: DataFrame, candidates: DataFrame, keys: Sequence[str], broadcast_seeds: bool = False,
                 grid: tuple[int, int] | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Similarity of every query with every candidate sharing a tag.
 
     ``seeds``: ``keys``, ``seed_id``, ``tag``, ``unit_score``;
     ``candidates``: ``item_id``, ``tag``, ``unit_score``.  Returns ``keys``,
     ``seed_id``, ``item_id``, ``similarity_score`` and, on the grid plan, the
-    cell columns ``_r`` and ``_c`` that keep a later first-stage top-k local.
+    column ``_cell`` that keeps a later first-stage top-k local.
     ``carry`` columns of ``seeds`` are constant per query and kept.
     """
     keys = list(keys)
@@ -129,17 +127,16 @@ def pair_scores(seeds: DataFrame, candidates: DataFrame, keys: Sequence[str], br
     if broadcast_seeds:
         joined = c.join(F.broadcast(s), "tag").where(not_seed)
         return joined.groupBy(*group).agg((F.sum(product) * 100.0).alias("similarity_score"))
-    rows, cols = grid or _grid_shape(seeds.sparkSession, None)
-    key_hash = F.xxhash64(*[F.col(k) for k in keys])
-    s = s.withColumn("_r", F.pmod(key_hash, F.lit(rows))).withColumn(
-        "_c", F.explode(F.sequence(F.lit(0), F.lit(cols - 1)).cast("array<bigint>")))
-    c = c.withColumn("_c", F.pmod(F.xxhash64("item_id"), F.lit(cols))).withColumn(
-        "_r", F.explode(F.sequence(F.lit(0), F.lit(rows - 1)).cast("array<bigint>")))
-    cells = rows * cols
-    s = s.repartition(cells, "_r", "_c")
-    c = c.repartition(cells, "_r", "_c")
-    joined = s.join(c, ["_r", "_c", "tag"]).where(not_seed)
-    return joined.groupBy("_r", "_c", *group).agg((F.sum(product) * 100.0).alias("similarity_score"))
+    allow_partial_key_joins(seeds.sparkSession)
+    rows, cols = grid or _grid_shape(seeds.sparkSession)
+    # Cells are numbered row by row: a query meets one row of them, a candidate one column.
+    row = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(rows)).cast("int")
+    col = F.pmod(F.xxhash64("item_id"), F.lit(cols)).cast("int")
+    s = s.withColumn("_cell", F.explode(F.sequence(row * cols, row * cols + (cols - 1))))
+    c = c.withColumn("_cell", F.explode(F.sequence(col, col + (rows - 1) * cols, F.lit(cols))))
+    joined = s.repartitionById(rows * cols, F.col("_cell")).join(
+        c.repartitionById(rows * cols, F.col("_cell")), ["_cell", "tag"]).where(not_seed)
+    return joined.groupBy("_cell", *group).agg((F.sum(product) * 100.0).alias("similarity_score"))
 
 
 def top_k(pairs: DataFrame, keys: Sequence[str], k: int | str | Column, max_k: int | None = None) -> DataFrame:
@@ -156,12 +153,12 @@ def top_k(pairs: DataFrame, keys: Sequence[str], k: int | str | Column, max_k: i
         kcol, max_k = F.lit(k), k if max_k is None else min(k, max_k)
     else:
         kcol = F.col(k) if isinstance(k, str) else k
-    if "_r" in pairs.columns:
-        local = Window.partitionBy("_r", "_c", *keys).orderBy(*order)
+    if "_cell" in pairs.columns:
+        local = Window.partitionBy("_cell", *keys).orderBy(*order)
         pairs = pairs.withColumn("_local_rank", F.row_number().over(local))
         if max_k is not None and max_k <= GROUP_LIMIT_THRESHOLD:
             pairs = pairs.where(F.col("_local_rank") <= F.lit(max_k))
-        pairs = pairs.where(F.col("_local_rank") <= kcol).drop("_local_rank", "_r", "_c")
+        pairs = pairs.where(F.col("_local_rank") <= kcol).drop("_local_rank", "_cell")
     elif max_k is None or max_k > GROUP_LIMIT_THRESHOLD:
         salt = F.pmod(F.xxhash64("item_id"), F.lit(topk_salt(pairs.sparkSession)))
         local = Window.partitionBy(*keys, salt).orderBy(*order)
@@ -174,34 +171,16 @@ def top_k(pairs: DataFrame, keys: Sequence[str], k: int | str | Column, max_k: i
         "similarity_rank", F.col("similarity_rank").cast("bigint"))
 
 
-def seed_side_bound(signatures: DataFrame, max_queries: int) -> tuple[bool, int | None]:
-    """Bounded check of a query table: (small enough to broadcast, largest k).
-
-    Reads at most ``max_queries + 1`` signatures.  The seed side then has at
-    most ``queries x (40 + boost tags)`` rows.
-    """
-    probe = signatures.limit(max_queries + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.max("k").alias("max_k"),
-        F.max(F.size("boost_set")).alias("max_boost"),
-    ).first()
-    n, max_k, max_boost = probe["n"], probe["max_k"], probe["max_boost"] or 0
-    small = n <= max_queries and n * (40 + max_boost) <= BROADCAST_SEED_ROWS
-    return small, (int(max_k) if small and max_k is not None else None)
-
-
 def rank_signatures(vectors: DataFrame, catalogue: DataFrame, signatures: DataFrame,
-                    broadcast_seeds: bool | None = None, max_k: int | None = None,
-                    grid: tuple[int, int] | None = None, critiques: str = "some") -> DataFrame:
+                    grid: tuple[int, int] | None = None) -> DataFrame:
     """Top-k catalogued neighbours of each query signature (``k`` per signature).
 
     Returns the signature columns, ``item_id``, ``similarity_score`` and
     ``similarity_rank``.
     """
-    if broadcast_seeds is None:
-        broadcast_seeds, max_k = seed_side_bound(signatures, 2000)
-    seeds = signature_vectors(vectors, signatures, carry=["k"], critiques=critiques)
-    pairs = pair_scores(seeds, candidate_vectors(vectors, catalogue), SIGNATURE, broadcast_seeds, grid,
-                        carry=["k"])
+    max_k = signatures.agg(F.max("k")).first()[0]
+    seeds = signature_vectors(vectors, signatures, carry=["k"])
+    pairs = pair_scores(seeds, candidate_vectors(vectors, catalogue), SIGNATURE, grid=grid, carry=["k"])
     return top_k(pairs, SIGNATURE, "k", max_k).drop("k")
 
 
@@ -215,13 +194,23 @@ def with_item_details(results: DataFrame, catalogue: DataFrame) -> DataFrame:
     return results.join(catalogue_items(catalogue), "item_id")
 
 
-def single_query(spark, seed_id: int | None, boost: Sequence[str] = (), drop: Sequence[str] = (),
-                 k: int = 10) -> DataFrame:
+def single_query(spark, seed_id: int | None, boost: Sequence[str] = (), drop: Sequence[str] = ()) -> DataFrame:
     """A one-row signature table for a single seed and critique."""
     from tagspace.operators.requests import with_signature
-    row = [(seed_id, list(boost), list(drop), int(k))]
-    df = spark.createDataFrame(row, "seed_id bigint, boost array<string>, drop array<string>, k bigint")
-    return with_signature(df).select(*SIGNATURE, "k")
+    row = [(seed_id, list(boost), list(drop))]
+    df = spark.createDataFrame(row, "seed_id bigint, boost array<string>, drop array<string>")
+    return with_signature(df).select(*SIGNATURE)
+
+
+def seed_vector(vectors: DataFrame, seed_id: int | None, boost: Sequence[str] = (),
+                drop: Sequence[str] = ()) -> DataFrame:
+    """One seed's vector, edited and renormalised when critiqued.
+
+    The id is a literal filter, so a scan of stored vectors skips all other items.
+    """
+    own = vectors.where(F.col("item_id") == F.lit(seed_id).cast("bigint"))
+    critiques = "only" if any(t is not None for t in [*boost, *drop]) else "none"
+    return signature_vectors(own, single_query(vectors.sparkSession, seed_id, boost, drop), critiques=critiques)
 
 
 def similar_items(vectors: DataFrame, catalogue: DataFrame, seed_id: int, k: int = 10,
@@ -231,23 +220,20 @@ def similar_items(vectors: DataFrame, catalogue: DataFrame, seed_id: int, k: int
     The seed side is one vector (at most 40 tags plus the boosts), so it is
     broadcast and the candidates are never shuffled for the join.
     """
-    sig = single_query(vectors.sparkSession, seed_id, boost, drop, k)
-    critiques = "only" if any(t is not None for t in list(boost) + list(drop)) else "none"
-    ranked = rank_signatures(vectors, catalogue, sig, broadcast_seeds=True, max_k=k, critiques=critiques)
-    return with_item_details(ranked, catalogue).select(
+    pairs = pair_scores(seed_vector(vectors, seed_id, boost, drop), candidate_vectors(vectors, catalogue),
+                        ["seed_id"], broadcast_seeds=True)
+    return with_item_details(top_k(pairs, ["seed_id"], k), catalogue).select(
         "seed_id", "item_id", "title", "imdb_id", "similarity_score", "similarity_rank")
 
 
 def all_items_top_k(vectors: DataFrame, catalogue: DataFrame, k: int = 10,
-                    broadcast_seeds: bool | None = None, grid: tuple[int, int] | None = None) -> DataFrame:
+                    grid: tuple[int, int] | None = None) -> DataFrame:
     """The ``k`` nearest catalogued neighbours of every item that has a vector.
 
     Every vectorised item is a seed (catalogued or not), without critique.
     """
     seeds = vectors.select(F.col("item_id").alias("seed_id"), "tag", "unit_score")
-    if broadcast_seeds is None:
-        broadcast_seeds = seeds.limit(BROADCAST_SEED_ROWS + 1).count() <= BROADCAST_SEED_ROWS
-    pairs = pair_scores(seeds, candidate_vectors(vectors, catalogue), ["seed_id"], broadcast_seeds, grid)
+    pairs = pair_scores(seeds, candidate_vectors(vectors, catalogue), ["seed_id"], grid=grid)
     return top_k(pairs, ["seed_id"], k).select("seed_id", "item_id", "similarity_score", "similarity_rank")
 
 

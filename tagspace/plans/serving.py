@@ -153,10 +153,10 @@ FROM sims JOIN cat USING (item_id)
 QUALIFY similarity_rank <= 10"""
 
 
-def top_tag(vectors: DataFrame, item_id: int) -> str | None:
-    """An item's highest-scoring vector tag (ties: smaller tag)."""
-    row = vectors.where(F.col("item_id") == item_id).orderBy(F.desc("score"), "tag").select("tag").first()
-    return None if row is None else row["tag"]
+def strongest_tags(vectors: DataFrame, item_id: int | None) -> list[str]:
+    """An item's highest-scoring vector tag (ties: smaller tag); none without a vector."""
+    own = vectors.where(F.col("item_id") == F.lit(item_id).cast("bigint"))
+    return [row["tag"] for row in own.orderBy(F.desc("score"), "tag").select("tag").take(1)]
 
 
 def similar_items_critiqued(spark: SparkSession, data_dir: str, seed_id: int | None = None,
@@ -173,13 +173,13 @@ def similar_items_critiqued(spark: SparkSession, data_dir: str, seed_id: int | N
     if seed_id is None:
         seed_id = first_vectorised_item(vectors, catalogue)
     if drop is None:
-        strongest = top_tag(vectors, seed_id) if seed_id is not None else None
-        drop = [strongest] if strongest is not None else []
+        drop = strongest_tags(vectors, seed_id)
     result = sim.similar_items(vectors, catalogue, seed_id, k, boost, drop)
     return result.select("item_id", "title", "imdb_id", "similarity_score", "similarity_rank")
 
 
-SIMILAR_ITEMS_CRITIQUED_SQL = f"""WITH {TRUNCATED_VECTORS_CTE},
+# The example critique: its edited seed vector and that vector's similarity to every item.
+CRITIQUED_CTE = f"""{TRUNCATED_VECTORS_CTE},
 seed AS (SELECT min(item_id) AS seed_id FROM v WHERE item_id IN (SELECT item_id FROM cat)),
 dropped AS (
     SELECT tag FROM v WHERE item_id = (SELECT seed_id FROM seed) ORDER BY score DESC, tag LIMIT 1
@@ -192,13 +192,15 @@ edited AS (
     UNION
     SELECT 'hunter''s moon' AS tag, CAST(1.0 AS DOUBLE) AS score
 ),
-lhs AS (SELECT tag, score / sqrt(sum(score * score) OVER ()) AS unit_score FROM edited),
+lhs AS (SELECT tag, score, score / sqrt(sum(score * score) OVER ()) AS unit_score FROM edited),
 sims AS (
     SELECT c.item_id, 100 * sum(lhs.unit_score * c.unit_score) AS similarity_score
     FROM lhs JOIN v c ON lhs.tag = c.tag
     WHERE c.item_id <> (SELECT seed_id FROM seed) AND c.item_id IN (SELECT item_id FROM cat)
     GROUP BY 1
-)
+)"""
+
+SIMILAR_ITEMS_CRITIQUED_SQL = f"""WITH {CRITIQUED_CTE}
 SELECT sims.item_id, cat.title, cat.imdb_id, similarity_score,
        row_number() OVER (ORDER BY round(similarity_score, 9) DESC, sims.item_id) AS similarity_rank
 FROM sims JOIN cat USING (item_id)
@@ -266,23 +268,42 @@ SELECT seed_id, item_id, similarity_score,
 FROM sims QUALIFY similarity_rank <= 10"""
 
 
-def explain_similarity(spark: SparkSession, data_dir: str, lhs_id: int | None = None,
-                       rhs_id: int | None = None, vectors_path: str | None = None) -> DataFrame:
-    """Per-tag breakdown of one pair's similarity score.
+def explain_similarity(spark: SparkSession, data_dir: str, lhs_id: int | None = None, rhs_id: int | None = None,
+                       vectors_path: str | None = None, boost: Sequence[str] = (),
+                       drop: Sequence[str] = ()) -> DataFrame:
+    """Per-tag breakdown of one pair's similarity score, after boosts and drops of the seed's tags.
 
     Defaults: the smallest catalogued item with a vector, against its most
-    similar item.
+    similar item.  With both ids given, only those two items are read.
     """
-    vectors = shared_vectors(spark, data_dir, vectors_path)
-    catalogue = table(spark, data_dir, "catalogue")
+    known = lhs_id is not None and rhs_id is not None
+    vectors = (served_vectors if known else shared_vectors)(spark, data_dir, vectors_path)
+    return _explained(vectors, table(spark, data_dir, "catalogue"), lhs_id, rhs_id, boost, drop)
+
+
+def _explained(vectors: DataFrame, catalogue: DataFrame, lhs_id: int | None, rhs_id: int | None,
+               boost: Sequence[str], drop: Sequence[str]) -> DataFrame:
     if lhs_id is None:
         lhs_id = first_vectorised_item(vectors, catalogue)
     if rhs_id is None:
-        best = sim.similar_items(vectors, catalogue, lhs_id, 1).select("item_id").first()
+        best = sim.similar_items(vectors, catalogue, lhs_id, 1, boost, drop).select("item_id").first()
         rhs_id = None if best is None else int(best["item_id"])
-    lhs = vectors.where(F.col("item_id") == F.lit(lhs_id).cast("bigint"))
     rhs = vectors.where(F.col("item_id") == F.lit(rhs_id).cast("bigint"))
-    return ex.explain_pair(lhs, rhs)
+    return ex.explain_pair(sim.seed_vector(vectors, lhs_id, boost, drop), rhs)
+
+
+def explain_similarity_critiqued(spark: SparkSession, data_dir: str, lhs_id: int | None = None,
+                                 boost: Sequence[str] = DEFAULT_BOOST, drop: Sequence[str] | None = None,
+                                 rhs_id: int | None = None, vectors_path: str | None = None) -> DataFrame:
+    """Why a critiqued seed resembles an item: the example critique of
+    :func:`similar_items_critiqued` against its best result, tag by tag."""
+    vectors = shared_vectors(spark, data_dir, vectors_path)
+    catalogue = table(spark, data_dir, "catalogue")
+    if lhs_id is None:
+        lhs_id = first_vectorised_item(vectors, catalogue)
+    if drop is None:
+        drop = strongest_tags(vectors, lhs_id)
+    return _explained(vectors, catalogue, lhs_id, rhs_id, boost, drop)
 
 
 EXPLAIN_SIMILARITY_SQL = f"""WITH {TRUNCATED_VECTORS_CTE},
@@ -307,6 +328,21 @@ SELECT *, row_number() OVER (ORDER BY tag_percentage DESC NULLS LAST, lhs_tag_sc
 FROM explained"""
 
 
+EXPLAIN_SIMILARITY_CRITIQUED_SQL = f"""WITH {CRITIQUED_CTE},
+rhs AS (
+    SELECT tag, score, unit_score FROM v
+    WHERE item_id = (SELECT item_id FROM sims ORDER BY round(similarity_score, 9) DESC, item_id LIMIT 1)
+),
+explained AS (
+    SELECT coalesce(lhs.tag, rhs.tag) AS tag, lhs.score AS lhs_tag_score, rhs.score AS rhs_tag_score,
+           lhs.unit_score * rhs.unit_score * 100 AS tag_percentage
+    FROM lhs FULL OUTER JOIN rhs ON lhs.tag = rhs.tag
+)
+SELECT *, row_number() OVER (ORDER BY tag_percentage DESC NULLS LAST, lhs_tag_score DESC NULLS LAST, tag)
+          AS explain_order
+FROM explained"""
+
+
 def critique_vectors(spark: SparkSession, data_dir: str, vectors_path: str | None = None) -> DataFrame:
     """Each critiqued request's seed vector after boosts and drops, renormalised."""
     from tagspace.operators.recommend import request_vectors

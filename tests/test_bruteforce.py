@@ -51,14 +51,14 @@ def brute_force(rows, catalogued, seed_vectors, k):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_all_items_top_k_matches_brute_force(spark, seed, broadcast):
+@pytest.mark.parametrize("grid", [None, (3, 4)])
+def test_all_items_top_k_matches_brute_force(spark, seed, grid):
     rows = random_scores(seed)
     catalogued = [i for i in range(40) if i % 7 != 3]
     scores = spark.createDataFrame(rows, schemas.TAG_SCORES)
     cat = spark.createDataFrame([(i, f"item {i}", i, None) for i in catalogued], schemas.CATALOGUE)
     v = vec.truncated_unit_vectors(vec.clean_scores(scores))
-    got = sim.all_items_top_k(v, cat, 5, broadcast_seeds=broadcast, grid=None if broadcast else (3, 4)).collect()
+    got = sim.all_items_top_k(v, cat, 5, grid).collect()
     _, units, _ = brute_force(rows, catalogued, {}, 5)
     want, _, _ = brute_force(rows, catalogued, {s: (s, units[s]) for s in units}, 5)
     per_seed = {}

@@ -28,13 +28,12 @@ def test_single_seed_critiques(spark, vectors, seed, boost, drop, expected):
     assert ranked(got) == [(i, pytest.approx(s, abs=1e-4)) for i, s in expected]
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_batch_equals_single_requests(spark, vectors, broadcast):
+@pytest.mark.parametrize("grid", [None, (1, 1), (2, 3)])
+def test_batch_equals_single_requests(spark, vectors, grid):
     signed = valid_requests(requests(spark))
     from tagspace.operators.requests import query_signatures, with_signature
     sig = query_signatures(with_signature(signed))
-    rankings = sim.rank_signatures(vectors, catalogue(spark), sig, broadcast_seeds=broadcast, max_k=10,
-                                   grid=None if broadcast else (2, 3))
+    rankings = sim.rank_signatures(vectors, catalogue(spark), sig, grid)
     got = rec.fan_out(with_signature(signed), rankings).collect()
     for n, (_, _, _, expected) in enumerate(CRITIQUE_CASES):
         rows = [r for r in got if r.request_id == n]
@@ -59,11 +58,44 @@ def test_all_items_top_k_is_symmetric_and_excludes_uncatalogued(spark, vectors):
 
 
 def test_grid_plan_matches_broadcast_plan(spark, vectors):
-    a = sim.all_items_top_k(vectors, catalogue(spark), 3, broadcast_seeds=True).collect()
-    b = sim.all_items_top_k(vectors, catalogue(spark), 3, broadcast_seeds=False, grid=(3, 2)).collect()
-    def listing(rows):
-        return sorted((r.seed_id, r.similarity_rank, r.item_id) for r in rows)
-    assert listing(a) == listing(b)
+    seeds = vectors.selectExpr("item_id AS seed_id", "tag", "unit_score")
+    plans = [sim.pair_scores(seeds, vectors, ["seed_id"], broadcast_seeds=True),
+             sim.pair_scores(seeds, vectors, ["seed_id"], grid=(3, 2))]
+    a, b = [sorted((r.seed_id, r.item_id, round(r.similarity_score, 9)) for r in plan.collect()) for plan in plans]
+    assert a == b
+
+
+def test_pairs_stay_in_their_cell_until_ranked(spark, vectors):
+    limits = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {name: spark.conf.get(name, None) for name in limits}
+    try:
+        for name in limits:
+            spark.conf.set(name, "-1")
+        result = sim.all_items_top_k(vectors, catalogue(spark), 3, grid=(3, 2))
+        plan = result._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    lines = plan.splitlines()
+    join = next(n for n, line in enumerate(lines) if "Join" in line and "_cell" in line)
+    above = [line for line in lines[:join] if "Exchange" in line]
+    assert len(above) == 1 and "hashpartitioning(seed_id" in above[0]  # the final ranking alone
+    assert sum("direct_shuffle_partition_id(_cell" in line for line in lines[join:]) == 2
+
+
+def test_a_single_seed_is_looked_up_by_a_pushed_filter(spark, vectors, tmp_path):
+    vectors.write.parquet(str(tmp_path / "vectors"))
+    stored = spark.read.parquet(str(tmp_path / "vectors"))
+    plan = sim.similar_items(stored, catalogue(spark), 3)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(item_id,3)" in plan
+
+
+def test_explanation_of_a_critiqued_pair(spark, vectors):
+    seed = sim.seed_vector(vectors, 1, boost=["c"], drop=["a"])
+    got = ex.explain_pair(seed, vectors.where("item_id = 3")).orderBy("explain_order").collect()
+    assert [(r.tag, r.lhs_tag_score, r.rhs_tag_score) for r in got] == [
+        ("c", 1.0, 0.96), ("b", 0.96, 0.72), ("a", -1.0, None)]
+    assert [r.tag_percentage for r in got[:2]] == [pytest.approx(46.8037, abs=1e-4), pytest.approx(33.6986, abs=1e-4)]
 
 
 def test_search_by_tags(spark, vectors):
