@@ -9,7 +9,9 @@ repeated phrases lose nothing.
 
 The filter has a fixed number of bits per training token up to ``max_bits``.
 Beyond that size, bigrams seen fewer than ``tokens * bits_per_token /
-max_bits`` times back off to unigrams: no corpus outgrows the workers.
+max_bits`` times back off to unigrams: no corpus outgrows the workers.  Each segment of
+the filter is then filled in as many parts, so no task's share of the counts
+grows with the corpus.
 
 Unigram counts are exact.  Words above a share of all tokens fit a table of
 bounded size that every worker holds; all others are looked up by a join, in
@@ -33,6 +35,9 @@ PROBES = 6
 SEGMENT_BITS = 1 << 23
 #: Tokens and bigrams that a task sums before it passes counts on.
 SUMMED_TOKENS = 8_000_000
+#: Text that a task splits into words at once, and counts that it passes on at once.
+SPLIT_BYTES = 2 << 20
+PASSED_COUNTS = 1 << 17
 #: Prior belief that a text as a whole follows the unigram model rather than the bigram model.
 UNIGRAM_SHARE = 0.9
 
@@ -49,31 +54,34 @@ def bigram_hashes(tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, n
     return mix(history, 3) + mix(tokens, 4), history
 
 
-def counted(docs: DataFrame, segments: int | None = None) -> DataFrame:
-    """Training counts (segment, key, n), summed over millions of tokens within a task.
+def counted(docs: DataFrame, segments: int | None = None, parts: int = 1) -> DataFrame:
+    """Training counts (part, key, n), summed over millions of tokens within a task.
 
     Without ``segments`` the keys are tokens; with it, they are the filter's
-    entries: bigrams and single tokens, dealt to that many segments.
+    entries: bigrams and single tokens, dealt to that many segments of ``parts`` parts.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
-            for _, texts in text_slices(batch.column("text")):
+            for _, texts in text_slices(batch.column("text"), SPLIT_BYTES):
                 tokens, counts = token_hashes(texts)
                 held += [mix(tokens, 5), bigram_hashes(tokens, counts)[0]] if segments else [tokens]
                 if sum(map(len, held)) >= SUMMED_TOKENS:
-                    yield summed(held)
+                    yield from summed(held)
                     held = []
         if held:
-            yield summed(held)
+            yield from summed(held)
 
-    def summed(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate(held), return_counts=True)
-        segment = segment_of(keys, segments or 1).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(segment), pa.array(keys.view(np.int64)), pa.array(n)], names=["segment", "key", "n"])
+    def summed(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        all_keys, all_n = np.unique(np.concatenate(held), return_counts=True)
+        for start in range(0, len(all_keys), PASSED_COUNTS):
+            keys, n = all_keys[start:start + PASSED_COUNTS], all_n[start:start + PASSED_COUNTS]
+            part = segment_of(keys, segments or 1) * np.uint64(parts) + keys % np.uint64(parts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part.view(np.int64)), pa.array(keys.view(np.int64)), pa.array(n)], names=["part", "key", "n"])
 
-    return docs.select("text").mapInArrow(count, "segment long, key long, n long")
+    return docs.select("text").mapInArrow(count, "part long, key long, n long")
 
 
 def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
@@ -86,8 +94,8 @@ def positions(keys: np.ndarray, level: int, bits: int) -> Iterator[np.ndarray]:
         yield mix(keys, 16 * level + probe + 11) % np.uint64(bits)
 
 
-def build_filter(entries: DataFrame, segments: int, least: int) -> bytes:
-    """The filter's bits: every segment is filled by one task from that segment's counts."""
+def build_filter(entries: DataFrame, segments: int, parts: int, least: int) -> bytes:
+    """The filter's bits: a task fills those of one part from its counts; a segment unites its parts' bits."""
 
     def fill(group: pa.Table) -> pa.Table:
         keys, at = np.unique(group.column("key").to_numpy().view(np.uint64), return_inverse=True)
@@ -99,10 +107,19 @@ def build_filter(entries: DataFrame, segments: int, least: int) -> bytes:
             for position in positions(keys, level, SEGMENT_BITS):
                 bits[position] = True
             level += 1
-        return pa.table({"segment": group.column("segment")[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+        segment = group.column("part")[0].as_py() // parts
+        return pa.table({"segment": [segment], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    filled = entries.repartition("segment").groupBy("segment").applyInArrow(fill, "segment long, bits binary")
-    found = {row["segment"]: bytes(row["bits"]) for row in filled.toLocalIterator()}
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        united = np.zeros(SEGMENT_BITS // 8, np.uint8)
+        for batch in batches:
+            for bits in batch.column("bits"):
+                united |= np.frombuffer(bits.as_buffer(), np.uint8)
+        yield pa.RecordBatch.from_pydict({"segment": batch.column("segment")[:1], "bits": [united.tobytes()]})
+
+    schema = "segment long, bits binary"
+    filled = entries.groupBy("part").applyInArrow(fill, schema).groupBy("segment").applyInArrow(unite, schema)
+    found = {row["segment"]: bytes(row["bits"]) for row in filled.checkpoint().toLocalIterator()}
     return b"".join(found.get(segment, bytes(SEGMENT_BITS // 8)) for segment in range(segments))
 
 
@@ -157,14 +174,14 @@ def score_texts(docs: DataFrame, training: Column, table_words: int = 1 << 21, b
     least = max(1, -(-tokens * bits_per_token // max_bits))
     shared = spark.sparkContext.broadcast((
         frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64),
-        build_filter(counted(learned, segments), segments, least)))
+        build_filter(counted(learned, segments, parts=least), segments, least, least)))
     total = tokens + 0.1 * (distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, table_counts, bits = shared.value
         stored = CountFilter(bits, least)
         for batch in batches:
-            for start, texts in text_slices(batch.column("text")):
+            for start, texts in text_slices(batch.column("text"), SPLIT_BYTES):
                 hashed, counts = token_hashes(texts)
                 starts = np.cumsum(counts) - counts
                 keys = hashed.view(np.int64)
