@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagspace.llm.text import hash_words, lower_words, mix, text_slices
-from tagspace.session import checkpoint_dir
+from tagspace.session import checkpoint_dir, shuffle_partitions
 
 END = b"\n"  # no word holds white space
 PROBES = 6
@@ -54,19 +54,15 @@ def bigram_hashes(tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, n
     return mix(history, 3) + mix(tokens, 4), history
 
 
-def counted(docs: DataFrame, segments: int | None = None, parts: int = 1) -> DataFrame:
-    """Training counts (part, key, n), summed over millions of tokens within a task.
-
-    Without ``segments`` the keys are tokens; with it, they are the filter's
-    entries: bigrams and single tokens, dealt to that many segments of ``parts`` parts.
-    """
+def counted(docs: DataFrame, bigrams: bool = False) -> DataFrame:
+    """Training counts (key, n) of tokens or bigrams, summed over millions of them within a task."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
             for _, texts in text_slices(batch.column("text"), SPLIT_BYTES):
                 tokens, counts = token_hashes(texts)
-                held += [mix(tokens, 5), bigram_hashes(tokens, counts)[0]] if segments else [tokens]
+                held.append(bigram_hashes(tokens, counts)[0] if bigrams else tokens)
                 if sum(map(len, held)) >= SUMMED_TOKENS:
                     yield from summed(held)
                     held = []
@@ -74,20 +70,24 @@ def counted(docs: DataFrame, segments: int | None = None, parts: int = 1) -> Dat
             yield from summed(held)
 
     def summed(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        all_keys, all_n = np.unique(np.concatenate(held), return_counts=True)
-        for start in range(0, len(all_keys), PASSED_COUNTS):
-            keys, n = all_keys[start:start + PASSED_COUNTS], all_n[start:start + PASSED_COUNTS]
-            part = segment_of(keys, segments or 1) * np.uint64(parts) + keys % np.uint64(parts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part.view(np.int64)), pa.array(keys.view(np.int64)), pa.array(n)], names=["part", "key", "n"])
+        keys, n = np.unique(np.concatenate(held), return_counts=True)
+        for start in range(0, len(keys), PASSED_COUNTS):
+            end = start + PASSED_COUNTS
+            yield pa.RecordBatch.from_arrays([pa.array(keys[start:end].view(np.int64)), pa.array(n[start:end])], names=["key", "n"])
 
-    return docs.select("text").mapInArrow(count, "part long, key long, n long")
+    return docs.select("text").mapInArrow(count, "key long, n long")
 
 
 def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
     return (keys >> np.uint64(32)) % np.uint64(segments)
 
 
+def part_of(segments: int, parts: int) -> Column:
+    """The part of the filter that a key belongs to; each segment has ``parts`` of them."""
+    segment = F.shiftrightunsigned("key", 32) % segments
+    return (segment * parts + F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)) % parts).cast("int")
+
+
 def positions(keys: np.ndarray, level: int, bits: int) -> Iterator[np.ndarray]:
     """Bits of a key's level inside its segment, one probe after another."""
     for probe in range(PROBES):
@@ -118,7 +118,9 @@ def build_filter(entries: DataFrame, segments: int, parts: int, least: int) -> b
         yield pa.RecordBatch.from_pydict({"segment": batch.column("segment")[:1], "bits": [united.tobytes()]})
 
     schema = "segment long, bits binary"
-    filled = entries.groupBy("part").applyInArrow(fill, schema).groupBy("segment").applyInArrow(unite, schema)
+    dealt = entries.withColumn("part", part_of(segments, parts)).repartitionById(
+        max(segments, shuffle_partitions(entries.sparkSession)), F.col("part"))
+    filled = dealt.groupBy("part").applyInArrow(fill, schema).groupBy("segment").applyInArrow(unite, schema)
     found = {row["segment"]: bytes(row["bits"]) for row in filled.checkpoint().toLocalIterator()}
     return b"".join(found.get(segment, bytes(SEGMENT_BITS // 8)) for segment in range(segments))
 
@@ -167,14 +169,15 @@ def score_texts(docs: DataFrame, training: Column, table_words: int = 1 << 21, b
     learned = rows.filter("training")
     words = counted(learned).groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = words.filter(F.col("n") > tokens // table_words).toPandas().sort_values("key")
+    in_table = F.col("n") > tokens // table_words
+    frequent = words.filter(in_table).toPandas().sort_values("key")
 
     wanted = max(SEGMENT_BITS, tokens * bits_per_token)
     segments = -(-min(wanted, max_bits) // SEGMENT_BITS)
     least = max(1, -(-tokens * bits_per_token // max_bits))
     shared = spark.sparkContext.broadcast((
         frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64),
-        build_filter(counted(learned, segments, parts=least), segments, least, least)))
+        build_filter(counted(learned, bigrams=True).unionByName(words.filter(~in_table)), segments, least, least)))
     total = tokens + 0.1 * (distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +192,7 @@ def score_texts(docs: DataFrame, training: Column, table_words: int = 1 << 21, b
                 known = table[at] == keys if len(table) else np.zeros(len(keys), bool)
                 exact = np.where(known, table_counts[at] if len(table) else 0, 0)
                 single = exact.astype(float)
-                single[~known] = stored.counts(mix(hashed[~known], 5))
+                single[~known] = stored.counts(hashed[~known])
                 before = np.roll(single, 1)
                 before[starts] = single[starts + counts - 1]
                 pairs, _ = bigram_hashes(hashed, counts)
