@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagspace.llm.joins import sized
 from tagspace.llm.text import hash_words, lower_words, mix, text_slices
 from tagspace.session import checkpoint_dir
 
@@ -114,7 +115,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: in
         "a", "b", F.pmod(F.xxhash64("b"), F.ceil(F.col("n") / GROUP_ROWS)).alias("part"))
     wanted = dealt.union(dealt.select("a", F.col("a").alias("b"), "part").distinct())
     texts = docs.select(F.col("doc_id").cast("long").alias("b"), F.col("text").cast("string"))
-    needed = wanted.join(texts, "b")
+    needed = texts.join(sized(wanted), "b").select("a", "b", "part", "text")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         leader, ids = int(group["a"].iloc[0]), group["b"].to_numpy()
@@ -144,7 +145,8 @@ def shingle_marks(ids: DataFrame, docs: DataFrame, shingle_words: int) -> DataFr
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id")[start:start + len(texts)], pa.array(marks, pa.binary())], names=["id", "marks"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).join(ids.select("id").distinct(), "id")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).join(
+        sized(ids.select("id").distinct()), "id")
     return texts.select("id", "text").mapInArrow(mark, "id long, marks binary").dropDuplicates(["id"])
 
 
@@ -227,7 +229,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     classes = classes.checkpoint()
 
     entries = classes.select("id", F.explode("keys").alias("key"))
-    shared = entries.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).filter("last > leader")
+    # Bands often put the same documents together; one bucket of each such set is enough.
+    shared = entries.groupBy("key").agg(
+        F.min("id").alias("leader"), F.max("id").alias("last"), F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("id")).alias("members")).filter("last > leader").groupBy(
+        "leader", "last", "n", "members").agg(F.min("key").alias("key"))
     members = entries.join(shared.select("key", "leader"), "key").checkpoint()
     followers = members.filter("id > leader")
 
