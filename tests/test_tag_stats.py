@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -135,3 +136,17 @@ def test_tag_weights(spark):
     assert got == {1: pytest.approx(1.5), 2: pytest.approx(0.0)}
     pops = {r.tag_id: r.applications for r in popularity.collect()}
     assert pops == {1: 8, 2: 1, 3: 5, 5: 3}
+
+
+@pytest.mark.parametrize("share", [0.3, 0.97])
+def test_pair_minima_agree_with_a_loop_over_pairs(share):
+    rng = np.random.default_rng(5)
+    present = rng.random((40, 12)) < share
+    present[:, 3] = False
+    x = np.where(present, rng.integers(0, 30, present.shape) / 4, 0.0)
+    got = ts._pair_minima(x, present, present.T.astype(int) @ present)
+    for a in range(12):
+        for b in range(12):
+            both = present[:, a] & present[:, b]
+            if both.any():
+                assert got[a, b] == x[both, a].min()
