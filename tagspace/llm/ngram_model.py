@@ -7,11 +7,12 @@ share of its history with the smoothed unigram probability.  A text as a whole
 follows either this model or the plain unigram model, so texts without
 repeated phrases lose nothing.
 
-The filter has a fixed number of bits per training token up to ``max_bits``.
-Beyond that size, bigrams seen fewer than ``tokens * bits_per_token /
-max_bits`` times back off to unigrams: no corpus outgrows the workers.  Each segment of
-the filter is then filled in as many parts, so no task's share of the counts
-grows with the corpus.
+The filter has a fixed number of bits per training token, parted into segments
+of equal size that one task each fills.  Workers hold at most ``max_bits`` of
+them.  A larger filter is read in groups of segments, one pass over the texts
+per group; each pass notes the levels it finds, a byte per look-up, and the
+texts are scored once all levels are together.  Every count so stays in the
+model, and the scores are those of a filter held whole.
 
 Unigram counts are exact.  Words above a share of all tokens fit a table of
 bounded size that every worker holds; all others are looked up by a join, in
@@ -21,9 +22,11 @@ which no word can be frequent.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,24 +85,18 @@ def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
     return (keys >> np.uint64(32)) % np.uint64(segments)
 
 
-def part_of(segments: int, parts: int) -> Column:
-    """The part of the filter that a key belongs to; each segment has ``parts`` of them."""
-    segment = F.shiftrightunsigned("key", 32) % segments
-    return (segment * parts + F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)) % parts).cast("int")
-
-
 def positions(keys: np.ndarray, level: int, bits: int) -> Iterator[np.ndarray]:
     """Bits of a key's level inside its segment, one probe after another."""
     for probe in range(PROBES):
         yield mix(keys, 16 * level + probe + 11) % np.uint64(bits)
 
 
-def build_filter(entries: DataFrame, segments: int, parts: int, least: int) -> bytes:
-    """The filter's bits: a task fills those of one part from its counts; a segment unites its parts' bits."""
+def fill_filter(entries: DataFrame, segments: int, tasks: int) -> DataFrame:
+    """segment and bits of the filter's segments that hold anything, each filled from its counts by one task."""
 
     def fill(group: pa.Table) -> pa.Table:
         keys, at = np.unique(group.column("key").to_numpy().view(np.uint64), return_inverse=True)
-        counts = np.bincount(at, group.column("n").to_numpy()) // least
+        counts = np.bincount(at, group.column("n").to_numpy())
         bits = np.zeros(SEGMENT_BITS, bool)
         level = 1
         while len(keys := keys[counts >= 2 ** (level - 1)]):
@@ -107,46 +104,94 @@ def build_filter(entries: DataFrame, segments: int, parts: int, least: int) -> b
             for position in positions(keys, level, SEGMENT_BITS):
                 bits[position] = True
             level += 1
-        segment = group.column("part")[0].as_py() // parts
-        return pa.table({"segment": [segment], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        united = np.zeros(SEGMENT_BITS // 8, np.uint8)
-        for batch in batches:
-            for bits in batch.column("bits"):
-                united |= np.frombuffer(bits.as_buffer(), np.uint8)
-        yield pa.RecordBatch.from_pydict({"segment": batch.column("segment")[:1], "bits": [united.tobytes()]})
+        return pa.table({"segment": group.column("segment")[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    schema = "segment long, bits binary"
-    dealt = entries.withColumn("part", part_of(segments, parts)).repartitionById(
-        max(segments, shuffle_partitions(entries.sparkSession)), F.col("part"))
-    filled = dealt.groupBy("part").applyInArrow(fill, schema).groupBy("segment").applyInArrow(unite, schema)
-    found = {row["segment"]: bytes(row["bits"]) for row in filled.checkpoint().toLocalIterator()}
-    return b"".join(found.get(segment, bytes(SEGMENT_BITS // 8)) for segment in range(segments))
+    segment = (F.shiftrightunsigned("key", 32) % segments).cast("int")
+    dealt = entries.withColumn("segment", segment).repartitionById(tasks, F.col("segment"))
+    return dealt.groupBy("segment").applyInArrow(fill, "segment int, bits binary").checkpoint()
 
 
 class CountFilter:
-    """Reads quantised counts back by membership probes."""
-
-    def __init__(self, bits: bytes, least: int):
-        self.bits, self.least = np.frombuffer(bits, np.uint8), least
-        self.segments = len(self.bits) * 8 // SEGMENT_BITS
-
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        base = segment_of(keys, self.segments) * np.uint64(SEGMENT_BITS)
-        found, left, level = np.zeros(len(keys)), np.arange(len(keys)), 1
+    """Reads levels of quantised counts back by membership probes, from the filter's segments ``first`` to ``end``."""
+
+    def __init__(self, filled: DataFrame, first: int, end: int, segments: int):
+        held = filled.filter(F.col("segment").between(first, end - 1))
+        found = {row["segment"]: bytes(row["bits"]) for row in held.toLocalIterator()}
+        self.bits = b"".join(found.get(segment, bytes(SEGMENT_BITS // 8)) for segment in range(first, end))
+        self.first, self.segments = first, segments
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        bits = np.frombuffer(self.bits, np.uint8)
+        base = (segment_of(keys, self.segments) - np.uint64(self.first)) * np.uint64(SEGMENT_BITS)
+        found, left, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 1
         while len(left):
             held = np.ones(len(left), bool)
             for position in positions(keys[left], level, SEGMENT_BITS):
                 at = base[left] + position
-                held &= (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                held &= (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
             left = left[held]
-            # A level holds counts from a power of two up to the next; 1.2 times the lower end is typical.
-            found[left] = self.least * 2.0 ** (level - 1) * (1.0 if level == self.least == 1 else 1.2)
+            found[left] = level
             level += 1
         return found
 
 
+def typical_counts(levels: np.ndarray) -> np.ndarray:
+    """A level holds counts from a power of two up to the next; 1.2 times the lower end is typical."""
+    return np.where(levels > 1, 1.2, levels) * 2.0 ** (np.maximum(levels, 1) - 1.0)
+
+
+class Lookups:
+    """Tokens of some texts with the exact counts of frequent words, and the keys to look up in the filter.
+
+    ``keys`` are those of each text in turn: its bigrams, and its words that aren't in the table.
+    """
+
+    def __init__(self, texts: list[bytes], table: np.ndarray, table_counts: np.ndarray):
+        self.tokens, self.counts = token_hashes(texts)
+        self.starts = np.cumsum(self.counts) - self.counts
+        words = self.tokens.view(np.int64)
+        at = np.minimum(np.searchsorted(table, words), max(0, len(table) - 1))
+        self.known = table[at] == words if len(table) else np.zeros(len(words), bool)
+        self.exact = np.where(self.known, table_counts[at] if len(table) else 0, 0)
+        both = np.stack([bigram_hashes(self.tokens, self.counts)[0], self.tokens], axis=1)
+        self.wanted = np.stack([np.ones(len(words), bool), ~self.known], axis=1)
+        self.keys = both[self.wanted]
+        self.owners = np.repeat(np.repeat(np.arange(len(texts)), self.counts), self.wanted.sum(axis=1))
+
+    def found(self, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Counts of every token's bigram and of the token itself, from the levels of ``keys``."""
+        found = np.zeros(self.wanted.shape)
+        found[self.wanted] = typical_counts(levels)
+        return found[:, 0], np.where(self.known, self.exact, found[:, 1])
+
+
+def levels_by_group(rows: DataFrame, filled: DataFrame, segments: int, held: int, table: Broadcast) -> DataFrame:
+    """row and levels: what each group of ``held`` segments finds for a text, in the order of groups and keys."""
+
+    def look(shared: Broadcast, group: int):
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start, texts in text_slices(batch.column("text"), SPLIT_BYTES):
+                    asked = Lookups(texts, *table.value)
+                    here = segment_of(asked.keys, segments) // np.uint64(held) == group
+                    ends = np.cumsum(np.bincount(asked.owners[here], minlength=len(texts)))
+                    levels = shared.value.levels(asked.keys[here]).tobytes()
+                    yield pa.RecordBatch.from_arrays([
+                        batch.column("row")[start:start + len(texts)], pa.array([group] * len(texts), pa.int32()),
+                        pa.array([levels[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)], pa.binary()),
+                    ], names=["row", "group", "levels"])
+        return find
+
+    passes = []
+    for group, first in enumerate(range(0, segments, held)):
+        shared = rows.sparkSession.sparkContext.broadcast(CountFilter(filled, first, min(segments, first + held), segments))
+        found = rows.select("row", "text").mapInArrow(look(shared, group), "row long, group int, levels binary")
+        passes.append(found.filter(F.length("levels") > 0).checkpoint())
+        shared.destroy()
+    noted = F.array_sort(F.collect_list(F.struct("group", "levels")))
+    return reduce(DataFrame.unionAll, passes).groupBy("row").agg(noted["levels"].alias("levels"))
+
+
 def score_texts(docs: DataFrame, training: Column, table_words: int = 1 << 21, bits_per_token: int = 6,
                 max_bits: int = 1 << 31, prior: float = 8.0) -> DataFrame:
     """Bigram and unigram log10 probabilities of every row's whole text.
@@ -160,7 +205,8 @@ def score_texts(docs: DataFrame, training: Column, table_words: int = 1 << 21, b
     Null and empty texts are one end token.  Repeated rows each keep a row;
     extra columns are ignored; with nothing to learn from every token has
     probability 1 in the unigram model.  ``table_words`` bounds the table of
-    frequent words, ``max_bits`` the filter.
+    frequent words, ``max_bits`` the part of the filter that a worker holds at
+    once: the texts are read once more for every such part.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
@@ -172,31 +218,38 @@ def score_texts(docs: DataFrame, training: Column, table_words: int = 1 << 21, b
     in_table = F.col("n") > tokens // table_words
     frequent = words.filter(in_table).toPandas().sort_values("key")
 
-    wanted = max(SEGMENT_BITS, tokens * bits_per_token)
-    segments = -(-min(wanted, max_bits) // SEGMENT_BITS)
-    least = max(1, -(-tokens * bits_per_token // max_bits))
-    shared = spark.sparkContext.broadcast((
-        frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64),
-        build_filter(counted(learned, bigrams=True).unionByName(words.filter(~in_table)), segments, least, least)))
+    table = frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
+
+    segments = max(1, -(-tokens * bits_per_token // SEGMENT_BITS))
+    held = max(1, max_bits // SEGMENT_BITS)
+    filled = fill_filter(counted(learned, bigrams=True).unionByName(words.filter(~in_table)), segments,
+                         max(min(segments, held), shuffle_partitions(spark)))
+    rows = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    if segments <= held:
+        shared = spark.sparkContext.broadcast((table, CountFilter(filled, 0, segments, segments)))
+    else:
+        rows = rows.checkpoint()
+        rows = rows.join(levels_by_group(rows, filled, segments, held, spark.sparkContext.broadcast(table)), "row")
+        shared = spark.sparkContext.broadcast((table, None))
     total = tokens + 0.1 * (distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, table_counts, bits = shared.value
-        stored = CountFilter(bits, least)
+        table, stored = shared.value
         for batch in batches:
             for start, texts in text_slices(batch.column("text"), SPLIT_BYTES):
-                hashed, counts = token_hashes(texts)
-                starts = np.cumsum(counts) - counts
-                keys = hashed.view(np.int64)
-                at = np.minimum(np.searchsorted(table, keys), max(0, len(table) - 1))
-                known = table[at] == keys if len(table) else np.zeros(len(keys), bool)
-                exact = np.where(known, table_counts[at] if len(table) else 0, 0)
-                single = exact.astype(float)
-                single[~known] = stored.counts(hashed[~known])
+                asked = Lookups(texts, *table)
+                if stored:
+                    levels = stored.levels(asked.keys)
+                else:
+                    noted = batch.column("levels")[start:start + len(texts)].flatten().to_pylist()
+                    levels = np.empty(len(asked.keys), np.uint8)
+                    order = np.lexsort((segment_of(asked.keys, segments) // np.uint64(held), asked.owners))
+                    levels[order] = np.frombuffer(b"".join(noted), np.uint8)
+                counts, starts, known, exact = asked.counts, asked.starts, asked.known, asked.exact
+                double, single = asked.found(levels)
                 before = np.roll(single, 1)
                 before[starts] = single[starts + counts - 1]
-                pairs, _ = bigram_hashes(hashed, counts)
-                double = np.minimum(stored.counts(pairs), np.minimum(before, single))
+                double = np.minimum(double, np.minimum(before, single))
                 mixed = (double + prior * (single + 0.1) / total) / (before + prior)
                 owner = np.repeat(np.arange(len(texts)), counts)
                 offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, ~known, len(texts)))]).astype(np.int32)
@@ -205,10 +258,10 @@ def score_texts(docs: DataFrame, training: Column, table_words: int = 1 << 21, b
                     pa.array(counts), pa.array(np.add.reduceat(known.astype(np.int64), starts)),
                     pa.array(np.add.reduceat(np.log10((exact + 0.1) / total), starts)),
                     pa.array(np.add.reduceat(np.log10(mixed), starts)),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[~known])),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(asked.tokens.view(np.int64)[~known])),
                 ], names=["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
-    scored = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+    scored = rows.mapInArrow(
         score, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
     ).checkpoint()
     found = scored.select("row", F.explode("rare").alias("key")).join(words, "key").groupBy("row").agg(
