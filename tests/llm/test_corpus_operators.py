@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tagspace.llm import (
     decontamination,
     extraction,
@@ -85,6 +86,14 @@ def test_mix_caps_and_shares_again(spark):
     assert all(0 <= moment <= 1 for row in rows for moment in row["mix_moments"])
 
 
+def test_pipeline_mix_keeps_rows_without_an_id_of_their_own(spark):
+    rows = [(None, f"null {n}", "a") for n in range(3)] + [(7, f"seven {n}", "a") for n in range(4)] + [(8, "eight 0", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == [*docs.columns, "moment"]
+    assert sorted(row["text"] for row in mixed.collect()) == sorted(text for _, text, _ in rows)
+
+
 def test_near_duplicates_match_all_pairs(spark):
     chooser = random.Random(2)
     base = [str(chooser.randrange(60)) for _ in range(40)]
