@@ -172,18 +172,20 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def content_slots(wrapper: list[dict]) -> set[str]:
-    """Paths whose text belongs to the main text.
-
-    Where a host marks articles, all text in them; elsewhere the slots whose
-    text differs between pages.  Text of menus and the like never belongs.
-    """
+    """Paths whose text differs between a host's pages; text of menus and the like never belongs."""
     inside = [slot for slot in wrapper if not slot["path"].endswith("!")]
-    articles = [slot for slot in inside if not ARTICLE.isdisjoint(slot["path"].split("/"))]
-    if articles:
-        return {slot["path"] for slot in articles}
     return {slot["path"] for slot in inside if slot["low"] != slot["high"] or slot["pages"] < 3}
 
 
+def main_blocks(blocks: list[tuple[str, str]], content: set[str]) -> list[str]:
+    """Texts of a page's blocks (path, text) that belong to its main text.
+
+    Where the page marks articles, all text in them; elsewhere the host's content slots.
+    """
+    articles = [words for path, words in blocks if not ARTICLE.isdisjoint(path.split("/"))]
+    return articles or [words for path, words in blocks if path in content]
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url and main text of every page; blocks are parted by line ends.
 
@@ -207,8 +209,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 for wrapper, text in zip(known[start:], texts, strict=False):
                     if wrapper not in content:
                         content[wrapper] = content_slots(json.loads(wrapper or "[]"))
-                    found.append("\n".join(words for path, outside, words in text_blocks(text.decode())
-                                           if not outside and path in content[wrapper]))
+                    blocks = [(path, words) for path, outside, words in text_blocks(text.decode()) if not outside]
+                    found.append("\n".join(main_blocks(blocks, content[wrapper])))
                 rest = [batch.column(name)[start:start + len(texts)] for name in ("page_id", "url")]
                 yield pa.RecordBatch.from_arrays([*rest, pa.array(found, pa.string())], names=["page_id", "url", "text"])
 

@@ -170,6 +170,17 @@ def test_main_text_without_menus(spark):
     assert found == {1: "T&t\nOne two three\nFour five", 2: "", 3: ""}
 
 
+def main_texts(spark, pages):
+    rows = [(at, "http://a.b/", f"<html><body>{page}</body></html>") for at, page in enumerate(pages)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [row["text"] for row in extraction.extract_main_text(table).orderBy("page_id").collect()]
+
+
+def test_main_text_of_pages_without_an_article_beside_others_with_one(spark):
+    pages = ["<article><p>One</article>", "<div><p>Two</div>", "<div><p>Three</div>"]
+    assert main_texts(spark, pages) == ["One", "Two", "Three"]
+
+
 def test_nearest_vectors_match_all_pairs(spark):
     chooser = np.random.default_rng(5)
     vectors = chooser.normal(size=(120, 8))
