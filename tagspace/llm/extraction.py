@@ -17,7 +17,7 @@ import html
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 
 import pandas as pd
@@ -47,6 +47,8 @@ ASIDE_NAME = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|comments?|cookies
 ARTICLE = frozenset(("article", "main"))
 #: Skeletons of one host that one task aligns at first.
 ALIGNED_ROWS = 200
+#: Different page texts that must share a slot's text before it counts as fixed.
+FIXED_TEXTS = 3
 #: Bytes of wrappers that are sent to every task; more are joined by host.
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -112,6 +114,11 @@ def collapse(slots: list[str]) -> list[str]:
     return slots
 
 
+def few(*hashes: Iterable[int]) -> list[int]:
+    """The smallest different hashes, as many as tell whether a slot is fixed."""
+    return sorted({int(value) for values in hashes for value in values})[:FIXED_TEXTS]
+
+
 def align(wrapper: list[dict], other: list[dict]) -> list[dict]:
     """One wrapper that covers both: matching slots merge, the others become optional."""
     merged: list[dict] = []
@@ -119,41 +126,44 @@ def align(wrapper: list[dict], other: list[dict]) -> list[dict]:
     for kind, a, b, c, d in matcher.get_opcodes():
         if kind == "equal":
             merged += [{"path": x["path"], "optional": x["optional"] or y["optional"], "low": min(x["low"], y["low"]),
-                        "high": max(x["high"], y["high"]), "pages": x["pages"] + y["pages"]}
+                        "high": max(x["high"], y["high"]), "texts": few(x["texts"], y["texts"])}
                        for x, y in zip(wrapper[a:b], other[c:d], strict=True)]
         else:
             merged += [{**slot, "optional": True} for slot in [*wrapper[a:b], *other[c:d]]]
     return merged
 
 
-SLOT = "array<struct<path string, optional boolean, low long, high long, pages long>>"
+SLOT = "array<struct<path string, optional boolean, low long, high long, texts array<long>>>"
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """host and wrapper (its slots in page order) for every host.
 
     A slot's low and high are the extreme hashes of its texts: they agree
-    where all pages have the same text.
+    where all pages have the same text.  Its texts are hashes of a few different
+    page texts that it stands in, so copies of a page count once.
     """
 
     def skeletons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[tuple, dict[str, list[int]]] = {}
+        seen: dict[tuple, dict[str, tuple[int, int, list[int]]]] = {}
         for batch in batches:
             hosts = batch.column("host").to_pylist()
             for start, texts in text_slices(batch.column("html")):
                 for host, text in zip(hosts[start:], texts, strict=False):
                     hashes: dict[str, list[int]] = {}
                     slots = []
+                    whole = 0
                     for path, outside, words in text_blocks(text.decode()):
+                        whole = whole if outside else zlib.crc32(words.encode() + b"\n", whole)
                         slot = path + "!" * outside
                         slots.append(slot)
                         hashes.setdefault(slot, []).append(zlib.crc32(words.encode()))
                     known = seen.setdefault((host, *collapse(slots)), {})
                     for slot, found in hashes.items():
-                        low, high, n = known.get(slot, (2**32, -1, 0))
-                        known[slot] = [min(low, *found), max(high, *found), n + 1]
+                        low, high, held = known.get(slot, (2**32, -1, []))
+                        known[slot] = min(low, *found), max(high, *found), few(held, [whole])
         rows = [{"host": host, "wrapper": [
-            {"path": slot, "optional": False, "low": known[slot][0], "high": known[slot][1], "pages": known[slot][2]} for slot in slots]}
+            {"path": slot, "optional": False, "low": known[slot][0], "high": known[slot][1], "texts": known[slot][2]} for slot in slots]}
             for (host, *slots), known in seen.items()]
         yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
@@ -163,7 +173,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             wrapper = other if wrapper is None else align(wrapper, other)
         return pd.DataFrame({"host": group["host"].iloc[:1], "wrapper": [wrapper]})
 
-    slot = pa.struct([("path", pa.string()), ("optional", pa.bool_()), ("low", pa.int64()), ("high", pa.int64()), ("pages", pa.int64())])
+    slot = pa.struct([("path", pa.string()), ("optional", pa.bool_()), ("low", pa.int64()), ("high", pa.int64()), ("texts", pa.list_(pa.int64()))])
     schema = pa.schema([("host", pa.string()), ("wrapper", pa.list_(slot))])
     found = pages.select("host", "html").mapInArrow(skeletons, f"host string, wrapper {SLOT}")
     found = found.withColumn("part", F.pmod(F.xxhash64("wrapper"), F.lit(ALIGNED_ROWS)))
@@ -174,16 +184,18 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def content_slots(wrapper: list[dict]) -> set[str]:
     """Paths whose text differs between a host's pages; text of menus and the like never belongs."""
     inside = [slot for slot in wrapper if not slot["path"].endswith("!")]
-    return {slot["path"] for slot in inside if slot["low"] != slot["high"] or slot["pages"] < 3}
+    return {slot["path"] for slot in inside if slot["low"] != slot["high"] or len(slot["texts"]) < FIXED_TEXTS}
 
 
 def main_blocks(blocks: list[tuple[str, str]], content: set[str]) -> list[str]:
     """Texts of a page's blocks (path, text) that belong to its main text.
 
-    Where the page marks articles, all text in them; elsewhere the host's content slots.
+    Where the page marks articles, all text in them; elsewhere the host's content slots
+    and what stands between them, such as a subheading that all pages share.
     """
     articles = [words for path, words in blocks if not ARTICLE.isdisjoint(path.split("/"))]
-    return articles or [words for path, words in blocks if path in content]
+    slots = [at for at, (path, _) in enumerate(blocks) if path in content]
+    return articles or [words for _, words in blocks[slots[0]:slots[-1] + 1]] if slots else articles
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -181,6 +181,12 @@ def test_main_text_of_pages_without_an_article_beside_others_with_one(spark):
     assert main_texts(spark, pages) == ["One", "Two", "Three"]
 
 
+def test_main_text_of_copies_and_shared_subheadings(spark):
+    assert main_texts(spark, ["<p>Moved"] * 4) == ["Moved"] * 4
+    pages = [f"<h1>Site</h1><div>Start {n}</div><h2>Details</h2><p>End {n}" for n in range(4)]
+    assert main_texts(spark, pages) == [f"Start {n}\nDetails\nEnd {n}" for n in range(4)]
+
+
 def test_nearest_vectors_match_all_pairs(spark):
     chooser = np.random.default_rng(5)
     vectors = chooser.normal(size=(120, 8))
