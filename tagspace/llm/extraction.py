@@ -57,17 +57,22 @@ def text_blocks(page: str) -> Iterator[tuple[str, bool, str]]:
     """Path, whether it lies outside any article text, and text of every block of a page, in order.
 
     Open paragraphs and list items end where the next one starts, whatever
-    inline elements they left open.
+    inline elements they left open.  A name such as with-sidebar may belong to
+    the layout around an article, so it keeps an article out only if the page
+    has had the text of another; an element such as aside always does.
     """
-    stack: list[tuple[str, bool]] = []
+    stack: list[tuple[str, bool, bool]] = []
+    begun = False
     parts: list[str] = []
     at = 0
 
     def block() -> Iterator[tuple[str, bool, str]]:
+        nonlocal begun
         text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
         parts.clear()
         if text:
-            names = [name for name, _ in stack if name not in INLINE]
+            names = [name for name, *_ in stack if name not in INLINE]
+            begun = begun or "article" in names and not stack[-1][1]
             yield "/".join(names), bool(stack) and stack[-1][1], text
 
     for token in TOKEN.finditer(page):
@@ -96,8 +101,9 @@ def text_blocks(page: str) -> Iterator[tuple[str, bool, str]]:
                         break
             named = bare not in ("html", "body", *ARTICLE) and any(
                 ASIDE_NAME.search(" ".join(filter(None, found))) for found in NAMED.findall(token[3] or ""))
-            outside = bare in ASIDE or named or bool(stack) and stack[-1][1]
-            stack.append((bare, outside))
+            closed = bare in ASIDE or named and begun or bool(stack) and stack[-1][2]
+            outside = closed or bare not in ARTICLE and (named or bool(stack) and stack[-1][1])
+            stack.append((bare, outside, closed))
     parts.append(page[at:])
     yield from block()
 

@@ -187,6 +187,13 @@ def test_main_text_of_copies_and_shared_subheadings(spark):
     assert main_texts(spark, pages) == [f"Start {n}\nDetails\nEnd {n}" for n in range(4)]
 
 
+def test_main_text_inside_named_layout_containers(spark):
+    reply = "<div class='comments'><article>Reply</article></div>"
+    pages = [f"<div class='with-sidebar'><main><div id='has-header'><article><p>Text</article></div>{reply}</main><p>Side</div>",
+             "<aside><article>Teaser</article></aside><div class='no-nav'><main>Other</main></div>"]
+    assert main_texts(spark, pages) == ["Text", "Other"]
+
+
 def test_nearest_vectors_match_all_pairs(spark):
     chooser = np.random.default_rng(5)
     vectors = chooser.normal(size=(120, 8))
