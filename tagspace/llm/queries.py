@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tagspace.llm import (
     decontamination,
     extraction,
+    lexical_search,
     licences,
     mixing,
     near_duplicates,
@@ -115,3 +116,8 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page and its length in code points."""
     return extraction.extract_main_text(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return lexical_search.rank_texts(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
