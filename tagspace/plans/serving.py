@@ -8,11 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagspace.operators import catalog
+from tagspace.operators import catalog, neighbours
 from tagspace.operators import explain as ex
 from tagspace.operators import similarity as sim
 from tagspace.operators.requests import valid_requests
+from tagspace.operators.vectors import build_vectors
 from tagspace.plans.inputs import TRUNCATED_VECTORS_CTE, served_vectors, shared_vectors, table
+from tagspace.session import checkpoint_dir
 
 DEFAULT_SEARCH_TEXT = "harbor"
 DEFAULT_TAG_PATTERN = "ghost|&"
@@ -245,14 +247,20 @@ def all_items_top_k(spark: SparkSession, data_dir: str, k: int = 10, vectors_pat
     return sim.all_items_top_k(shared_vectors(spark, data_dir, vectors_path), table(spark, data_dir, "catalogue"), k)
 
 
-def approx_similar_items(spark: SparkSession, data_dir: str, k: int = 10, block_items: int = 2048,
-                         vectors_path: str | None = None) -> DataFrame:
+def approx_similar_items(spark: SparkSession, data_dir: str, k: int = 10, vectors_path: str | None = None,
+                         **index: float | None) -> DataFrame:
     """Approximately the ten nearest catalogued neighbours of every vectorised
-    item, scored in dense blocks and rescored exactly (see
-    :mod:`tagspace.operators.neighbours`)."""
-    from tagspace.operators.neighbours import approx_all_items_top_k
-    return approx_all_items_top_k(shared_vectors(spark, data_dir, vectors_path), table(spark, data_dir, "catalogue"), k,
-                                  block_items=block_items)
+    item, found in a cluster index and scored exactly (see
+    :mod:`tagspace.operators.neighbours` for the parameters in ``index``)."""
+    return neighbours.approx_all_items_top_k(shared_vectors(spark, data_dir, vectors_path), table(spark, data_dir, "catalogue"), k, **index)
+
+
+def approx_similar_items_recall(spark: SparkSession, data_dir: str, scores: str = "clustered_scores", k: int = 10,
+                                **index: float | None) -> DataFrame:
+    """Recall and cost of the cluster index for every item of a score table, to choose its parameters."""
+    checkpoint_dir(spark)
+    vectors = build_vectors(table(spark, data_dir, scores), table(spark, data_dir, "suppressed_tags")).checkpoint()
+    return neighbours.index_recall(vectors, k, **index)
 
 
 ALL_ITEMS_TOP_K_SQL = f"""WITH {TRUNCATED_VECTORS_CTE},

@@ -47,6 +47,7 @@ INPUTS = {
     "catalogue": CATALOGUE,
     "genome_tags": GENOME_TAGS,
     "tag_scores": TAG_SCORES,
+    "clustered_scores": TAG_SCORES,
     "suppressed_tags": SUPPRESSED_TAGS,
     "tag_events": TAG_EVENTS,
     "requests": REQUESTS,
