@@ -55,8 +55,9 @@ def create_unit_vectors(spark: SparkSession, data_dir: str, out_dir: str | None
                         buckets: int | None = None) -> DataFrame:
     """Build and store both vector tables, replacing earlier ones; return the truncated vectors.
 
-    The full vectors (every tag left after suppression) and the truncated
-    vectors are written sorted by item inside each file, so single-item
+    The raw scores are cleaned once, into the full vectors (every tag left
+    after suppression); the truncated vectors are made from the stored full
+    ones.  Both are written sorted by item inside each file, so single-item
     lookups skip row groups by their min/max statistics.  They go to the
     session's table store, or to ``out_dir`` (a folder, or
     ``catalog:<database>`` for catalog tables, which ``buckets`` buckets by
@@ -65,9 +66,9 @@ def create_unit_vectors(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     scores = table(spark, data_dir, "tag_scores")
     suppressed = table(spark, data_dir, "suppressed_tags")
-    replace_table(vec.build_full_vectors(scores, suppressed), FULL_VECTORS_TABLE, root=out_dir,
-                  sort_within=["item_id", "tag"], buckets=buckets)
-    return replace_table(vec.build_vectors(scores, suppressed), VECTORS_TABLE, root=out_dir,
+    full = replace_table(vec.build_full_vectors(scores, suppressed), FULL_VECTORS_TABLE, root=out_dir,
+                         sort_within=["item_id", "tag"], buckets=buckets)
+    return replace_table(vec.truncated_unit_vectors(full.select("item_id", "tag", "score")), VECTORS_TABLE, root=out_dir,
                          sort_within=["item_id", "tag"], buckets=buckets)
 
 

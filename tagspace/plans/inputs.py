@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagspace.operators import vectors as vec
 from tagspace.session import checkpoint_dir
+from tagspace.sources.store import read_stored
 from tagspace.sources.tables import read_input
 
 
@@ -31,7 +32,7 @@ def served_vectors(spark: SparkSession, data_dir: str, vectors_path: str | None
         database = vectors_path[len("catalog:"):].strip(".")
         return spark.table(f"{database}.vectors" if database else "vectors")
     if vectors_path is not None:
-        return spark.read.schema("item_id bigint, tag string, score double, unit_score double").parquet(vectors_path)
+        return read_stored(spark, vectors_path, "item_id bigint, tag string, score double, unit_score double")
     return truncated_vectors(spark, data_dir)
 
 

@@ -113,8 +113,8 @@ SELECT DISTINCT tag_id, tag FROM genome_tags WHERE regexp_matches(tag, '{DEFAULT
 
 
 def most_requested_seed(requests: DataFrame) -> int | None:
-    """The seed of the most requests (ties: smaller id)."""
-    top = requests.where(F.col("seed_id").isNotNull()).groupBy("seed_id").count() \
+    """The seed of the most requests, retries of a request counting once (ties: smaller id)."""
+    top = requests.where(F.col("seed_id").isNotNull()).select("request_id", "seed_id").distinct().groupBy("seed_id").count() \
         .orderBy(F.desc("count"), "seed_id").select("seed_id").first()
     return None if top is None else int(top["seed_id"])
 
@@ -140,7 +140,7 @@ def similar_items(spark: SparkSession, data_dir: str, seed_id: int | None = None
 SIMILAR_ITEMS_SQL = f"""WITH {TRUNCATED_VECTORS_CTE},
 seed AS (
     SELECT seed_id FROM requests WHERE seed_id IS NOT NULL
-    GROUP BY seed_id ORDER BY count(*) DESC, seed_id LIMIT 1
+    GROUP BY seed_id ORDER BY count(DISTINCT request_id) DESC, seed_id LIMIT 1
 ),
 sims AS (
     SELECT s.item_id AS seed_id, c.item_id, 100 * sum(s.unit_score * c.unit_score) AS similarity_score

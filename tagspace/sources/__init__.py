@@ -7,7 +7,7 @@ from tagspace.sources.tables import (
     read_input,
     read_suppressed_tags,
 )
-from tagspace.sources.store import replace_table, table_path, write_csv
+from tagspace.sources.store import read_stored, replace_table, table_path, write_csv
 
 __all__ = [
     "SchemaMismatchError",
@@ -15,6 +15,7 @@ __all__ = [
     "read_declared",
     "read_input",
     "read_suppressed_tags",
+    "read_stored",
     "replace_table",
     "table_path",
     "write_csv",

@@ -1,12 +1,17 @@
 """Sinks: stored tables that jobs replace whole.
 
-Stored tables are Parquet folders under the store root of the session (see
+A stored table is a folder under the store root of the session (see
 :func:`tagspace.session.store_dir`), or under another root given by the
-caller; a root of ``catalog:<database>`` (or ``catalog:``) stores managed
-tables of the session catalog instead (``saveAsTable``).  A replace
-first writes its rows in full to a fresh folder that it creates itself, then
-overwrites the table from there and removes the folder again, so a job whose
-input turns out unreadable leaves the old table untouched.
+caller.  Each replace writes its rows to a new version folder inside it and
+then creates an empty marker file there.  Readers take the newest version that
+has its marker, so the table switches in one step: a job that is stopped at
+any moment leaves the rows of the version before, and jobs that are reading
+these go on undisturbed.  Older versions stay until the owner of the store
+removes them; :func:`old_versions` lists them.
+
+A root of ``catalog:<database>`` (or ``catalog:``) stores each version as a
+managed table of the session catalog instead, behind a view that is switched
+to the new version.
 """
 
 from __future__ import annotations
@@ -18,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tagspace.session import store_dir
 
 CATALOG_PREFIX = "catalog:"
+VERSIONS_FOLDER = "_versions"
+COMPLETE = "_COMPLETE"
 
 
 def table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
@@ -36,23 +43,48 @@ def _hadoop_path(spark: SparkSession, path: str):
     return fs, jpath
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder created earlier in the same call."""
-    fs, jpath = _hadoop_path(spark, path)
-    fs.delete(jpath, True)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _hadoop_path(spark, path)
     return bool(fs.exists(jpath))
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of all version folders of the table at ``path``, oldest first."""
+    fs, folder = _hadoop_path(spark, f"{path}/{VERSIONS_FOLDER}")
+    return sorted(status.getPath().getName() for status in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version of the table at ``path``; None without one."""
+    for version in reversed(_versions(spark, path)):
+        folder = f"{path}/{VERSIONS_FOLDER}/{version}"
+        if path_exists(spark, f"{folder}/{COMPLETE}"):
+            return folder
+    return None
+
+
+def old_versions(spark: SparkSession, name: str, root: str | None = None) -> list[str]:
+    """Folders of a stored table that no new reader opens: replaced versions and unfinished ones."""
+    path = table_path(spark, name, root)
+    current = current_version(spark, path)
+    return [folder for folder in (f"{path}/{VERSIONS_FOLDER}/{version}" for version in _versions(spark, path)) if folder != current]
+
+
+def read_stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The rows of the stored table at ``path``, or of a plain Parquet folder."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(current_version(spark, path) or path)
+
+
+def _mark_complete(spark: SparkSession, folder: str) -> None:
+    fs, marker = _hadoop_path(spark, f"{folder}/{COMPLETE}")
+    fs.create(marker).close()
+
+
 def replace_table(df: DataFrame, name: str, root: str | None = None,
                   sort_within: list[str] | None = None, buckets: int | None = None) -> DataFrame:
     """Replace stored table ``name`` with ``df`` and return a reader of the stored rows.
 
-    The rows are complete in a new private folder before the previous table
-    is touched, so a failure while computing ``df`` leaves it as it was.
     ``sort_within`` orders rows inside each file so Parquet min/max statistics
     let lookups by those columns skip row groups.  ``buckets`` (catalog
     tables only) buckets the table by the first ``sort_within`` column, so
@@ -60,24 +92,33 @@ def replace_table(df: DataFrame, name: str, root: str | None = None,
     shuffling it.
     """
     spark = df.sparkSession
-    in_catalog = root is not None and root.startswith(CATALOG_PREFIX)
-    target = catalog_name(root, name) if in_catalog else table_path(spark, name, root)
-    staging = f"{table_path(spark, '_staging', None if in_catalog else root)}/{name}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
-    source = spark.read.schema(df.schema).parquet(staging)
-    if sort_within:
-        source = source.sortWithinPartitions(*sort_within)
-    if in_catalog:
-        writer = source.write.mode("overwrite").format("parquet")
-        if buckets and sort_within:
-            writer = writer.bucketBy(buckets, sort_within[0]).sortBy(*sort_within)
-        writer.saveAsTable(target)
-    else:
-        source.write.mode("overwrite").parquet(target)
-    _remove_own_folder(spark, staging)
-    if in_catalog:
-        return spark.table(target)
-    return spark.read.schema(source.schema).parquet(target)
+    if root is not None and root.startswith(CATALOG_PREFIX):
+        return _replace_in_catalog(df, catalog_name(root, name), sort_within, buckets)
+    path = table_path(spark, name, root)
+    number = max((int(version.split("-")[0]) for version in _versions(spark, path)), default=0) + 1
+    folder = f"{path}/{VERSIONS_FOLDER}/{number:012d}-{uuid.uuid4().hex}"
+    rows = df.sortWithinPartitions(*sort_within) if sort_within else df
+    try:
+        rows.write.mode("errorifexists").parquet(folder)
+        _mark_complete(spark, folder)
+    except BaseException:
+        # The folder was made by this call and no reader has seen it.
+        fs, unfinished = _hadoop_path(spark, folder)
+        fs.delete(unfinished, True)
+        raise
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def _replace_in_catalog(df: DataFrame, target: str, sort_within: list[str] | None, buckets: int | None) -> DataFrame:
+    spark = df.sparkSession
+    version = f"{target}_{uuid.uuid4().hex}"
+    rows = df.sortWithinPartitions(*sort_within) if sort_within else df
+    writer = rows.write.mode("errorifexists").format("parquet")
+    if buckets and sort_within:
+        writer = writer.bucketBy(buckets, sort_within[0]).sortBy(*sort_within)
+    writer.saveAsTable(version)
+    spark.sql(f"CREATE OR REPLACE VIEW {target} AS SELECT * FROM {version}")
+    return spark.table(target)
 
 
 #: Quotes are doubled and white space at the edges of a value is kept, as common CSV readers expect.

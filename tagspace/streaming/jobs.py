@@ -32,9 +32,9 @@ from pyspark.sql import functions as F
 from tagspace import __version__
 from tagspace.operators.recommend import recommend
 from tagspace.operators.requests import invalid_reason, valid_requests
-from tagspace.plans.inputs import table, truncated_vectors
+from tagspace.plans.inputs import served_vectors, table, truncated_vectors
 from tagspace.plans.recommendations import RECOMMENDATIONS_CTE
-from tagspace.sources.store import path_exists, replace_table, table_path
+from tagspace.sources.store import current_version, path_exists, replace_table, table_path
 from tagspace.streaming.sources import progress_location, read_stream, stream_glob, stream_id
 
 STREAM_RESULT_COLUMNS = ["request_id", "seed_id", "item_id", "similarity_score", "similarity_rank"]
@@ -87,8 +87,8 @@ def stream_recommend_requests(spark: SparkSession, data_dir: str, source: str |
     source = source or stream_glob(data_dir, "requests")
     ident = stream_id(spark, f"recommend_requests-{__version__}", source, data_dir)
     vectors_path = table_path(spark, f"{ident}/vectors")
-    if path_exists(spark, f"{vectors_path}/_SUCCESS"):
-        vectors = spark.read.schema("item_id bigint, tag string, score double, unit_score double").parquet(vectors_path)
+    if current_version(spark, vectors_path):
+        vectors = served_vectors(spark, data_dir, vectors_path)
     else:
         vectors = replace_table(truncated_vectors(spark, data_dir), f"{ident}/vectors", sort_within=["item_id"])
     catalogue = table(spark, data_dir, "catalogue")

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from tagspace.plans import loading
-from tagspace.sources.store import table_path
+from tagspace.sources.store import read_stored, table_path
 from tagspace.sources.tables import SchemaMismatchError, read_suppressed_tags
 
 
@@ -38,7 +38,7 @@ def test_schema_mismatch_fails_and_changes_nothing(spark, data_dir):
     write(spark, bad, "genome_tags", [("x", "a")], "tag_id string, tag string")
     with pytest.raises(SchemaMismatchError):
         loading.load_tag_dictionary(spark, bad)
-    stored = spark.read.parquet(table_path(spark, loading.DICTIONARY_TABLE)).collect()
+    stored = read_stored(spark, table_path(spark, loading.DICTIONARY_TABLE)).collect()
     assert [(r.tag_id, r.tag) for r in stored] == [(1, "a")]
 
 
@@ -52,7 +52,7 @@ def test_tag_scores_rejects_unusable_rows(spark, data_dir):
     write(spark, data_dir, "tag_scores", rows, "item_id long, tag string, score double")
     kept = sorted(tuple(r) for r in loading.load_tag_scores(spark, data_dir).collect())
     assert kept == [(1, "a", 0.6), (2, "a", 0.25)]
-    rejects = spark.read.parquet(table_path(spark, loading.SCORE_REJECTS_TABLE)).collect()
+    rejects = read_stored(spark, table_path(spark, loading.SCORE_REJECTS_TABLE)).collect()
     assert sorted(r.tag for r in rejects) == ["b", "c"]
 
 
@@ -73,7 +73,7 @@ def test_load_requests_quarantines(spark, data_dir):
     write(spark, data_dir, "requests", rows, schema)
     stored = loading.load_requests(spark, data_dir).collect()
     assert [(r.request_id, r.k, r.boost) for r in stored] == [(1, 10, [])]
-    quarantine = spark.read.parquet(table_path(spark, loading.REQUEST_QUARANTINE_TABLE)).collect()
+    quarantine = read_stored(spark, table_path(spark, loading.REQUEST_QUARANTINE_TABLE)).collect()
     assert sorted(r.request_id for r in quarantine) == [2, 3]
 
 
@@ -102,7 +102,7 @@ def test_unparseable_text_input_changes_nothing(spark, data_dir):
         out.write('{"item_id": "not a number", "title": "x"}\n')
     with pytest.raises(Exception):
         loading.load_catalogue(spark, bad, fmt="json")
-    stored = spark.read.parquet(table_path(spark, loading.ITEMS_TABLE)).collect()
+    stored = read_stored(spark, table_path(spark, loading.ITEMS_TABLE)).collect()
     assert [(r.item_id, r.title) for r in stored] == [(7, "kept")]
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from fixtures import catalogue, scores
 from tagspace.operators import neighbours as nb
 from tagspace.operators import similarity as sim
 from tagspace.operators import vectors as vec
-from tagspace.plans import inputs
+from tagspace.plans import inputs, serving
 
 
 def recall_and_scores(exact_rows, approx_rows):
@@ -44,3 +45,29 @@ def test_sample_tables_recall_and_exact_scores(spark, sf001):
     for r in approx:
         ranks.setdefault(r.seed_id, []).append(r.similarity_rank)
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in ranks.values())
+
+
+def test_index_recall_and_cost_on_grouped_items(spark, testdata_root):
+    """Most true neighbours are found while few items are compared, also when lists are split into small blocks."""
+    folder = f"{testdata_root}/sf0.01"
+    rows = {r.seed_id: r for r in serving.approx_similar_items_recall(spark, folder, block_items=16).collect()}
+    v = vec.build_vectors(inputs.table(spark, folder, "clustered_scores"), inputs.table(spark, folder, "suppressed_tags"))
+    table = v.toPandas().pivot(index="item_id", columns="tag", values="unit_score").fillna(0.0)
+    assert set(rows) == set(table.index)
+    scores = (100 * table.to_numpy() @ table.to_numpy().T).round(9)
+    ids = list(table.index)
+    for at, seed in enumerate(ids):
+        scores[at, at] = -1
+        last = np.sort(scores[at])[-10]
+        returned = [scores[at, ids.index(item)] for item in rows[seed].returned_items]
+        assert (rows[seed].exact_n, rows[seed].found_n) == (10, sum(score >= last - 1e-8 for score in returned))
+        assert len(returned) == 10 and returned == pytest.approx(sorted(returned, reverse=True), abs=1e-8)
+    assert sum(r.found_n for r in rows.values()) >= 0.9 * sum(r.exact_n for r in rows.values())
+    assert sum(r.compared_n for r in rows.values()) <= 0.5 * len(rows) ** 2
+
+
+def test_index_without_shared_tags_or_items(spark):
+    v = vec.truncated_unit_vectors(vec.clean_scores(scores(spark, [(1, "a", 0.9), (2, "b", 0.9), (3, "b", 0.7)])))
+    rows = {r.seed_id: (r.exact_n, r.returned_items, r.found_n, r.recall) for r in nb.index_recall(v).collect()}
+    assert rows == {1: (0, [], 0, None), 2: (1, [3], 1, 1.0), 3: (1, [2], 1, 1.0)}
+    assert nb.index_recall(v.limit(0)).collect() == nb.approx_all_items_top_k(v.limit(0), catalogue(spark)).collect() == []

@@ -117,3 +117,17 @@ def test_command_line_writes_a_job_result(spark, sf0001, capsys):
     assert written == direct and written
     assert main(["list"]) == 0
     assert "recommend_requests" in capsys.readouterr().out
+
+
+def test_default_seed_counts_a_retried_request_once(spark):
+    rows = [(1, 7)] * 5 + [(2, 9), (3, 9), (4, None), (5, None), (6, None)]
+    assert serving.most_requested_seed(spark.createDataFrame(rows, "request_id long, seed_id long")) == 9
+
+
+def test_both_vector_tables_come_from_one_scan_of_the_scores(spark, sf0001, tmp_path):
+    from tagspace.plans import build
+    from tagspace.sources.store import read_stored
+    stored = build.create_unit_vectors(spark, sf0001, out_dir=str(tmp_path))
+    assert "tag_scores" not in physical(stored)
+    full = read_stored(spark, f"{tmp_path}/{build.FULL_VECTORS_TABLE}")
+    assert sorted(map(repr, full.collect())) == sorted(map(repr, inputs.full_vectors(spark, sf0001).collect()))

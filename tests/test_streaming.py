@@ -41,7 +41,7 @@ def test_stream_popularity_equals_batch(spark, inputs):
 
 def test_stored_vectors_serve_the_same_answers(spark, inputs):
     from tagspace.plans import build, serving
-    from tagspace.sources.store import table_path
+    from tagspace.sources.store import read_stored, table_path
     build.create_unit_vectors(spark, inputs)
     stored = table_path(spark, build.VECTORS_TABLE)
     cols = ["item_id", "similarity_score", "similarity_rank"]
