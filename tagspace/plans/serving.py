@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tagspace.operators import catalog, neighbours
 from tagspace.operators import explain as ex
 from tagspace.operators import similarity as sim
+from tagspace.operators import shelves as sh
+from tagspace.operators import users
 from tagspace.operators.requests import valid_requests
 from tagspace.operators.vectors import build_vectors
 from tagspace.plans.inputs import TRUNCATED_VECTORS_CTE, served_vectors, shared_vectors, table
@@ -376,3 +378,27 @@ edited AS (
 SELECT request_id, seed_id, tag, score,
        score / sqrt(sum(score * score) OVER (PARTITION BY request_id)) AS unit_score
 FROM edited"""
+
+
+def item_shelves(spark: SparkSession, data_dir: str, shelves: int = 20, vectors_path: str | None = None) -> DataFrame:
+    """The whole catalogue on labelled shelves of similar items, to browse without a seed."""
+    vectors = shared_vectors(spark, data_dir, vectors_path)
+    return sh.item_shelves(sim.candidate_vectors(vectors, table(spark, data_dir, "catalogue")), shelves)
+
+
+def suggest_critiques(spark: SparkSession, data_dir: str, k: int = 10, vectors_path: str | None = None) -> DataFrame:
+    """The "more like" tags to offer first for every item: those its ten nearest neighbours have and it lacks."""
+    vectors = shared_vectors(spark, data_dir, vectors_path)
+    return users.suggest_critiques(vectors, sim.all_items_top_k(vectors, table(spark, data_dir, "catalogue")), k)
+
+
+SUGGEST_CRITIQUES_SQL = f"""WITH near AS ({ALL_ITEMS_TOP_K_SQL}),
+{TRUNCATED_VECTORS_CTE},
+support AS (
+    SELECT near.seed_id, v.tag, sum(v.unit_score) AS support FROM near JOIN v USING (item_id)
+    WHERE NOT EXISTS (SELECT 1 FROM v own WHERE own.item_id = near.seed_id AND own.tag = v.tag)
+    GROUP BY 1, 2
+)
+SELECT seed_id, tag, support,
+       row_number() OVER (PARTITION BY seed_id ORDER BY round(support, 9) DESC, tag) AS suggestion_rank
+FROM support QUALIFY suggestion_rank <= 10"""
