@@ -44,26 +44,32 @@ def _hot_signatures(signed: DataFrame) -> DataFrame | None:
     return F.broadcast(hot) if has_at_most(hot, HOT_SIGNATURES) else hot
 
 
-def fan_out(signed: DataFrame, rankings: DataFrame) -> DataFrame:
-    """Each request's share of its signature's ranking (ranks up to its own ``k``).
+def per_request(signed: DataFrame, rows: DataFrame, *carry: str) -> DataFrame:
+    """The rows of each request's signature, with the request's id and its ``carry`` columns.
 
     A signature asked by very many requests is a hot key of this join.  Its
     requests are spread over several salts (a hash of the request id) and its
-    few ranking rows (at most ``k``) are copied once per salt, so no task
-    receives all of its requests; other signatures keep one salt.  Adaptive
-    execution's skew-join split still covers moderate skew below the threshold.
+    rows, which no number of requests makes more, are copied once per salt, so
+    no task receives all of its requests; other signatures keep one salt.
+    Adaptive execution's skew-join split still covers moderate skew below the
+    threshold.  All that depends on the signature alone is joined to ``rows``
+    beforehand, so that requests meet a signature's rows in this one join.
     """
-    requests = signed.select("request_id", *SIGNATURE, F.col("k").alias("_k"))
+    requests = signed.select("request_id", *SIGNATURE, *carry)
     hot = _hot_signatures(signed)
     if hot is None:
-        return requests.join(rankings, SIGNATURE).where(F.col("similarity_rank") <= F.col("_k")).drop("_k")
+        return requests.join(rows, SIGNATURE)
     salts = F.coalesce(F.col("_salts"), F.lit(1))
     requests = requests.join(hot, SIGNATURE, "left").withColumn(
         "_salt", F.pmod(F.xxhash64("request_id"), salts).cast("int")).drop("_salts")
-    copies = rankings.join(hot, SIGNATURE, "left").withColumn(
+    copies = rows.join(hot, SIGNATURE, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
-    return requests.join(copies, SIGNATURE + ["_salt"]).where(F.col("similarity_rank") <= F.col("_k")) \
-        .drop("_k", "_salt")
+    return requests.join(copies, SIGNATURE + ["_salt"]).drop("_salt")
+
+
+def fan_out(signed: DataFrame, rankings: DataFrame) -> DataFrame:
+    """Each request's share of its signature's ranking (ranks up to its own ``k``)."""
+    return per_request(signed, rankings, "k").where(F.col("similarity_rank") <= F.col("k")).drop("k")
 
 
 def recommend(vectors: DataFrame, catalogue: DataFrame, requests: DataFrame) -> DataFrame:
@@ -83,9 +89,8 @@ def request_vectors(vectors: DataFrame, requests: DataFrame, critiqued_only: boo
     signed = with_signature(requests)
     if critiqued_only:
         signed = signed.where(is_critiqued())
-    sigs = signed.select(*SIGNATURE).distinct()
-    vecs = sim.signature_vectors(vectors, sigs)
-    return signed.select("request_id", *SIGNATURE).join(vecs, SIGNATURE).select(
+    vecs = sim.signature_vectors(vectors, signed.select(*SIGNATURE).distinct())
+    return per_request(signed, vecs).select(
         "request_id", "seed_id", "tag", "score", "unit_score")
 
 
@@ -102,9 +107,8 @@ def _signature_explanations(vectors: DataFrame, catalogue: DataFrame,
 
 
 def _fan_out_explanations(signed: DataFrame, explained: DataFrame, rankings: DataFrame) -> DataFrame:
-    """Each request's explanation rows: its share of its signature's ranking."""
-    per_request = fan_out(signed, rankings).select("request_id", *SIGNATURE, "item_id")
-    return per_request.join(explained, SIGNATURE + ["item_id"])
+    """Each request's explanation rows: those of its share of its signature's ranking."""
+    return fan_out(signed, rankings.join(explained, SIGNATURE + ["item_id"]))
 
 
 def explain_recommendations(vectors: DataFrame, catalogue: DataFrame, requests: DataFrame) -> DataFrame:

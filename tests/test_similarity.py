@@ -166,3 +166,24 @@ def test_item_exposure_counts_and_zeros(spark, vectors):
     for item, row in got.items():
         assert row.times_ranked_first == firsts.get(item, 0)
         assert row.share_of_requests == pytest.approx(row.times_recommended / 10)
+
+
+def test_a_dominant_signature_is_spread_with_all_its_rows(spark, vectors):
+    """Nine tenths of the requests ask the same critiqued question; explanations, labels and vectors stay whole."""
+    from tagspace.session import HOT_CONF
+    cases = [(1, ["c"], ["a"], [])] * 90 + [case for case in CRITIQUE_CASES if case[0] != 99]
+    asked = valid_requests(requests(spark, cases)).checkpoint()
+    jobs = [
+        lambda: rec.explain_recommendations(vectors, catalogue(spark), asked),
+        lambda: rec.explanation_report(vectors, catalogue(spark), asked),
+        lambda: rec.request_vectors(vectors, asked),
+    ]
+    plain = [sorted(map(repr, job().collect())) for job in jobs]
+    spark.conf.set(HOT_CONF, "20")
+    try:
+        spread = [job() for job in jobs]
+        assert all("_salt" in df._jdf.queryExecution().optimizedPlan().toString() for df in spread)
+        assert [sorted(map(repr, df.collect())) for df in spread] == plain
+    finally:
+        spark.conf.unset(HOT_CONF)
+    assert len(plain[2]) >= 90 * 3
