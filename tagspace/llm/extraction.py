@@ -4,8 +4,10 @@ A page is a stream of tags and text.  Two streams of one host are aligned: what
 both have is fixed, a run that repeats becomes a repeated group, what one of
 them lacks becomes an optional group, and differing text becomes a slot.  The
 result, a regular expression without alternatives, is aligned with the next
-stream until all are covered.  Slots below an article hold its text; slots in
-menus, headers, footers, adverts and the like are left out.
+stream until all are covered.  Slots in menus, headers, footers, adverts and the
+like are left out.  Of the others, a page's main text reaches from the first slot
+that differs between pages to the last one; where the page marks articles, only
+their slots count.
 
 Pages are first reduced to their skeletons, of which a host has few, so a host
 with any number of pages is read by many tasks and only distinct skeletons meet.
@@ -17,8 +19,10 @@ import html
 import json
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -40,10 +44,15 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins
 #: Elements without content, which never close.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that are not part of an article.
-ASIDE = frozenset("nav header footer aside form head title button select dialog menu figcaption iframe".split())
-#: Words in class, id or role names of such elements.
-ASIDE_NAME = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|comments?|cookies?|footer|header|menu|nav\w*|notice|popup|"
-                        r"promo\w*|related|share|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+ASIDE = frozenset("nav header footer aside form head title button select dialog menu iframe".split())
+#: Parts that class, id or role names of such elements consist of.  A name with any other part, such as
+#: market-share or with-sidebar, tells nothing.
+ASIDE_WORD = re.compile(r"ads?|advert\w*|banners?|comments?|cookies?|footer|header|menu|nav\w*|notices?|popups?|promo\w*|related|"
+                        r"share|sidebar|social|sponsor\w*|subscribe|widgets?", re.I)
+LAYOUT_WORD = re.compile(r"area|bar|block|bottom|box|buttons?|container|content|inner|items?|left|links?|list|main|outer|posts?|right|"
+                         r"section|site|slot|top|unit|wrap(?:per)?|\d*", re.I)
+#: Elements that hold text of their own; what they are called tells nothing either.
+TEXTUAL = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd td th figcaption blockquote pre".split())
 ARTICLE = frozenset(("article", "main"))
 #: Skeletons of one host that one task aligns at first.
 ALIGNED_ROWS = 200
@@ -53,27 +62,64 @@ FIXED_TEXTS = 3
 MAX_BROADCAST_BYTES = 64 << 20
 
 
-def text_blocks(page: str) -> Iterator[tuple[str, bool, str]]:
-    """Path, whether it lies outside any article text, and text of every block of a page, in order.
+def named_aside(attributes: str) -> bool:
+    """Whether a class, id or role among an element's attributes names a part outside any article."""
+    for found in NAMED.findall(attributes):
+        for name in " ".join(found).split():
+            parts = re.split("[_-]", name)
+            if any(map(ASIDE_WORD.fullmatch, parts)) and all(ASIDE_WORD.fullmatch(part) or LAYOUT_WORD.fullmatch(part) for part in parts):
+                return True
+    return False
+
+
+class Open(NamedTuple):
+    """An open element: its path, what lies around it, and the depth of the paragraph or item that a new one would end."""
+
+    name: str
+    path: int = 0
+    article: bool = False
+    outside: bool = False
+    closed: bool = False
+    paragraph: int = 0
+    item: int = 0
+
+
+class Block(NamedTuple):
+    path: str
+    article: bool
+    outside: bool
+    text: str
+
+
+def text_blocks(page: str) -> Iterator[Block]:
+    """Path, whether it lies in an article or outside any article text, and text of every block of a page, in order.
 
     Open paragraphs and list items end where the next one starts, whatever
-    inline elements they left open.  A name such as with-sidebar may belong to
+    inline elements they left open.  A name such as sidebar may belong to
     the layout around an article, so it keeps an article out only if the page
     has had the text of another; an element such as aside always does.
+
+    Paths are checksums carried along, and elements know what a closing or a
+    new tag would end, so time grows in line with the page however deep it is.
     """
-    stack: list[tuple[str, bool, bool]] = []
+    stack = [Open("")]
+    opened: Counter[str] = Counter()
     begun = False
     parts: list[str] = []
     at = 0
 
-    def block() -> Iterator[tuple[str, bool, str]]:
+    def block() -> Iterator[Block]:
         nonlocal begun
         text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
         parts.clear()
         if text:
-            names = [name for name, *_ in stack if name not in INLINE]
-            begun = begun or "article" in names and not stack[-1][1]
-            yield "/".join(names), bool(stack) and stack[-1][1], text
+            top = stack[-1]
+            begun = begun or top.article and not top.outside
+            yield Block(f"{top.path:x}" + "!" * top.outside, top.article, top.outside, text)
+
+    def close(depth: int) -> None:
+        opened.subtract(element.name for element in stack[depth:])
+        del stack[depth:]
 
     for token in TOKEN.finditer(page):
         parts.append(page[at:token.start()])
@@ -87,23 +133,24 @@ def text_blocks(page: str) -> Iterator[tuple[str, bool, str]]:
         elif bare == "br":
             parts.append(" ")
         if name != bare:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == bare:
-                    del stack[depth:]
-                    break
+            if opened[bare] > 0:
+                depth = len(stack) - 1
+                while stack[depth].name != bare:
+                    depth -= 1
+                close(depth)
         elif bare not in VOID:
-            if bare in ("p", "li"):
-                for depth in range(len(stack) - 1, -1, -1):
-                    if stack[depth][0] == bare:
-                        del stack[depth:]
-                        break
-                    if stack[depth][0] not in INLINE and stack[depth][0] != "p":
-                        break
-            named = bare not in ("html", "body", *ARTICLE) and any(
-                ASIDE_NAME.search(" ".join(filter(None, found))) for found in NAMED.findall(token[3] or ""))
-            closed = bare in ASIDE or named and begun or bool(stack) and stack[-1][2]
-            outside = closed or bare not in ARTICLE and (named or bool(stack) and stack[-1][1])
-            stack.append((bare, outside, closed))
+            ended = stack[-1].paragraph if bare == "p" else stack[-1].item if bare == "li" else 0
+            if ended:
+                close(ended)
+            top, depth, inline = stack[-1], len(stack), bare in INLINE
+            named = bare not in ("html", "body", *ARTICLE, *TEXTUAL) and named_aside(token[3] or "")
+            closed = bare in ASIDE or named and begun or top.closed
+            outside = closed or bare not in ARTICLE and (named or top.outside)
+            stack.append(Open(
+                bare, top.path if inline else zlib.crc32(f"/{bare}".encode(), top.path), top.article or bare in ARTICLE, outside, closed,
+                depth if bare == "p" else top.paragraph if inline else 0,
+                depth if bare == "li" else top.item if inline or bare == "p" else 0))
+            opened[bare] += 1
     parts.append(page[at:])
     yield from block()
 
@@ -159,9 +206,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
                     hashes: dict[str, list[int]] = {}
                     slots = []
                     whole = 0
-                    for path, outside, words in text_blocks(text.decode()):
+                    for slot, _, outside, words in text_blocks(text.decode()):
                         whole = whole if outside else zlib.crc32(words.encode() + b"\n", whole)
-                        slot = path + "!" * outside
                         slots.append(slot)
                         hashes.setdefault(slot, []).append(zlib.crc32(words.encode()))
                     known = seen.setdefault((host, *collapse(slots)), {})
@@ -193,15 +239,19 @@ def content_slots(wrapper: list[dict]) -> set[str]:
     return {slot["path"] for slot in inside if slot["low"] != slot["high"] or len(slot["texts"]) < FIXED_TEXTS}
 
 
-def main_blocks(blocks: list[tuple[str, str]], content: set[str]) -> list[str]:
-    """Texts of a page's blocks (path, text) that belong to its main text.
+def main_text(blocks: Iterable[Block], content: set[str]) -> str:
+    """The main text of a page: its blocks from the first of the host's content slots to the last.
 
-    Where the page marks articles, all text in them; elsewhere the host's content slots
-    and what stands between them, such as a subheading that all pages share.
+    What stands between them belongs to it, such as a subheading that all
+    pages share; what all pages repeat before or after them does not.  Where
+    the page marks articles, only blocks in these count, and all of them if
+    they have no content slot.
     """
-    articles = [words for path, words in blocks if not ARTICLE.isdisjoint(path.split("/"))]
-    slots = [at for at, (path, _) in enumerate(blocks) if path in content]
-    return articles or [words for _, words in blocks[slots[0]:slots[-1] + 1]] if slots else articles
+    inside = [block for block in blocks if not block.outside]
+    articles = [block for block in inside if block.article]
+    kept = articles or inside
+    slots = [at for at, block in enumerate(kept) if block.path in content]
+    return "\n".join(block.text for block in (kept[slots[0]:slots[-1] + 1] if slots else articles))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -227,8 +277,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 for wrapper, text in zip(known[start:], texts, strict=False):
                     if wrapper not in content:
                         content[wrapper] = content_slots(json.loads(wrapper or "[]"))
-                    blocks = [(path, words) for path, outside, words in text_blocks(text.decode()) if not outside]
-                    found.append("\n".join(main_blocks(blocks, content[wrapper])))
+                    found.append(main_text(text_blocks(text.decode()), content[wrapper]))
                 rest = [batch.column(name)[start:start + len(texts)] for name in ("page_id", "url")]
                 yield pa.RecordBatch.from_arrays([*rest, pa.array(found, pa.string())], names=["page_id", "url", "text"])
 

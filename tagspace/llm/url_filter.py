@@ -1,8 +1,8 @@
 """Allow and block lists for URLs: a blocked Bloom filter before an exact hash join.
 
 A listed URL is a host with a path prefix and covers all subdomains and longer
-paths.  Each page's URL is looked up under every host suffix and every prefix
-length that the list has.  Most of these keys are unlisted; a Bloom filter whose
+paths.  Each page's URL is looked up under every host suffix of as many labels
+and every path prefix of as many characters as the list has.  Most of these keys are unlisted; a Bloom filter whose
 words are joined by broadcast drops them where they are made, and an exact join
 with the list removes what passed it by chance.  All steps are SQL expressions.
 """
@@ -52,15 +52,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     """
     checkpoint_dir(pages.sparkSession)
     listed = rules.filter("host is not null and path is not null and verdict is not null").groupBy(
-        F.concat("host", "path").alias("key"), F.length("host").alias("host_size")).agg(F.min("verdict").alias("verdict"))
+        F.concat("host", "path").alias("key"), F.length("host").alias("host_size")).agg(
+        F.min("verdict").alias("verdict"), F.max(F.size(F.split("host", r"\."))).alias("labels"))
     sizes = rules.select(F.length("path")).filter("length(path) is not null").distinct().collect()
-    words = max(1, min(MAX_WORDS, -(-listed.count() // KEYS_PER_WORD)))
+    n_listed, most_labels = listed.agg(F.count("*"), F.max("labels")).first()
+    words = max(1, min(MAX_WORDS, -(-n_listed // KEYS_PER_WORD)))
     bloom = with_filter_bits(listed.select("key"), words).groupBy("word").agg(F.bit_or("bits").alias("held"))
 
     urls = pages.select(F.monotonically_increasing_id().alias("row"), "page_id",
                         url_part(F.col("url"), 1).alias("host"), url_part(F.col("url"), 2).alias("path")).checkpoint()
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda at: F.array_join(F.slice(labels, at, F.size(labels)), "."))
+    # Only suffixes with as many labels as a listed host can match, however long the host is.
+    suffixes = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in range(1, (most_labels or 1) + 1))))
     prefixes = F.array_compact(F.array(*(
         F.when(F.length("path") >= size, F.substring("path", 1, size)) for (size,) in sizes))) if sizes else F.array().cast("array<string>")
     keys = urls.select("row", "path", F.explode_outer(suffixes).alias("suffix"), prefixes.alias("prefixes")).select(
@@ -68,7 +70,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         "row", F.concat("suffix", "prefix").alias("key"), F.length("suffix").alias("host_size"))
     possible = with_filter_bits(keys, words).join(F.broadcast(bloom), "word").filter(
         F.col("held").bitwiseAND(F.col("bits")) == F.col("bits")).select("row", "key", "host_size")
-    fitting = possible.join(listed, ["key", "host_size"]).groupBy("row").agg(
+    fitting = possible.join(listed.drop("labels"), ["key", "host_size"]).groupBy("row").agg(
         F.max_by(F.struct("key", "verdict"), F.struct(F.length("key"), "host_size")).alias("best"))
     return urls.join(fitting, "row", "left").select(
         "page_id", "host", "path", F.col("best.key").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
