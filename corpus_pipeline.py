@@ -40,10 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     Rows get a stored key first, as a doc_id may be missing or stand in several rows.
     """
     keyed = f"{checkpoint_dir(spark)}/keyed-{uuid.uuid4()}"
-    docs.withColumn("mix_row", F.monotonically_increasing_id()).write.parquet(keyed)
+    row = mixing.free_name(docs.columns, "mix_row")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(keyed)
     docs = spark.read.parquet(keyed)
-    mix = mixing.training_mix(docs, source_schedule(docs), count_words(F.col("text")), row_key="mix_row")
-    return mixing.in_training_order(docs, sized(mix.filter("mix_repeats > 0").select("mix_row", "mix_moments")), "mix_row")
+    mix = mixing.training_mix(docs, source_schedule(docs), count_words(F.col("text")), row_key=row)
+    return mixing.in_training_order(docs, sized(mix.filter("mix_repeats > 0").select(row, "mix_moments")), row)
 
 
 STAGES = [
