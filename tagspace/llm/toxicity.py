@@ -31,7 +31,11 @@ LOOK_ALIKES = str.maketrans("αβεικνορτυχабвеікмнорѕтух
 #: Digits and signs used for letters.
 SUBSTITUTES = str.maketrans("0134578@$!", "oieastbasi")
 OTHER_ALPHABET = re.compile("[Ͱ-ԯ]")
-INSIDE_WORD = re.compile(r"[0134578@$!]+(?=[^\W\d_])")
+#: Substitutes before a letter, or after one at the end of a word, where "!" ends a sentence instead.
+INSIDE_WORD = re.compile(r"[0134578@$!]+(?=[^\W\d_])|(?<=[^\W\d_])[0134578@$]+(?!\w)")
+#: Full-width forms of the ASCII characters stand in the same order.
+FULL_WIDTH = {code + 0xFEE0: code for code in range(0x21, 0x7F)}
+WIDE = re.compile("[\uff01-\uff5e]")
 WORD = re.compile(r"[^\W\d_]+")
 #: Phrases in which a lexicon word is harmless.
 EXCEPTIONS = ("trash can", "trash bin", "class clown", "clown fish", "sore loser", "pond scum")
@@ -40,6 +44,8 @@ STEM = range(3, 11)
 
 def fold(text: str) -> str:
     """Lower case, with look-alike letters and substituted digits undone."""
+    if WIDE.search(text):
+        text = text.translate(FULL_WIDTH)
     text = text.lower()
     if OTHER_ALPHABET.search(text):
         text = text.translate(LOOK_ALIKES)
@@ -84,8 +90,12 @@ def features(text: str, automaton: ahocorasick.Automaton) -> tuple[float, ...]:
     return 1.0, np.log1p(total), np.log1p(1000 * total / (length + 20)), np.log1p(len(bad)), np.log(length)
 
 
-def learn_lexicon(labelled: DataFrame, least_texts: int = 8, least_weight: float = 1.0, terms: int = 5000) -> dict[str, float]:
-    """Log odds of word beginnings in toxic against clean texts, for at most ``terms`` stems."""
+def learn_lexicon(labelled: DataFrame, least_texts: int = 8, least_weight: float = 1.0, sure: float = 3.0) -> dict[str, float]:
+    """Log odds of word beginnings in toxic against clean texts.
+
+    All stems count that stand in at least ``least_texts`` texts and whose odds
+    exceed ``least_weight`` and ``sure`` times their standard error.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter(), Counter()
@@ -107,13 +117,13 @@ def learn_lexicon(labelled: DataFrame, least_texts: int = 8, least_weight: float
     if totals is None or not totals["clean"] or not totals["toxic"]:
         return {}
     odds = F.log((F.col("toxic") + 0.5) / (totals["toxic"] + 1)) - F.log((F.col("clean") + 0.5) / (totals["clean"] + 1))
-    weighed = counts.filter(f"stem <> '' and clean + toxic >= {least_texts}").withColumn("weight", odds)
-    stems = weighed.filter(F.col("weight") >= least_weight).orderBy(F.desc(F.col("toxic") * F.col("weight")), "stem").limit(terms)
-    found = {row["stem"]: row["weight"] for row in stems.collect()}
+    weighed = counts.filter(f"stem <> '' and clean + toxic >= {least_texts}").withColumn("weight", odds).withColumn(
+        "telling", (odds >= least_weight) & (odds >= sure * F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))))
+    found = {row["stem"]: row["weight"] for row in weighed.filter("telling").collect()}
     # Longer words that are no sign of toxicity although they start with a stem that is one.
     starts = sorted({stem[:STEM.start] for stem in found})
-    harmless = weighed.filter((F.col("weight") < least_weight) & F.col("stem").substr(1, STEM.start).isin(starts)).orderBy(
-        F.desc("clean"), "stem").limit(terms)
+    begun = labelled.sparkSession.createDataFrame([(start,) for start in starts], "start string")
+    harmless = weighed.filter("not telling").join(begun, F.col("stem").substr(1, STEM.start) == F.col("start"), "left_semi")
     found.update({row["stem"]: 0.0 for row in harmless.collect()
                   if any(row["stem"][:size] in found for size in range(STEM.start, len(row["stem"])))})
     return found

@@ -142,7 +142,8 @@ def test_language_model_keeps_all_counts_in_a_filter_read_in_groups(spark):
 def test_toxicity_sees_through_substitutes():
     model = toxicity.ToxicityModel({"idiot": 3.0, "trash": 2.0}, toxicity.EXCEPTIONS)
     weight = lambda text: toxicity.features(text, model.automaton())[1]
-    assert weight("you 1d10t") == weight("you іdiot") > 0
+    wide = "".join(chr(ord(letter) + 0xFEE0) for letter in "IDIOT")
+    assert weight("you 1d10t") == weight("you іdiot") == weight("you idio7") == weight(f"you {wide}") > 0
     assert weight("a trash can") == 0 < weight("what trash")
 
 
