@@ -109,7 +109,8 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 5, list_rows: in
     The index is fitted on at most ``max_sample`` vectors with about
     ``list_rows`` vectors per list.  A vector joins up to ``replicas`` lists
     whose centroids are at most ``border`` times as far as its nearest; a query
-    reads lists up to ``reach`` times as far, and at most ``max_share`` of all.
+    reads lists up to ``reach`` times as far, and at most ``max_share`` of all,
+    but as many as hold ``k`` other vectors.
     """
     spark = vectors.sparkSession
     checkpoint_dir(spark)
@@ -126,26 +127,37 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 5, list_rows: in
     sample = unit(np.stack([np.asarray(vector, float) for vector in sample]))
     graph = spark.sparkContext.broadcast(CentroidGraph(balanced_centroids(sample, min(lists, len(sample)))))
 
-    def near_lists(width: int, ratio: float):
+    def near_lists(width: int, ratio: float, sizes: np.ndarray | None = None, least: int = 0):
+        """Lists up to ``ratio`` times as far as the nearest, and further ones until they hold ``least`` rows."""
         def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 if len(batch):
                     found, cosines = graph.value.search(unit(np.stack(batch["vector"].to_list())), width)
                     within = 1 - cosines <= ratio * (1 - cosines[:, :1]) + 1e-9
+                    if sizes is not None:
+                        before = np.cumsum(sizes[found], axis=1) - sizes[found]
+                        within |= before < least
+                        if (before[:, -1] + sizes[found[:, -1]] < least).any():
+                            found, within = np.tile(np.arange(len(sizes)), (len(found), 1)), np.ones((len(found), len(sizes)), bool)
                     yield batch.assign(lists=[row[keep] for row, keep in zip(found, within, strict=True)])
         return choose
 
     schema = "vector array<double>, ids array<long>, lists array<int>"
     postings = classes.mapInPandas(near_lists(replicas, border), schema).select(
         F.explode("lists").alias("list"), "vector", "ids").checkpoint()
-    parts = F.broadcast(postings.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts")))
+    held = postings.groupBy("list").agg(F.count("*").alias("n")).toPandas()
+    sizes = np.zeros(len(graph.value.centroids), np.int64)
+    sizes[held["list"]] = held["n"]
+    parts = F.broadcast(spark.createDataFrame(
+        [(at, -(-n // PART_ROWS)) for at, n in enumerate(sizes.tolist()) if n], "list int, parts int"))
     postings = postings.join(parts, "list").select("list", F.pmod(F.xxhash64("vector"), F.col("parts")).cast("long").alias("part"), "vector", "ids")
 
     queries = rows.filter(F.expr(is_query.replace("vec_id", "id")))
     named = queries.groupBy("vector").agg(F.min("id").alias("query")).checkpoint()
     asked = named.select("vector", F.array("query").alias("ids"))
     width = max(8, math.ceil(max_share * len(graph.value.centroids)))
-    asked = asked.mapInPandas(near_lists(width, reach), schema).select("vector", F.col("ids")[0].alias("query"), F.explode("lists").alias("list")).join(parts, "list").select(
+    # A vector stands in up to ``replicas`` lists, so that many rows hold the query and k others.
+    asked = asked.mapInPandas(near_lists(width, reach, sizes, replicas * (k + 1)), schema).select("vector", F.col("ids")[0].alias("query"), F.explode("lists").alias("list")).join(parts, "list").select(
         "list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1)).alias("part"), "vector", "query")
 
     def compare(wanted: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
