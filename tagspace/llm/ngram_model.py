@@ -2,17 +2,19 @@
 
 Training counts of bigrams are quantised to powers of two; a bigram of level q
 puts its levels 1 to q into the filter.  Workers read a count back by probing
-level after level until one is missing.  A probability mixes the bigram's
-share of its history with the smoothed unigram probability.  A text as a whole
-follows either this model or the plain unigram model, so texts without
-repeated phrases lose nothing.
+level after level until one is missing.  A bigram's probability mixes its
+share of its history with the unigram probability; the latter weighs as much
+as a number of further counts.  Quantised counts are rounded down above the
+fraction line and up below it, so the probabilities of all words after a
+history don't exceed 1, but for words that the filter holds by mistake.  How
+much a corpus repeats its phrases differs from text to text, so a text's
+probability is the mean over several such weights and the plain unigram model.
 
 The filter has a fixed number of bits per training token, parted into segments
-of equal size that one task each fills.  Workers hold at most ``max_bits`` of
-them.  A larger filter is read in groups of segments, one pass over the texts
-per group; each pass notes the levels it finds, a byte per look-up, and the
-texts are scored once all levels are together.  Every count so stays in the
-model, and the scores are those of a filter held whole.
+of equal size that one task each fills.  Up to ``max_bits`` are sent to every
+worker.  A larger filter stays where it is: the texts' distinct look-ups are
+shuffled to its segments once and come back as a byte each, so work grows with
+the texts at any size.  Scores are the same either way.
 
 Unigram counts are exact.  Words above a share of all tokens fit a table of
 bounded size that every worker holds; all others are looked up by a join, in
@@ -22,7 +24,6 @@ which no word can be frequent.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +42,11 @@ SUMMED_TOKENS = 8_000_000
 #: Text that a task splits into words at once, and counts that it passes on at once.
 SPLIT_BYTES = 2 << 20
 PASSED_COUNTS = 1 << 17
-#: Prior belief that a text as a whole follows the unigram model rather than the bigram model.
-UNIGRAM_SHARE = 0.9
+#: Segments that one task reads when the look-ups come to the filter, and text whose look-ups travel together.
+SEGMENTS_TOGETHER = 8
+PACKED_BYTES = 8 << 20
+#: Counts that the unigram probability weighs in a bigram's; texts follow each with equal prior belief.
+PRIORS = (8.0, 128.0, 2048.0)
 
 
 def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -114,10 +118,8 @@ def fill_filter(entries: DataFrame, segments: int, tasks: int) -> DataFrame:
 class CountFilter:
     """Reads levels of quantised counts back by membership probes, from the filter's segments ``first`` to ``end``."""
 
-    def __init__(self, filled: DataFrame, first: int, end: int, segments: int):
-        held = filled.filter(F.col("segment").between(first, end - 1))
-        found = {row["segment"]: bytes(row["bits"]) for row in held.toLocalIterator()}
-        self.bits = b"".join(found.get(segment, bytes(SEGMENT_BITS // 8)) for segment in range(first, end))
+    def __init__(self, filled: dict[int, bytes], first: int, end: int, segments: int):
+        self.bits = b"".join(filled.get(segment, bytes(SEGMENT_BITS // 8)) for segment in range(first, end))
         self.first, self.segments = first, segments
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
@@ -135,11 +137,6 @@ class CountFilter:
         return found
 
 
-def typical_counts(levels: np.ndarray) -> np.ndarray:
-    """A level holds counts from a power of two up to the next; 1.2 times the lower end is typical."""
-    return np.where(levels > 1, 1.2, levels) * 2.0 ** (np.maximum(levels, 1) - 1.0)
-
-
 class Lookups:
     """Tokens of some texts with the exact counts of frequent words, and the keys to look up in the filter.
 
@@ -158,55 +155,97 @@ class Lookups:
         self.keys = both[self.wanted]
         self.owners = np.repeat(np.repeat(np.arange(len(texts)), self.counts), self.wanted.sum(axis=1))
 
-    def found(self, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Counts of every token's bigram and of the token itself, from the levels of ``keys``."""
+    def log_probabilities(self, levels: np.ndarray, total: float) -> np.ndarray:
+        """Each text's log10 probability for every one of ``PRIORS``, from the levels of ``keys``.
+
+        A level q holds counts from 2 ** (q - 1) up to 2 ** q - 1.
+        """
         found = np.zeros(self.wanted.shape)
-        found[self.wanted] = typical_counts(levels)
-        return found[:, 0], np.where(self.known, self.exact, found[:, 1])
-
-
-def levels_by_group(rows: DataFrame, filled: DataFrame, segments: int, held: int, table: Broadcast) -> DataFrame:
-    """row and levels: what each group of ``held`` segments finds for a text, in the order of groups and keys."""
-
-    def look(shared: Broadcast, group: int):
-        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start, texts in text_slices(batch.column("text"), SPLIT_BYTES):
-                    asked = Lookups(texts, *table.value)
-                    here = segment_of(asked.keys, segments) // np.uint64(held) == group
-                    ends = np.cumsum(np.bincount(asked.owners[here], minlength=len(texts)))
-                    levels = shared.value.levels(asked.keys[here]).tobytes()
-                    yield pa.RecordBatch.from_arrays([
-                        batch.column("row")[start:start + len(texts)], pa.array([group] * len(texts), pa.int32()),
-                        pa.array([levels[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)], pa.binary()),
-                    ], names=["row", "group", "levels"])
-        return find
-
-    passes = []
-    for group, first in enumerate(range(0, segments, held)):
-        shared = rows.sparkSession.sparkContext.broadcast(CountFilter(filled, first, min(segments, first + held), segments))
-        found = rows.select("row", "text").mapInArrow(look(shared, group), "row long, group int, levels binary")
-        passes.append(found.filter(F.length("levels") > 0).checkpoint())
-        shared.destroy()
-    noted = F.array_sort(F.collect_list(F.struct("group", "levels")))
-    return reduce(DataFrame.unionAll, passes).groupBy("row").agg(noted["levels"].alias("levels"))
+        found[self.wanted] = levels
+        least = np.floor(2.0 ** (found - 1))
+        single = np.where(self.known, self.exact, least[:, 1])
+        most = np.where(self.known, self.exact, 2.0 ** found[:, 1] - 1)
+        before = np.roll(most, 1)
+        before[self.starts] = most[self.starts + self.counts - 1]
+        double = np.minimum(least[:, 0], np.minimum(before, most))
+        alone = (single + 0.1) / total
+        return np.stack([np.add.reduceat(np.log10((double + prior * alone) / (before + prior)), self.starts) for prior in PRIORS], axis=1)
+
+
+class Parcels:
+    """The distinct keys of some look-ups, parted by the group of segments that holds them."""
+
+    def __init__(self, keys: np.ndarray, segments: int):
+        distinct, self.at = np.unique(keys, return_inverse=True)
+        groups = segment_of(distinct, segments) // np.uint64(SEGMENTS_TOGETHER)
+        self.order = np.argsort(groups, kind="stable")
+        self.keys = distinct[self.order]
+        self.groups, self.starts = np.unique(groups[self.order], return_index=True)
+
+    def unpack(self, levels: bytes) -> np.ndarray:
+        """Levels of all look-ups from those of the distinct keys, in the order of groups."""
+        found = np.empty(len(self.keys), np.uint8)
+        found[self.order] = np.frombuffer(levels, np.uint8)
+        return found[self.at]
+
+
+def packed_texts(rows: DataFrame) -> DataFrame:
+    """parcel, doc_ids and texts: rows packed together up to ``PACKED_BYTES``, or one longer text alone."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, texts in text_slices(batch.column("text"), PACKED_BYTES):
+                ids = batch.column("doc_id")[start:start + len(texts)].to_pylist()
+                yield pa.RecordBatch.from_arrays([pa.array([ids], pa.list_(pa.int64())), pa.array([texts], pa.list_(pa.binary()))],
+                                                 names=["doc_ids", "texts"])
+
+    packed = rows.select("doc_id", "text").mapInArrow(pack, "doc_ids array<long>, texts array<binary>")
+    return packed.withColumn("parcel", F.monotonically_increasing_id()).checkpoint()
+
+
+def looked_up(packed: DataFrame, filled: DataFrame, segments: int, table: Broadcast) -> DataFrame:
+    """The packed texts with ``levels``, what the filter's segments hold of each parcel's distinct keys."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for parcel, texts in zip(batch.column("parcel"), batch.column("texts"), strict=True):
+                sent = Parcels(Lookups(texts.as_py(), *table.value).keys, segments)
+                keys = [part.tobytes() for part in np.split(sent.keys, sent.starts[1:])]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([parcel.as_py()] * len(keys), pa.int64()), pa.array(sent.groups.astype(np.int32)), pa.array(keys, pa.binary()),
+                ], names=["parcel", "part", "keys"])
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        levels = []
+        if len(asked):
+            first = asked.column("part")[0].as_py() * SEGMENTS_TOGETHER
+            bits = dict(zip(held.column("segment").to_pylist(), held.column("bits").to_pylist(), strict=True))
+            stored = CountFilter(bits, first, min(segments, first + SEGMENTS_TOGETHER), segments)
+            levels = [stored.levels(np.frombuffer(keys.as_py(), np.uint64)).tobytes() for keys in asked.column("keys")]
+        return pa.table({"parcel": asked.column("parcel"), "part": asked.column("part"), "levels": pa.array(levels, pa.binary())})
+
+    asked = packed.select("parcel", "texts").mapInArrow(ask, "parcel long, part int, keys binary")
+    held = filled.withColumn("part", F.floor(F.col("segment") / SEGMENTS_TOGETHER).cast("int"))
+    answers = asked.groupBy("part").cogroup(held.groupBy("part")).applyInArrow(answer, "parcel long, part int, levels binary")
+    in_order = F.array_sort(F.collect_list(F.struct("part", "levels")))["levels"]
+    return packed.join(answers.groupBy("parcel").agg(in_order.alias("levels")), "parcel")
 
 
 def score_texts(docs: DataFrame, training: Column, table_words: int = 1 << 21, bits_per_token: int = 6,
-                max_bits: int = 1 << 31, prior: float = 8.0) -> DataFrame:
+                max_bits: int = 1 << 30) -> DataFrame:
     """Bigram and unigram log10 probabilities of every row's whole text.
 
     Words are lower-cased (A-Z) runs of non-space bytes; each text closes with
     an end token.  The model learns from the rows where ``training`` is true.
     Returns doc_id, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (exact unigram model with 0.1 added to each count) and score
-    (the two models' mixture; ``prior`` is the weight of the unigram part, in counts).
+    (the mean of the bigram models' probabilities and the unigram model's).
 
     Null and empty texts are one end token.  Repeated rows each keep a row;
     extra columns are ignored; with nothing to learn from every token has
     probability 1 in the unigram model.  ``table_words`` bounds the table of
-    frequent words, ``max_bits`` the part of the filter that a worker holds at
-    once: the texts are read once more for every such part.
+    frequent words, ``max_bits`` the filter that is sent to every worker; the
+    look-ups are sent to a larger one.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
@@ -217,60 +256,53 @@ def score_texts(docs: DataFrame, training: Column, table_words: int = 1 << 21, b
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     in_table = F.col("n") > tokens // table_words
     frequent = words.filter(in_table).toPandas().sort_values("key")
-
-    table = frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
+    table = spark.sparkContext.broadcast((frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)))
+    total = tokens + 0.1 * (distinct + 1)
 
     segments = max(1, -(-tokens * bits_per_token // SEGMENT_BITS))
-    held = max(1, max_bits // SEGMENT_BITS)
+    small = segments * SEGMENT_BITS <= max(max_bits, SEGMENT_BITS)
     filled = fill_filter(counted(learned, bigrams=True).unionByName(words.filter(~in_table)), segments,
-                         max(min(segments, held), shuffle_partitions(spark)))
-    rows = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    if segments <= held:
-        shared = spark.sparkContext.broadcast((table, CountFilter(filled, 0, segments, segments)))
-    else:
-        rows = rows.checkpoint()
-        rows = rows.join(levels_by_group(rows, filled, segments, held, spark.sparkContext.broadcast(table)), "row")
-        shared = spark.sparkContext.broadcast((table, None))
-    total = tokens + 0.1 * (distinct + 1)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, stored = shared.value
+                         max(segments if small else -(-segments // SEGMENTS_TOGETHER), shuffle_partitions(spark)))
+
+    def scores(ids: pa.Array, asked: Lookups, levels: np.ndarray) -> pa.RecordBatch:
+        rare = ~asked.known
+        offsets = np.concatenate([[0], np.add.reduceat(rare.astype(np.int64), asked.starts).cumsum()]).astype(np.int32)
+        bigram = asked.log_probabilities(levels, total)
+        return pa.RecordBatch.from_arrays([
+            ids, pa.array(asked.counts), pa.array(np.add.reduceat(asked.known.astype(np.int64), asked.starts)),
+            pa.array(np.add.reduceat(np.log10((asked.exact + 0.1) / total), asked.starts)),
+            pa.ListArray.from_arrays(pa.array(np.arange(len(bigram) + 1, dtype=np.int32) * len(PRIORS)), pa.array(bigram.ravel())),
+            pa.ListArray.from_arrays(pa.array(offsets), pa.array(asked.tokens.view(np.int64)[rare])),
+        ], names=["doc_id", "n_tokens", "n_known", "base_score", "scores", "rare"])
+
+    def score_here(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in text_slices(batch.column("text"), SPLIT_BYTES):
-                asked = Lookups(texts, *table)
-                if stored:
-                    levels = stored.levels(asked.keys)
-                else:
-                    noted = batch.column("levels")[start:start + len(texts)].flatten().to_pylist()
-                    levels = np.empty(len(asked.keys), np.uint8)
-                    order = np.lexsort((segment_of(asked.keys, segments) // np.uint64(held), asked.owners))
-                    levels[order] = np.frombuffer(b"".join(noted), np.uint8)
-                counts, starts, known, exact = asked.counts, asked.starts, asked.known, asked.exact
-                double, single = asked.found(levels)
-                before = np.roll(single, 1)
-                before[starts] = single[starts + counts - 1]
-                double = np.minimum(double, np.minimum(before, single))
-                mixed = (double + prior * (single + 0.1) / total) / (before + prior)
-                owner = np.repeat(np.arange(len(texts)), counts)
-                offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, ~known, len(texts)))]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("row")[start:start + len(texts)], batch.column("doc_id")[start:start + len(texts)],
-                    pa.array(counts), pa.array(np.add.reduceat(known.astype(np.int64), starts)),
-                    pa.array(np.add.reduceat(np.log10((exact + 0.1) / total), starts)),
-                    pa.array(np.add.reduceat(np.log10(mixed), starts)),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(asked.tokens.view(np.int64)[~known])),
-                ], names=["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
-
-    scored = rows.mapInArrow(
-        score, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
-    ).checkpoint()
+                asked = Lookups(texts, *table.value)
+                yield scores(batch.column("doc_id")[start:start + len(texts)], asked, stored.value.levels(asked.keys))
+
+    def score_answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, texts, levels in zip(*map(batch.column, ("doc_ids", "texts", "levels")), strict=True):
+                asked = Lookups(texts.as_py(), *table.value)
+                yield scores(ids.values, asked, Parcels(asked.keys, segments).unpack(b"".join(levels.as_py())))
+
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, scores array<double>, rare array<long>"
+    if small:
+        held = {row["segment"]: bytes(row["bits"]) for row in filled.toLocalIterator()}
+        stored = spark.sparkContext.broadcast(CountFilter(held, 0, segments, segments))
+        scored = rows.select("doc_id", "text").mapInArrow(score_here, schema)
+    else:
+        answered = looked_up(packed_texts(rows), filled, segments, table)
+        scored = answered.select("doc_ids", "texts", "levels").mapInArrow(score_answered, schema)
+    scored = scored.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+
     found = scored.select("row", F.explode("rare").alias("key")).join(words, "key").groupBy("row").agg(
         F.count("*").alias("rare_known"), F.sum(F.log10((F.col("n") + 0.1) / 0.1)).alias("rare_score"))
     base = F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))
-    top = F.greatest("score", "base")
-    joined = F.lit(1 - UNIGRAM_SHARE) * F.pow(F.lit(10.0), F.col("score") - top) + F.lit(UNIGRAM_SHARE) * F.pow(
-        F.lit(10.0), F.col("base") - top)
+    models = F.array_append("scores", F.col("base"))
+    top = F.array_max(models)
+    mean = F.aggregate(models, F.lit(0.0), lambda so_far, one: so_far + F.pow(F.lit(10.0), one - top)) / (len(PRIORS) + 1)
     return scored.drop("rare").join(found, "row", "left").withColumn("base", base).select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), F.col("base").alias("base_score"),
-        (top + F.log10(joined)).alias("score"))
+        F.lit(tokens).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), (top + F.log10(mean)).alias("score"))

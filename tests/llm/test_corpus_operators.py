@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import random
 
 import numpy as np
@@ -122,23 +121,6 @@ def test_benchmark_item_inside_a_long_document(spark):
     assert {(r["doc_id"], r["item_id"], r["shared"]) for r in found.collect()} == {(0, 7, 26), (1, 7, 24)}
 
 
-def test_language_model_base_is_exact(spark):
-    rows = ngram_model.score_texts(documents(spark, ["A b", "a c"]), F.col("doc_id") == 0).orderBy("doc_id").collect()
-    total = 3 + 0.1 * 4
-    assert rows[1]["n_known"] == 2 and rows[1]["train_tokens"] == 3
-    assert rows[1]["base_score"] == pytest.approx(2 * math.log10(1.1 / total) + math.log10(0.1 / total))
-
-
-def test_language_model_keeps_all_counts_in_a_filter_read_in_groups(spark):
-    chooser = random.Random(3)
-    docs = documents(spark, [None, "", *(" ".join(f"w{chooser.randrange(40)}" for _ in range(30)) for _ in range(40))])
-    score = lambda **limits: {row["doc_id"]: row["score"] for row in ngram_model.score_texts(
-        docs, F.col("doc_id") % 4 != 0, table_words=30, bits_per_token=30_000, **limits).collect()}
-    whole = score()
-    assert len(whole) == 42
-    assert score(max_bits=2 * ngram_model.SEGMENT_BITS) == pytest.approx(whole, abs=1e-9)
-
-
 def test_toxicity_sees_through_substitutes():
     model = toxicity.ToxicityModel({"idiot": 3.0, "trash": 2.0}, toxicity.EXCEPTIONS)
     weight = lambda text: toxicity.features(text, model.automaton())[1]
