@@ -7,7 +7,8 @@ of others about as near, so that neighbours across a border meet.  A query
 reads the lists whose centroids are not much farther than its nearest one.
 
 Vectors that repeat are indexed once, with as many of their smallest ids as an
-answer can hold.  Long lists are dealt in parts to several tasks.
+answer can hold.  Long lists are dealt in parts to several tasks, and so are the
+queries of a list that many read: each part of the one meets each of the other.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from tagspace.session import checkpoint_dir
 
 DEGREE = 16
-#: Vectors of one list that one task compares.
+#: Vectors of one list, and queries that read it, that one task compares at once.
 PART_ROWS = 4096
 
 
@@ -97,6 +98,10 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.filter(F.size("vector") == (usual["n"] if usual else 0))
 
 
+def rows_by_list(rows: DataFrame) -> dict[int, int]:
+    return {row["list"]: row["count"] for row in rows.groupBy("list").count().collect()}
+
+
 def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 5, list_rows: int = 200, max_sample: int = 20_000,
                     replicas: int = 4, border: float = 1.6, reach: float = 1.5, max_share: float = 0.3) -> DataFrame:
     """The ``k`` nearest vectors found for every row that ``is_query`` (SQL on vec_id) selects.
@@ -145,20 +150,25 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 5, list_rows: in
     schema = "vector array<double>, ids array<long>, lists array<int>"
     postings = classes.mapInPandas(near_lists(replicas, border), schema).select(
         F.explode("lists").alias("list"), "vector", "ids").checkpoint()
-    held = postings.groupBy("list").agg(F.count("*").alias("n")).toPandas()
+    held = rows_by_list(postings)
     sizes = np.zeros(len(graph.value.centroids), np.int64)
-    sizes[held["list"]] = held["n"]
-    parts = F.broadcast(spark.createDataFrame(
-        [(at, -(-n // PART_ROWS)) for at, n in enumerate(sizes.tolist()) if n], "list int, parts int"))
-    postings = postings.join(parts, "list").select("list", F.pmod(F.xxhash64("vector"), F.col("parts")).cast("long").alias("part"), "vector", "ids")
+    sizes[list(held)] = list(held.values())
 
     queries = rows.filter(F.expr(is_query.replace("vec_id", "id")))
     named = queries.groupBy("vector").agg(F.min("id").alias("query")).checkpoint()
-    asked = named.select("vector", F.array("query").alias("ids"))
     width = max(8, math.ceil(max_share * len(graph.value.centroids)))
     # A vector stands in up to ``replicas`` lists, so that many rows hold the query and k others.
-    asked = asked.mapInPandas(near_lists(width, reach, sizes, replicas * (k + 1)), schema).select("vector", F.col("ids")[0].alias("query"), F.explode("lists").alias("list")).join(parts, "list").select(
-        "list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1)).alias("part"), "vector", "query")
+    asked = named.select("vector", F.array("query").alias("ids")).mapInPandas(
+        near_lists(width, reach, sizes, replicas * (k + 1)), schema).select(
+        F.explode("lists").alias("list"), "vector", F.col("ids")[0].alias("query")).checkpoint()
+    readers = rows_by_list(asked)
+    parts = F.broadcast(spark.createDataFrame(
+        [(at, -(-held[at] // PART_ROWS), -(-n // PART_ROWS)) for at, n in readers.items() if at in held], "list int, parts int, blocks int"))
+    dealt = lambda among: F.pmod(F.xxhash64("vector"), F.col(among)).cast("int")
+    every = lambda among: F.explode(F.sequence(F.lit(0), F.col(among) - 1))
+    postings = postings.join(parts, "list").withColumn("part", dealt("parts")).withColumn("block", every("blocks"))
+    asked = asked.join(parts, "list").withColumn("block", dealt("blocks")).withColumn("part", every("parts"))
+    meeting = ["list", "part", "block"]
 
     def compare(wanted: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -174,7 +184,8 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 5, list_rows: in
                 found += [(query, -far, ids[at]) for far, at in best[:k + 1]]
         return pd.DataFrame(found, columns=["query", "score", "ids"])
 
-    pairs = asked.groupBy("list", "part").cogroup(postings.groupBy("list", "part")).applyInPandas(
+    pairs = asked.select(*meeting, "vector", "query").groupBy(*meeting).cogroup(
+        postings.select(*meeting, "vector", "ids").groupBy(*meeting)).applyInPandas(
         compare, "query long, score double, ids array<long>")
     pairs = pairs.withColumn("first", F.col("ids")[0]).dropDuplicates(["query", "first"])
     best = Window.partitionBy("query").orderBy(F.desc("score"), "first")

@@ -26,3 +26,13 @@ def test_many_lists_find_five_near_ones_for_every_query(spark, spread):
         cosines[query] = -2
         found += sum(score >= np.sort(cosines)[-5] - 1e-9 for *_, score in own)
     assert found >= 0.9 * len(rows) == 0.9 * 300
+
+
+def test_lists_and_queries_dealt_in_parts_find_the_same(spark, monkeypatch):
+    chooser = np.random.default_rng(16)
+    table = spark.createDataFrame([(at, vector.tolist()) for at, vector in enumerate(chooser.normal(size=(300, 6)))], "vec_id long, embedding array<double>")
+    search = lambda: sorted(map(tuple, vector_search.nearest_vectors(table, "vec_id % 5 = 0", list_rows=100).collect()))
+    whole = search()
+    monkeypatch.setattr(vector_search, "PART_ROWS", 16)
+    assert len(whole) == 300
+    assert search() == whole
