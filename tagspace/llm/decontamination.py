@@ -1,12 +1,13 @@
 """Benchmark passages inside documents: a MinHash containment search with exact confirmation.
 
-A test item is far smaller than most documents, so the usual similarity of two
-sketches says nothing.  Instead only the item is sketched: its shingles with
-the smallest hashes stand for it, and a document that holds the item holds
-them too.  Items are partitioned by size, each partition keeping as many
-shingles as it needs for a document that contains ``percent`` % of an item to
-hold at least one of them.  Documents that do are then compared with the item
-on all of its shingles.
+A test item is far smaller than most documents, so sketches of equal size would
+share nothing.  Instead an item's sketch grows with its size, and a document's
+with the document: the item keeps its shingles with the smallest hashes, as
+many as its size takes for a document that contains ``percent`` % of it to hold
+at least one of them, and the document keeps all shingles whose hashes are as
+small as those of any item.  The longer the items, the fewer these are.
+Documents that share an entry with an item are then compared with it on all of
+its shingles.
 
 Everything runs as Spark SQL expressions; documents are read once for the
 search, and only candidates are read again.
@@ -80,10 +81,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, shingle_words: i
         return words.select(*keys, F.concat(F.array().cast("array<bigint>"), *(shingles("words", size) for size in lengths)).alias("found"))
 
     sketch = items.select("item", F.explode("sketch").alias("shingle"))
+    largest = F.lit(sketch.agg(F.max("shingle")).first()[0]).cast("long")
     if sketch.count() <= MAX_BROADCAST_ROWS:
         sketch = F.broadcast(sketch)
     # explode() would have the optimiser test each array for being empty below the projection, by computing it again.
-    hits = with_shingles(texts, "doc_id").select("doc_id", F.explode_outer("found").alias("shingle")).join(sketch, "shingle")
+    hits = with_shingles(texts, "doc_id").select("doc_id", F.explode_outer("found").alias("shingle")).filter(
+        F.col("shingle") <= largest).join(sketch, "shingle")
     candidates = hits.select("doc_id", "item").distinct().checkpoint()
 
     wanted = candidates.groupBy("doc_id").agg(F.collect_set("item").alias("items"))
