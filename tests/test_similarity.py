@@ -83,6 +83,13 @@ def test_pairs_stay_in_their_cell_until_ranked(spark, vectors):
     assert sum("direct_shuffle_partition_id(_cell" in line for line in lines[join:]) == 2
 
 
+def test_cells_do_not_join_by_tag(spark, vectors):
+    """Items that share a popular tag would meet once per tag, which grows with the square of their number."""
+    plan = sim.all_items_top_k(vectors, catalogue(spark), 3, grid=(3, 2))._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and not any("tag#" in line for line in joins)
+
+
 def test_a_single_seed_is_looked_up_by_a_pushed_filter(spark, vectors, tmp_path):
     vectors.write.parquet(str(tmp_path / "vectors"))
     stored = spark.read.parquet(str(tmp_path / "vectors"))
