@@ -76,3 +76,15 @@ def test_missing_tags_name_the_tag_on_the_same_items(spark):
                  [(user, item, text, DAY[0]) for user, text in ((1, "Rockets"), (2, " rockets")) for item in (1, 2, None)] + [(3, 9, "odd", DAY[0])])
     found = {r.tag_form: (r.applications, r.users, r.items, r.nearest_tag_id, r.overlap) for r in tag_texts.missing_tags(log, dictionary).collect()}
     assert found == {"rockets": (6, 2, 2, 1, pytest.approx(100 * 2 / 6 ** 0.5)), "odd": (1, 1, 1, None, None)}
+
+
+@pytest.mark.parametrize("block_items", [2, 2048])
+def test_profiles_sum_the_vectors_of_all_blocks(spark, block_items):
+    packed = spark.createDataFrame([(n, [n % 3, 3], [0.6, 0.8]) for n in range(9)], "item_id long, idx array<int>, val array<double>")
+    marks = spark.createDataFrame([(user, item) for user in range(5) for item in range(user, 9)] + [(7, 99)], "user_id long, item_id long")
+    found = {row.user_id: dict(zip(row.idx, row.val, strict=True)) for row in users.packed_profiles(marks, packed, 4, block_items).collect()}
+    assert set(found) == set(range(5))
+    for user, profile in found.items():
+        sums = [sum(0.6 for item in range(user, 9) if item % 3 == place) for place in range(3)] + [0.8 * (9 - user)]
+        norm = sum(value * value for value in sums) ** 0.5
+        assert profile == pytest.approx({place: value / norm for place, value in enumerate(sums)})
