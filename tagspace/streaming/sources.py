@@ -20,10 +20,14 @@ def stream_glob(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}[.]{fmt}"
 
 
-def read_stream(spark: SparkSession, source: str, name: str, files_per_trigger: int = 1,
+#: Bytes of waiting files that one micro-batch takes: each batch has a fixed cost, whatever it holds.
+BATCH_BYTES = 1 << 30
+
+
+def read_stream(spark: SparkSession, source: str, name: str, batch_bytes: int = BATCH_BYTES,
                 fmt: str = "parquet") -> DataFrame:
     """Stream of input table ``name`` with its declared schema, in arrival order."""
-    return (spark.readStream.schema(schemas.INPUTS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    return (spark.readStream.schema(schemas.INPUTS[name]).option("maxBytesPerTrigger", batch_bytes)
             .option("latestFirst", False).format(fmt).load(source))
 
 

@@ -84,3 +84,14 @@ def test_stream_over_arriving_files_with_retries_and_a_restart(spark, inputs):
     expected = rows(recommendations.recommend_requests(spark, batch_folder), cols)
     assert after_restart == expected
     assert len(after_restart) == len(set((r[0], r[2]) for r in after_restart))
+
+
+def test_waiting_files_are_taken_together(spark, inputs):
+    folder = tempfile.mkdtemp(prefix="tagspace-waiting-")
+    shutil.copy(os.path.join(inputs, "genome_tags.parquet"), os.path.join(folder, "genome_tags.parquet"))
+    spark.read.parquet(os.path.join(inputs, "tag_events.parquet")).repartition(6).write.parquet(os.path.join(folder, "tag_events.parquet"))
+    source = os.path.join(folder, "tag_events.parquet")
+    cols = ["tag_id", "applications", "log_popularity"]
+    assert rows(jobs.stream_tag_popularity(spark, folder, source=source), cols) == rows(analytics.tag_popularity(spark, folder), cols)
+    progress = jobs.progress_location(spark, jobs.stream_id(spark, f"tag_popularity-{jobs.__version__}", source, folder))
+    assert len([name for name in os.listdir(os.path.join(progress.removeprefix("file:"), "commits")) if name.isdigit()]) == 1
