@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -82,6 +83,17 @@ def test_co_moment_blocks_sum_to_one_block(monkeypatch, items, cells):
         assert merged[column].to_numpy() == pytest.approx(whole[column].to_numpy())
 
 
+def test_long_tags_do_not_widen_a_block():
+    tags = np.array([f"{n:03d} " + "long " * 40 for n in range(50)], object)
+    frame = pd.DataFrame({"tags": [tags] * 2000, "scores": [[(item * n) % 7 / 7 for n in range(50)] for item in range(2000)]})
+    tracemalloc.start()
+    try:
+        assert len(ts._block_co_moments(frame)) == 50 * 49 / 2
+        assert tracemalloc.get_traced_memory()[1] < 40_000_000  # 100,000 scores
+    finally:
+        tracemalloc.stop()
+
+
 def test_sample_is_uniform_without_replacement_and_seeded(spark):
     ids = spark.range(0, 1000).withColumnRenamed("id", "item_id")
     a = sorted(r.item_id for r in ts.sample_item_ids(ids, 100, seed=7).collect())
