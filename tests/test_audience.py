@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import collections
 import datetime
 
+import pandas as pd
 import pytest
 
 from fixtures import catalogue, scores
@@ -78,6 +80,21 @@ def test_missing_tags_name_the_tag_on_the_same_items(spark):
     assert found == {"rockets": (6, 2, 2, 1, pytest.approx(100 * 2 / 6 ** 0.5)), "odd": (1, 1, 1, None, None)}
 
 
+def test_normal_forms_are_worked_out_per_text_not_per_event(spark):
+    log = events(spark, [(1, 1, "Space", DAY[0]), (2, 1, "rockets", DAY[0])])
+    found = tag_texts.missing_tags(log, spark.createDataFrame([(1, "space")], schemas.GENOME_TAGS))
+    assert "ArrowEvalPython" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("cells", [3, 10 ** 6])
+def test_shared_items_match_a_count_over_pairs(monkeypatch, cells):
+    monkeypatch.setattr(tag_texts, "CELLS_AT_ONCE", cells)
+    forms, tags = [[5, 8], [8], [5, 7, 8], [7]], [[0, 2], [1], [0], [2, 1]]
+    blocks = tag_texts._shared_items(3)(iter([pd.DataFrame({"forms": forms, "tags": tags})]))
+    pairs = collections.Counter((form, tag) for some, others in zip(forms, tags, strict=True) for form in some for tag in others)
+    assert pd.concat(blocks).groupby(["form_id", "idx"])["shared"].sum().to_dict() == pairs
+
+
 @pytest.mark.parametrize("block_items", [2, 2048])
 def test_profiles_sum_the_vectors_of_all_blocks(spark, block_items):
     packed = spark.createDataFrame([(n, [n % 3, 3], [0.6, 0.8]) for n in range(9)], "item_id long, idx array<int>, val array<double>")
