@@ -69,7 +69,8 @@ def training_mix(docs: DataFrame, schedule: DataFrame, size: Column, max_repeats
     and a source without a row there is left out.  ``size`` is a document's
     tokens.  Returns doc_id, source, mix_size, mix_source_size, mix_target,
     mix_repeats (how often the document is taken) and mix_moments
-    (when, from 0 to 1, one per repeat).
+    (when, from 0 to 1, one per repeat), range-sorted by each document's first
+    moment; documents that aren't taken come last.
 
     Documents of size 0 are taken as often as their source is complete and add
     nothing.  Repeated rows are documents of their own; reruns agree.
@@ -127,7 +128,8 @@ def training_mix(docs: DataFrame, schedule: DataFrame, size: Column, max_repeats
     moments = F.when(F.col("mix_repeats") > 0, F.transform(
         F.sequence(F.lit(0), F.col("mix_repeats") - 1),
         lambda turn: F.coalesce(due_moment(share(turn), F.col("tilt")), F.lit(0.0)))).otherwise(F.array().cast("array<double>"))
-    return placed.withColumn("mix_moments", moments).drop("tilt", "place", "mix_hash")
+    first = F.try_element_at("mix_moments", F.lit(1))
+    return placed.withColumn("mix_moments", moments).drop("tilt", "place", "mix_hash").orderBy(first.asc_nulls_last(), "doc_id")
 
 
 def free_name(taken: list[str], name: str) -> str:

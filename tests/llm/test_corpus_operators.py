@@ -85,6 +85,15 @@ def test_mix_caps_and_shares_again(spark):
     assert all(0 <= moment <= 1 for row in rows for moment in row["mix_moments"])
 
 
+def test_mix_comes_in_training_order(spark):
+    docs = documents(spark, ["x" * 10] * 50, "a").union(documents(spark, ["x" * 10] * 50, "b"))
+    schedule = spark.createDataFrame([("a", 9.0, 0.5), ("b", 1.0, -0.5)], "source string, weight double, tilt double")
+    rows = mixing.training_mix(docs, schedule, F.length("text")).collect()
+    first = [min(row["mix_moments"], default=2.0) for row in rows]
+    assert len(rows) == 100 and first == sorted(first) and first[-1] == 2.0
+    assert {row["source"] for row in rows[:30]} == {"a", "b"}
+
+
 def test_pipeline_mix_keeps_rows_without_an_id_of_their_own(spark):
     rows = [(None, f"null {n}", "a") for n in range(3)] + [(7, f"seven {n}", "a") for n in range(4)] + [(8, "eight 0", "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
