@@ -21,9 +21,10 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagspace.operators.sizing import small_side
 from tagspace.operators.vectors import clean_scores
 from tagspace.session import checkpoint_dir
 
@@ -38,18 +39,22 @@ def tag_key(tag: str | Column) -> Column:
 
 def application_counts(tag_events: DataFrame, genome_tags: DataFrame) -> DataFrame:
     """Per (item_id, tag_id): distinct applications and distinct users."""
+    checkpoint_dir(tag_events.sparkSession)
     dictionary = genome_tags.select("tag_id", tag_key("tag").alias("_key")).distinct()
-    events = tag_events.select("user_id", "item_id", "tag", "applied_at") \
-        .where(F.col("item_id").isNotNull() & F.col("tag").isNotNull()).distinct()
-    matched = events.withColumn("_key", tag_key("tag")).join(dictionary, "_key")
-    return matched.groupBy("item_id", "tag_id").agg(
-        F.count(F.lit(1)).alias("apps"), F.count_distinct("user_id").alias("users"))
+    texts = tag_events.select("tag").where(F.col("tag").isNotNull()).distinct().withColumn("_key", tag_key("tag"))
+    # Numbers stand for the texts, so that events are told apart by numbers alone.
+    texts = texts.join(dictionary, "_key").select("tag", "tag_id", F.monotonically_increasing_id().alias("_text")).checkpoint()
+    matched = tag_events.where(F.col("item_id").isNotNull()).join(small_side(texts), "tag") \
+        .select("item_id", "tag_id", "_text", "user_id", "applied_at").distinct()
+    per_user = matched.groupBy("item_id", "tag_id", "user_id").agg(F.count(F.lit(1)).alias("apps"))
+    return per_user.groupBy("item_id", "tag_id").agg(
+        F.sum("apps").alias("apps"), F.count("user_id").alias("users"))
 
 
 def item_features(counts: DataFrame) -> DataFrame:
     """Application features of each (item, tag) that was applied at least once."""
-    totals = counts.groupBy("item_id").agg(F.sum("apps").alias("item_apps"))
-    return counts.join(totals, "item_id").select(
+    totals = F.sum("apps").over(Window.partitionBy("item_id"))  # at most the dictionary's rows per item
+    return counts.withColumn("item_apps", totals).select(
         "item_id", "tag_id",
         F.log1p("apps").alias("log_apps"), F.log1p("users").alias("log_users"),
         (F.col("apps") / F.col("item_apps")).alias("share"), F.log1p("item_apps").alias("log_item_apps"))
@@ -118,8 +123,9 @@ def learned_tag_relevance(tag_events: DataFrame, tag_scores: DataFrame, genome_t
 
     Returns ``item_id``, ``tag_id``, ``tag``, ``relevance``.
     """
-    features = item_features(application_counts(tag_events, genome_tags))
-    scores = dictionary_scores(tag_scores, genome_tags)
+    # Training and prediction read these several times.
+    features = item_features(application_counts(tag_events, genome_tags)).checkpoint()
+    scores = dictionary_scores(tag_scores, genome_tags).checkpoint()
     priors = tag_priors(scores)
     model = fit_relevance_model(training_rows(scores, features, priors))
     catalogued = catalogue.select("item_id").where(F.col("item_id").isNotNull())

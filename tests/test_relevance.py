@@ -62,6 +62,16 @@ def test_predicts_every_dictionary_tag_for_unscored_tagged_items(spark, sf001):
     assert not scored & set(per_item)
 
 
+def test_applications_are_counted_once_for_training_and_prediction(spark, tmp_path):
+    spark.createDataFrame([(u, i, "hot", None) for u in range(3) for i in range(6)],
+                          "user_id long, item_id long, tag string, applied_at timestamp").write.parquet(str(tmp_path / "events"))
+    dictionary = spark.createDataFrame([(1, "hot")], "tag_id long, tag string")
+    scores = spark.createDataFrame([(i, "hot", i / 10) for i in range(4)], "item_id long, tag string, score double")
+    got = rel.learned_tag_relevance(spark.read.parquet(str(tmp_path / "events")), scores, dictionary, spark.range(5).toDF("item_id"))
+    assert "applied_at" not in got._jdf.queryExecution().executedPlan().toString()
+    assert [row.item_id for row in got.collect()] == [4]
+
+
 @pytest.mark.parametrize("text", ["Ghost", " ghost", "ghost  ", "GHOST"])
 def test_tag_variants_share_a_key(spark, text):
     row = spark.createDataFrame([(text,)], "t string").select(rel.tag_key("t").alias("k")).first()
