@@ -105,3 +105,19 @@ def test_profiles_sum_the_vectors_of_all_blocks(spark, block_items):
         sums = [sum(0.6 for item in range(user, 9) if item % 3 == place) for place in range(3)] + [0.8 * (9 - user)]
         norm = sum(value * value for value in sums) ** 0.5
         assert profile == pytest.approx({place: value / norm for place, value in enumerate(sums)})
+
+
+def test_users_are_copied_to_few_blocks_of_items():
+    for users_n, items_n, width in ((200_000, 99_000, 320), (1_200_000, 600_000, 320), (1_200_000, 600_000, 16)):
+        rows, columns = users.grid_shape(users_n, items_n, width, 24)
+        assert columns <= items_n / 49_000 and items_n / columns * width <= users.BLOCK_NUMBERS
+        assert users_n / rows <= users.BLOCK_USERS and rows * columns >= 12
+
+
+def test_few_users_are_dealt_over_several_cells(spark):
+    """1,000 made-up users and one item: every cell returns one row."""
+    some = spark.range(1000).selectExpr("id AS user_id", "array(0) AS idx", "array(1D) AS val")
+    item = spark.createDataFrame([(1, [0], [1.0])], "item_id long, idx array<int>, val array<double>")
+    count = lambda scores, known, ids, block: pd.DataFrame({"users": [len(block)]})
+    cells = users.compare_in_grid(some, item, some.selectExpr("user_id", "1L AS item_id").limit(0), 1, count, "users long").collect()
+    assert len(cells) == 4 and sum(cell.users for cell in cells) == 1000
