@@ -21,9 +21,15 @@ from tagspace.session import checkpoint_dir, hot_requests
 RESULT_COLUMNS = ["request_id", "seed_id", "item_id", "title", "imdb_id", "similarity_score", "similarity_rank"]
 
 
+def stored_signatures(signed: DataFrame) -> DataFrame:
+    """The distinct signatures of signed requests, stored: ranking reads them several times."""
+    checkpoint_dir(signed.sparkSession)
+    return query_signatures(signed).checkpoint()
+
+
 def signature_rankings(vectors: DataFrame, catalogue: DataFrame, signed: DataFrame) -> DataFrame:
     """Rankings of the distinct signatures of signed requests."""
-    return sim.rank_signatures(vectors, catalogue, query_signatures(signed))
+    return sim.rank_signatures(vectors, catalogue, stored_signatures(signed))
 
 
 MAX_SALTS = 4096
@@ -98,8 +104,7 @@ def _signature_explanations(vectors: DataFrame, catalogue: DataFrame,
                             signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Explanations per (signature, returned item, tag) before any fan-out,
     and the checkpointed rankings they explain."""
-    sigs = query_signatures(signed)
-    checkpoint_dir(vectors.sparkSession)
+    sigs = stored_signatures(signed)
     rankings = sim.rank_signatures(vectors, catalogue, sigs).select(
         *SIGNATURE, "item_id", "similarity_rank").checkpoint(eager=True)
     seeds = sim.signature_vectors(vectors, sigs.select(*SIGNATURE))
@@ -172,9 +177,7 @@ def critique_overlap(vectors: DataFrame, catalogue: DataFrame, requests: DataFra
     critiqued = signed.where(is_critiqued()).select("request_id", *SIGNATURE, "k")
     empty = F.array().cast("array<string>")
     plain = critiqued.select("request_id", "seed_id", empty.alias("boost_set"), empty.alias("drop_set"), "k")
-    checkpoint_dir(vectors.sparkSession)
-    rankings = sim.rank_signatures(vectors, catalogue, query_signatures(critiqued.unionByName(plain))) \
-        .checkpoint(eager=True)
+    rankings = signature_rankings(vectors, catalogue, critiqued.unionByName(plain)).checkpoint(eager=True)
     got = fan_out(critiqued, rankings).select("request_id", "item_id", F.lit(True).alias("_c"),
                                                 F.lit(False).alias("_p"))
     got = got.unionByName(fan_out(plain, rankings).select("request_id", "item_id", F.lit(False).alias("_c"),

@@ -47,6 +47,20 @@ def test_recommend_uses_each_requests_k(spark, vectors):
     assert all(r.title is not None for r in got)
 
 
+def test_few_passes_over_the_requests_answer_them(spark, vectors):
+    """Every pass reads and de-duplicates the whole request log."""
+    passed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    log = requests(spark)
+    got = rec.recommend(vectors, catalogue(spark), valid_requests(log.mapInArrow(counted, log.schema))).collect()
+    assert got and passed.value <= 3 * log.count()
+
+
 def test_all_items_top_k_is_symmetric_and_excludes_uncatalogued(spark, vectors):
     got = sim.all_items_top_k(vectors, catalogue(spark), 10).collect()
     scores_by_pair = {(r.seed_id, r.item_id): r.similarity_score for r in got}
