@@ -169,20 +169,17 @@ def critique_overlap(vectors: DataFrame, catalogue: DataFrame, requests: DataFra
 
     For every valid critiqued request: how many results it got, how many the
     same seed and ``k`` get without a critique, and how many items both share.
-    Critiqued and plain signatures are ranked together in one job; the
-    rankings are checkpointed once and fanned out to both sides (salted for
-    hot signatures).
+    Critiqued and plain signatures are ranked together and fanned out to both
+    sides in one join (salted for hot signatures).
     """
     signed = with_signature(requests)
     critiqued = signed.where(is_critiqued()).select("request_id", *SIGNATURE, "k")
     empty = F.array().cast("array<string>")
     plain = critiqued.select("request_id", "seed_id", empty.alias("boost_set"), empty.alias("drop_set"), "k")
-    rankings = signature_rankings(vectors, catalogue, critiqued.unionByName(plain)).checkpoint(eager=True)
-    got = fan_out(critiqued, rankings).select("request_id", "item_id", F.lit(True).alias("_c"),
-                                                F.lit(False).alias("_p"))
-    got = got.unionByName(fan_out(plain, rankings).select("request_id", "item_id", F.lit(False).alias("_c"),
-                                                           F.lit(True).alias("_p")))
-    per_item = got.groupBy("request_id", "item_id").agg(F.max("_c").alias("_c"), F.max("_p").alias("_p"))
+    both = critiqued.withColumn("_c", F.lit(True)).unionByName(plain.withColumn("_c", F.lit(False)))
+    rankings = signature_rankings(vectors, catalogue, both)
+    got = per_request(both, rankings, "k", "_c").where(F.col("similarity_rank") <= F.col("k"))
+    per_item = got.groupBy("request_id", "item_id").agg(F.max("_c").alias("_c"), F.max(~F.col("_c")).alias("_p"))
     counts = per_item.groupBy("request_id").agg(
         F.count_if("_c").alias("critiqued_n"), F.count_if("_p").alias("plain_n"),
         F.count_if(F.col("_c") & F.col("_p")).alias("shared_n"))

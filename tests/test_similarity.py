@@ -160,6 +160,19 @@ def test_critique_overlap(spark, vectors):
     assert (got[9].critiqued_n, got[9].plain_n, got[9].shared_n) == (2, 0, 0)
 
 
+def test_critique_overlap_reads_the_requests_few_times(spark, vectors):
+    passed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    log = requests(spark)
+    got = rec.critique_overlap(vectors, catalogue(spark), valid_requests(log.mapInArrow(counted, log.schema))).collect()
+    assert got and passed.value <= 4 * log.count()
+
+
 def test_salted_fan_out_gives_the_same_answers(spark, vectors):
     from tagspace.session import HOT_CONF
     reqs = valid_requests(requests(spark))
