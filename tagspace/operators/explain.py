@@ -6,9 +6,9 @@ the side lacking the tag) and ``tag_percentage = 100 x seed unit x candidate
 unit``, which is NULL unless both have the tag.  Contributions are score
 points: they sum to the pair's similarity score, not to 100.
 
-The two sides are aligned by a union and one aggregation on
-``(pair, tag)`` rather than a full outer join: one shuffle with map-side
-combining instead of two sorted inputs.
+The two sides of a single pair are aligned by a union and one aggregation on
+the tag.  For many pairs both vectors are joined to the pair as maps and
+aligned within its row.
 """
 
 from __future__ import annotations
@@ -58,14 +58,29 @@ def explain_pair(lhs_vector: DataFrame, rhs_vector: DataFrame) -> DataFrame:
     return numbered.select(*EXPLANATION_COLUMNS, "explain_order")
 
 
+def _by_tag(vectors: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """One row per vector with its raw and unit scores as a map from the tag."""
+    cells = vectors.groupBy(*keys, "tag").agg(F.max("score").alias("score"), F.max("unit_score").alias("unit_score"))
+    return cells.groupBy(*keys).agg(F.map_from_entries(
+        F.collect_list(F.struct("tag", F.struct("score", "unit_score")))).alias(name))
+
+
 def explain_pairs(seed_vectors: DataFrame, vectors: DataFrame, pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Explanations of many pairs in one job.
+    """Explanations of many pairs in one job, one row per pair.
 
     ``seed_vectors``: ``keys``, tag, score, unit_score (one seed vector per key);
     ``pairs``: ``keys``, ``item_id``; ``vectors``: candidate vectors.  Returns
-    ``keys``, ``item_id`` and the explanation columns.
+    the rows of ``pairs`` with ``explanation``, an array of the explanation
+    columns.  Both vectors of a pair meet whole, so tags are aligned in place
+    and neither they nor the pairs are shuffled tag by tag.
     """
     keys = list(keys)
-    lhs = pairs.select(*keys, "item_id").join(seed_vectors.select(*keys, "tag", "score", "unit_score"), keys)
-    rhs = pairs.select(*keys, "item_id").join(vectors.select("item_id", "tag", "score", "unit_score"), "item_id")
-    return _align(lhs, rhs, keys + ["item_id"])
+    met = pairs.join(_by_tag(seed_vectors, keys, "_lhs"), keys, "left").join(
+        _by_tag(vectors, ["item_id"], "_rhs"), "item_id", "left")
+    none = F.array().cast("array<string>")
+    tags = F.array_union(F.coalesce(F.map_keys("_lhs"), none), F.coalesce(F.map_keys("_rhs"), none))
+    sides = F.transform(tags, lambda t: F.struct(
+        t.alias("tag"), F.try_element_at("_lhs", t).alias("l"), F.try_element_at("_rhs", t).alias("r")))
+    return met.withColumn("explanation", F.transform(sides, lambda s: F.struct(
+        s["tag"].alias("tag"), s["l"]["score"].alias("lhs_tag_score"), s["r"]["score"].alias("rhs_tag_score"),
+        (s["l"]["unit_score"] * s["r"]["unit_score"] * 100.0).alias("tag_percentage")))).drop("_lhs", "_rhs")

@@ -100,34 +100,25 @@ def request_vectors(vectors: DataFrame, requests: DataFrame, critiqued_only: boo
         "request_id", "seed_id", "tag", "score", "unit_score")
 
 
-def _signature_explanations(vectors: DataFrame, catalogue: DataFrame,
-                            signed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Explanations per (signature, returned item, tag) before any fan-out,
-    and the checkpointed rankings they explain."""
+def _signature_explanations(vectors: DataFrame, catalogue: DataFrame, signed: DataFrame) -> DataFrame:
+    """The signatures' rankings, each returned item with its explanation as an array."""
     sigs = stored_signatures(signed)
     rankings = sim.rank_signatures(vectors, catalogue, sigs).select(
         *SIGNATURE, "item_id", "similarity_rank").checkpoint(eager=True)
     seeds = sim.signature_vectors(vectors, sigs.select(*SIGNATURE))
-    return ex.explain_pairs(seeds, vectors, rankings, SIGNATURE), rankings
-
-
-def _fan_out_explanations(signed: DataFrame, explained: DataFrame, rankings: DataFrame) -> DataFrame:
-    """Each request's explanation rows: those of its share of its signature's ranking."""
-    return fan_out(signed, rankings.join(explained, SIGNATURE + ["item_id"]))
+    return ex.explain_pairs(seeds, vectors, rankings, SIGNATURE)
 
 
 def explain_recommendations(vectors: DataFrame, catalogue: DataFrame, requests: DataFrame) -> DataFrame:
     """Tag-by-tag breakdown of every neighbour returned to every request, in one job.
 
     Explanations are computed once per (signature, neighbour) and fanned out
-    to the requests sharing the signature.  The rankings feed both the
-    explanations and the fan-out, so they are checkpointed once (to the
-    session's shared checkpoint folder) rather than computed twice.
+    to the requests sharing the signature.  Until then an explanation is one
+    array, so joins move a row per neighbour and not one per tag.
     """
     signed = with_signature(requests)
-    explained, rankings = _signature_explanations(vectors, catalogue, signed)
-    return _fan_out_explanations(signed, explained, rankings).select(
-        "request_id", "seed_id", "item_id", *ex.EXPLANATION_COLUMNS)
+    explained = _signature_explanations(vectors, catalogue, signed)
+    return fan_out(signed, explained).select("request_id", "seed_id", "item_id", F.inline("explanation"))
 
 
 def score_strength(results: DataFrame) -> DataFrame:
@@ -154,12 +145,13 @@ def explanation_report(vectors: DataFrame, catalogue: DataFrame, requests: DataF
     title lookups join far fewer rows than the per-request output.
     """
     signed = with_signature(requests)
-    explained, rankings = _signature_explanations(vectors, catalogue, signed)
+    explained = _signature_explanations(vectors, catalogue, signed)
     titles = sim.catalogue_items(catalogue).select("item_id", title_label("title").alias("label"))
     lhs = titles.select(F.col("item_id").alias("seed_id"), F.col("label").alias("lhs_label"))
     rhs = titles.select("item_id", F.col("label").alias("rhs_label"))
     labelled = explained.join(lhs, "seed_id", "left").join(rhs, "item_id", "left")
-    return _fan_out_explanations(signed, labelled, rankings).select(
+    return fan_out(signed, labelled).select(
+        "request_id", "item_id", "lhs_label", "rhs_label", F.inline("explanation")).select(
         "request_id", "item_id", "tag", "lhs_label", "rhs_label",
         "lhs_tag_score", "rhs_tag_score", "tag_percentage")
 

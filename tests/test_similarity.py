@@ -144,6 +144,14 @@ def test_explanations_sum_to_scores(spark, vectors):
         assert sums[(r.request_id, r.item_id)] == pytest.approx(r.similarity_score)
 
 
+def test_explanations_are_not_shuffled_tag_by_tag(spark, vectors):
+    """A pair has dozens of tags; only the rows of single vectors may be told apart by tag."""
+    reqs = valid_requests(requests(spark))
+    plan = rec.explain_recommendations(vectors, catalogue(spark), reqs)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("item_id#" in line and "seed_id#" in line for line in moved)
+
+
 def test_critiqued_explanation_shows_edited_raw_scores(spark, vectors):
     reqs = valid_requests(requests(spark)).where("request_id = 6")
     rows = rec.explain_recommendations(vectors, catalogue(spark), reqs).where("item_id = 3").collect()
